@@ -1,0 +1,5 @@
+"""Reference SQL stating what some queries return, used to test them."""
+
+
+def reference_queries() -> dict[str, str]:
+    return {}
