@@ -5,16 +5,43 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duckdb_rows, spark_rows
-from tillroll.plans import approx, basics, quality, reports, rules, search, segments, stores, tasks
+from tillroll.plans import (
+    approx,
+    basics,
+    incremental,
+    quality,
+    recommend,
+    reports,
+    rules,
+    search,
+    segments,
+    stores,
+    tasks,
+)
+from tillroll.streaming import jobs as streaming
 from tillroll.plans.sql import reference_sql
 
-MODULES = [basics, search, rules, reports, tasks, stores, quality, segments, approx]
+MODULES = [
+    basics,
+    search,
+    rules,
+    reports,
+    tasks,
+    stores,
+    quality,
+    segments,
+    approx,
+    recommend,
+    incremental,
+    streaming,
+]
 
 
 def job(name):
     for module in MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and fn.__module__ == module.__name__:
+            return fn
     raise LookupError(name)
 
 
