@@ -17,7 +17,8 @@ def _display_name(name_col: str = "item_name", id_col: str = "item_id"):
 
 
 def _pct_text(col):
-    return F.format_string("%.1f", F.col(col))
+    """One-decimal text of a percentage; null stays null (Java would print "n")."""
+    return F.when(F.col(col).isNotNull(), F.format_string("%.1f", F.col(col)))
 
 
 def name_arrays(df: DataFrame, array_col: str, names: DataFrame, out_col: str) -> DataFrame:
@@ -67,7 +68,8 @@ def rule_line(antecedent_names: str, consequent_name: str):
 def itemset_report(itemsets: DataFrame, names: DataFrame) -> DataFrame:
     """Itemsets with member names and one report line each."""
     named = name_arrays(itemsets, "items", names, "item_names")
-    return named.withColumn("line", itemset_line("item_names"))
+    named = named.withColumn("line", itemset_line("item_names"))
+    return named.select(*itemsets.columns, "item_names", "line")
 
 
 def rule_report(rules: DataFrame, names: DataFrame) -> DataFrame:
@@ -79,7 +81,8 @@ def rule_report(rules: DataFrame, names: DataFrame) -> DataFrame:
     named = named.join(consequent_names, "consequent", "left").withColumn(
         "consequent_name", F.coalesce(F.col("_cname"), F.col("consequent").cast("string"))
     ).drop("_cname")
-    return named.withColumn("line", rule_line("antecedent_names", "consequent_name"))
+    named = named.withColumn("line", rule_line("antecedent_names", "consequent_name"))
+    return named.select(*rules.columns, "antecedent_names", "consequent_name", "line")
 
 
 def dense_ids(df: DataFrame, order_cols: list, id_col: str) -> DataFrame:
