@@ -107,39 +107,50 @@ def mine_levels(
     pairs = lines.where(F.col("trans_id").isNotNull() & F.col(item_col).isNotNull()).select(
         *seg, "trans_id", F.col(item_col).alias("item")
     )
-
-    level1 = totals.attach(
-        pairs.groupBy(*seg, "item").agg(F.count_distinct("trans_id").alias("support_count"))
-    ).where(reaches_share("support_count", _N, s))
-    level1 = stage(
-        _finish(
-            level1.select(
-                *seg,
-                F.array("item").alias("items"),
-                F.lit(1).alias("set_size"),
-                "support_count",
-                _N,
-            ),
-            totals,
-            keep_total_as or _N,
-        ),
-        "level-1",
-    )
-    levels = [level1]
-    n_level = level1.count()
-    if n_level == 0 or limit == 1:
-        return [_drop_total(lv, keep_total_as) for lv in levels]
-
-    frequent_ids = level1.select(*seg, F.col("items")[0].alias("item"))
-    baskets = (
-        pairs.join(_maybe_broadcast(frequent_ids, n_level), [*seg, "item"], "left_semi")
-        .groupBy(*seg, "trans_id")
-        .agg(F.array_sort(F.collect_set("item")).alias("basket"))
-        .where(F.size("basket") >= 2)
-        .groupBy(*seg, "basket")
-        .agg(F.count(F.lit(1)).alias("weight"))
+    # One shuffle by transaction builds every basket; partial aggregation
+    # drops repeated lines before they leave the map side. The baskets are
+    # cached so the single-item counts and the frequent-item baskets below
+    # reuse this partitioning instead of shuffling the lines again. A lost
+    # cached block is recomputed from this one shuffle.
+    all_baskets = (
+        pairs.groupBy(*seg, "trans_id").agg(F.collect_set("item").alias("basket")).persist()
     )
-    baskets = stage(baskets, "baskets")
+    try:
+        members = all_baskets.select(*seg, "trans_id", F.explode("basket").alias("item"))
+        level1 = totals.attach(
+            members.groupBy(*seg, "item").agg(F.count(F.lit(1)).alias("support_count"))
+        ).where(reaches_share("support_count", _N, s))
+        level1 = stage(
+            _finish(
+                level1.select(
+                    *seg,
+                    F.array("item").alias("items"),
+                    F.lit(1).alias("set_size"),
+                    "support_count",
+                    _N,
+                ),
+                totals,
+                keep_total_as or _N,
+            ),
+            "level-1",
+        )
+        levels = [level1]
+        n_level = level1.count()
+        if n_level == 0 or limit == 1:
+            return [_drop_total(lv, keep_total_as) for lv in levels]
+
+        frequent_ids = level1.select(*seg, F.col("items")[0].alias("item"))
+        baskets = (
+            members.join(_maybe_broadcast(frequent_ids, n_level), [*seg, "item"], "left_semi")
+            .groupBy(*seg, "trans_id")
+            .agg(F.array_sort(F.collect_list("item")).alias("basket"))
+            .where(F.size("basket") >= 2)
+            .groupBy(*seg, "basket")
+            .agg(F.count(F.lit(1)).alias("weight"))
+        )
+        baskets = stage(baskets, "baskets")
+    finally:
+        all_baskets.unpersist()
 
     rows = baskets.select(
         *seg,
