@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import diff, duckdb_rows, spark_rows
+from tests.conftest import data_root
 from tillroll.plans import (
     approx,
     basics,
@@ -47,8 +50,20 @@ def job(name):
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_job_matches_reference_sql(spark, sf001, name):
-    df = job(name)(spark, sf001)
-    columns, expected = duckdb_rows(reference_sql()[name], sf001)
+    _check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_job_matches_reference_sql_on_dirty_tables(spark, name):
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no dirty tables")
+    _check(spark, folder, name)
+
+
+def _check(spark, folder, name):
+    df = job(name)(spark, folder)
+    columns, expected = duckdb_rows(reference_sql()[name], folder)
     assert df.columns == columns
     actual = spark_rows(df)
     assert actual == expected, diff(expected, actual)
