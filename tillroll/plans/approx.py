@@ -45,6 +45,20 @@ def sample_transactions(tx: DataFrame, fraction: float) -> DataFrame:
     return tx.where(F.col("trans_id").isNotNull() & (bucket < F.lit(cut)))
 
 
+# Sampled percentages must stay within 0.5 points of the truth with
+# probability 0.99 for every set, including sets near 50% support, whose
+# sampling error is largest: z(0.995) * sqrt(0.25 / n) <= 0.45 points (0.05
+# is left for rounding to one decimal) needs n >= 81,900 sampled receipts.
+_MIN_SAMPLE = 82_000
+
+
+def sample_fraction(n_transactions: int, fraction: float, min_sample: int = _MIN_SAMPLE) -> float:
+    """``fraction``, raised where needed so the sample holds ``min_sample`` receipts."""
+    if n_transactions <= 0:
+        return 1.0
+    return min(1.0, max(fraction, min_sample / n_transactions))
+
+
 def sampled_frequent_itemsets(
     spark: SparkSession,
     source_dir: str,
@@ -56,11 +70,18 @@ def sampled_frequent_itemsets(
     """Frequent itemsets mined on a sample of whole transactions.
 
     Inputs with fewer than ``exact_below`` transactions are mined whole, so
-    the estimate is exact there.
+    the estimate is exact there. Larger inputs are sampled at ``fraction``,
+    but never below the sample size that keeps every estimate within half a
+    point (see :data:`_MIN_SAMPLE`); from about 820,000 transactions on the
+    sample is exactly ``fraction``.
     """
     inp = Inputs(spark, source_dir)
-    tx = inp.tx if inp.n < exact_below else sample_transactions(inp.tx, fraction)
-    n = inp.n if inp.n < exact_below else transaction_count(tx)
+    if inp.n < exact_below:
+        tx, n = inp.tx, inp.n
+    else:
+        share = sample_fraction(inp.n, fraction)
+        tx = inp.tx if share >= 1.0 else sample_transactions(inp.tx, share)
+        n = transaction_count(tx)
     found = mining.frequent_itemsets(tx, s, K, n_transactions=n)
     return found.select(
         "items", "set_size", F.col("support_pct").alias("est_support_pct")
