@@ -1,0 +1,36 @@
+-- Top three items per cart from single-antecedent catalogued rules
+-- (support 1, confidence 30) over all sales.
+WITH n AS (SELECT count(DISTINCT trans_id) AS n FROM trans),
+held AS (SELECT DISTINCT trans_id, item_id FROM trans
+         WHERE trans_id IS NOT NULL AND item_id IS NOT NULL
+           AND item_id IN (SELECT item_id FROM item_catalog)),
+c1 AS (SELECT item_id, count(*) AS c FROM held GROUP BY item_id),
+c2 AS (SELECT a.item_id AS x, b.item_id AS y, count(*) AS c
+       FROM held a JOIN held b ON a.trans_id = b.trans_id AND a.item_id <> b.item_id
+       GROUP BY ALL),
+rules AS (
+  SELECT [p.x] AS antecedent, p.y AS consequent, p.c AS support_count, a.c AS antecedent_count,
+         ((2000 * p.c + n.n) // (2 * n.n)) / 10.0 AS support_pct,
+         ((2000 * p.c + a.c) // (2 * a.c)) / 10.0 AS confidence_pct
+  FROM c2 p JOIN c1 a ON a.item_id = p.x, n
+  WHERE 100 * p.c >= n.n AND 100 * p.c >= 30 * a.c),
+cart_sets AS (SELECT cart_id, list(DISTINCT item_id) AS cart FROM carts
+              WHERE item_id IS NOT NULL GROUP BY cart_id),
+applicable AS (
+  SELECT c.cart_id, r.* FROM cart_sets c JOIN rules r
+    ON list_has_all(c.cart, r.antecedent) AND NOT list_contains(c.cart, r.consequent)),
+best AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY cart_id, consequent
+    ORDER BY CAST(support_count AS DECIMAL(38, 18)) / antecedent_count DESC,
+             support_count DESC, len(antecedent), antecedent) AS r1
+  FROM applicable),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY cart_id
+    ORDER BY CAST(support_count AS DECIMAL(38, 18)) / antecedent_count DESC,
+             support_count DESC, consequent) AS rank
+  FROM best WHERE r1 = 1)
+SELECT cart_id, CAST(rank AS INTEGER) AS rank, consequent AS item_id, antecedent,
+       confidence_pct, support_pct
+FROM ranked WHERE rank <= 3

@@ -94,6 +94,16 @@ def streaming_windowed_item_support(
     return counter.counts().select("sale_date", "item_id", "support_count")
 
 
+def _add_counts(previous: DataFrame, increments: DataFrame, keys) -> DataFrame:
+    """Previous ``support_count`` plus increment ``d`` per key (full outer join)."""
+    return previous.join(increments, keys, "full_outer").select(
+        *keys,
+        (F.coalesce("support_count", F.lit(0)) + F.coalesce("d", F.lit(0)))
+        .cast("long")
+        .alias("support_count"),
+    )
+
+
 class PairCounter:
     """Counts of item pairs per receipt, updated as lines of a receipt trickle in.
 
@@ -153,24 +163,55 @@ class PairCounter:
             .groupBy("item_a", "item_b")
             .agg(F.count(F.lit(1)).alias("d"))
         )
+        item_inc = new.groupBy("item_id").agg(F.count(F.lit(1)).alias("d"))
         d_n = self.spark.read.parquet(f"{state.root}/trans").where(
             F.col("batch") == F.lit(batch_id)
         ).count()
         if last is None:
             counts = inc.select("item_a", "item_b", F.col("d").cast("long").alias("support_count"))
+            items = item_inc.select("item_id", F.col("d").cast("long").alias("support_count"))
             n = d_n
         else:
-            previous = read_published(self.spark, self._store, "counts")
-            counts = previous.join(inc, ["item_a", "item_b"], "full_outer").select(
-                "item_a",
-                "item_b",
-                (F.coalesce("support_count", F.lit(0)) + F.coalesce("d", F.lit(0)))
-                .cast("long")
-                .alias("support_count"),
+            counts = _add_counts(
+                read_published(self.spark, self._store, "counts"), inc, ["item_a", "item_b"]
             )
+            items = _add_counts(read_published(self.spark, self._store, "items"), item_inc, ["item_id"])
             n = read_published(self.spark, self._store, "log").first()["n_transactions"] + d_n
         log = self.spark.createDataFrame([(batch_id, n)], "last_batch long, n_transactions long")
-        publish({"counts": counts, "log": log}, self._store)
+        publish({"counts": counts, "items": items, "log": log}, self._store)
+
+    def rules(self, s, c, catalog: DataFrame | None = None) -> DataFrame:
+        """Current single-antecedent rules ``x -> y`` at support ``s`` and confidence ``c``.
+
+        Read from the maintained counts: ``n(x,y)`` from the pair table and
+        ``n(x)`` from the item table, with no pass over the sales lines.
+        """
+        n = read_published(self.spark, self._store, "log").first()["n_transactions"]
+        pairs = read_published(self.spark, self._store, "counts")
+        items = read_published(self.spark, self._store, "items")
+        if catalog is not None:
+            ids = catalog.select("item_id").where(F.col("item_id").isNotNull()).distinct()
+            items = items.join(ids, "item_id", "left_semi")
+            pairs = pairs.join(ids.withColumnRenamed("item_id", "item_a"), "item_a", "left_semi")
+            pairs = pairs.join(ids.withColumnRenamed("item_id", "item_b"), "item_b", "left_semi")
+        frequent = pairs.where(reaches_share("support_count", F.lit(n), s))
+        both_ways = frequent.select(
+            F.col("item_a").alias("x"), F.col("item_b").alias("y"), "support_count"
+        ).unionByName(
+            frequent.select(F.col("item_b").alias("x"), F.col("item_a").alias("y"), "support_count")
+        )
+        with_ante = both_ways.join(
+            items.select(F.col("item_id").alias("x"), F.col("support_count").alias("antecedent_count")),
+            "x",
+        ).where(reaches_share("support_count", "antecedent_count", c))
+        return with_ante.select(
+            F.array("x").alias("antecedent"),
+            F.col("y").alias("consequent"),
+            "support_count",
+            "antecedent_count",
+            percent_1dp("support_count", F.lit(n)).alias("support_pct"),
+            percent_1dp("support_count", "antecedent_count").alias("confidence_pct"),
+        )
 
     def frequent(self, s) -> DataFrame:
         n = read_published(self.spark, self._store, "log").first()["n_transactions"]
@@ -190,3 +231,127 @@ def streaming_pair_counts(spark: SparkSession, source_dir: str, s=1, store=None)
 
     _run(sales_stream(spark, source_dir), handle, f"{root}/checkpoint")
     return counter.frequent(s)
+
+
+def streaming_rule_mining(
+    spark: SparkSession, source_dir: str, s=1, c=30, store=None
+) -> DataFrame:
+    """Single-antecedent rules among catalogued items, kept current from the stream.
+
+    Each micro-batch updates exact item and pair counts (each receipt once,
+    however its lines are spread over batches) and N; the rules are read off
+    those counts, so new sales never trigger a re-mine of the history.
+    Rules are ``x -> y`` with ``100*n(x,y) >= s*N`` and
+    ``100*n(x,y) >= c*n(x)``, exact on counts.
+    """
+    from tillroll.sources.tables import load_table
+
+    root = store or source_store(spark, "streaming_rule_mining", source_dir)
+    counter = PairCounter(spark, f"{root}/state")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counter.merge(batch.where(F.col("trans_id").isNotNull()), int(batch_id))
+
+    _run(sales_stream(spark, source_dir), handle, f"{root}/checkpoint")
+    return counter.rules(s, c, catalog=load_table(spark, source_dir, "item_catalog"))
+
+
+def carts_stream(spark: SparkSession, source_dir: str):
+    """Cart additions as a stream, under the declared schema."""
+    from tillroll.sources.tables import CARTS_SCHEMA
+
+    return (
+        spark.readStream.schema(CARTS_SCHEMA)
+        .option("pathGlobFilter", "carts.parquet")
+        .parquet(source_dir.rstrip("/"))
+    )
+
+
+class CartRecommender:
+    """Recommendations per open cart, refreshed for the carts each micro-batch touches.
+
+    State: the (cart_id, item_id) additions seen so far, one folder per
+    batch. A batch re-ranks only the carts it touches, against the rules
+    current at that moment, and republishes the recommendation table with
+    those carts replaced; untouched carts keep their rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rules: PairCounter, s, c, catalog, per_cart=3):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.state = IncrementalCounter(spark, f"{self.root}/carts", ["cart_id"], [], None, False)
+        self.rule_source = rules
+        self.s, self.c, self.catalog, self.per_cart = s, c, catalog, per_cart
+
+    @property
+    def _store(self) -> str:
+        return f"{self.root}/recommendations"
+
+    def last_batch(self):
+        if not committed_versions(self.spark, self._store):
+            return None
+        return read_published(self.spark, self._store, "log").first()["last_batch"]
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        from tillroll.operators.recommend import recommend_for_carts
+
+        last = self.last_batch()
+        if last is not None and batch_id <= last:
+            return
+        added = batch.where(F.col("item_id").isNotNull()).select("cart_id", "item_id").distinct()
+        self.state._write_state(added, "items", batch_id)
+        touched = batch.select("cart_id").distinct()
+        every = self.spark.read.parquet(f"{self.state.root}/items").where(
+            F.col("batch") <= F.lit(batch_id)
+        )
+        carts = every.join(touched, "cart_id", "left_semi").select("cart_id", "item_id")
+        rules = self.rule_source.rules(self.s, self.c, catalog=self.catalog)
+        freq = read_published(self.spark, self.rule_source._store, "items").select(
+            "item_id", F.col("support_count").alias("freq")
+        )
+        fresh = recommend_for_carts(carts, rules, freq, self.per_cart)
+        if last is not None:
+            kept = read_published(self.spark, self._store, "recommendations").join(
+                touched, "cart_id", "left_anti"
+            )
+            fresh = kept.unionByName(fresh)
+        log = self.spark.createDataFrame([(batch_id,)], "last_batch long")
+        publish({"recommendations": fresh, "log": log}, self._store)
+
+    def current(self) -> DataFrame:
+        return read_published(self.spark, self._store, "recommendations")
+
+
+def streaming_cart_recommendations(
+    spark: SparkSession, source_dir: str, s=1, c=30, per_cart=3, store=None
+) -> DataFrame:
+    """Up to ``per_cart`` items per open cart, from rules kept current by the sales stream.
+
+    The sales stream maintains the rule counts (as in
+    :func:`streaming_rule_mining`); the cart stream then re-ranks each cart
+    its micro-batch touches against the rules current at that point. The
+    result is the recommendation table after both streams are drained.
+    """
+    from tillroll.sources.tables import load_table
+
+    root = store or source_store(spark, "streaming_cart_recommendations", source_dir)
+    rules = PairCounter(spark, f"{root}/rules")
+
+    def on_sales(batch: DataFrame, batch_id: int) -> None:
+        rules.merge(batch.where(F.col("trans_id").isNotNull()), int(batch_id))
+
+    _run(sales_stream(spark, source_dir), on_sales, f"{root}/sales-checkpoint")
+    catalog = load_table(spark, source_dir, "item_catalog")
+    recommender = CartRecommender(spark, root, rules, s, c, catalog, per_cart)
+
+    def on_carts(batch: DataFrame, batch_id: int) -> None:
+        recommender.merge(batch, int(batch_id))
+
+    _run(carts_stream(spark, source_dir), on_carts, f"{root}/carts-checkpoint")
+    if not committed_versions(spark, f"{root}/recommendations"):
+        return spark.createDataFrame(
+            [],
+            "cart_id bigint, rank int, item_id bigint, antecedent array<bigint>, "
+            "confidence_pct double, support_pct double",
+        )
+    return recommender.current()
