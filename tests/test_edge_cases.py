@@ -120,3 +120,18 @@ def test_empty_input_gives_full_schema(spark):
     found = rules.association_rules(tx, 10, 2, 50)
     assert found.count() == 0
     assert found.columns == rules.RULE_COLUMNS
+
+
+def test_very_wide_basket_is_spread(spark):
+    """A receipt wider than the spreading limit still gives every pair once."""
+    from tillroll.config import WIDE_ARRAY
+    from tillroll.operators.pairs import pair_counts
+
+    width = WIDE_ARRAY + 50
+    rows = [(1, i) for i in range(width)] + [(2, 0), (2, 1)]
+    tx = _tx(spark, rows)
+    counts = pair_counts(tx, 1)
+    assert counts.count() == width * (width - 1) // 2
+    assert counts.where((F.col("item_a") == 0) & (F.col("item_b") == 1)).first()["n_both"] == 2
+    pairs = mining.frequent_itemsets(tx, 100, 2).where(F.col("set_size") == 2)
+    assert [list(r["items"]) for r in pairs.collect()] == [[0, 1]]

@@ -91,3 +91,23 @@ def _parse_bytes(text: str) -> int:
         return int(number) * _UNITS.get(unit, 1)
     except ValueError:
         return 10 << 20
+
+
+WIDE_ARRAY = 1000
+
+
+def spread_wide_rows(df: DataFrame, array_col: str, width: int = WIDE_ARRAY) -> DataFrame:
+    """Spread rows whose array is longer than ``width`` over all shuffle partitions.
+
+    Exploding a row into pairs or longer combinations happens in the task
+    that holds the row. Ordinary baskets are short and stay where they are;
+    a rare very wide one (a receipt with thousands of distinct items) would
+    otherwise put all its combinations in one task, so only those rows are
+    redistributed round-robin before they are exploded.
+    """
+    from pyspark.sql import functions as F
+
+    wide = df.where(F.size(array_col) > width)
+    narrow = df.where(F.size(array_col) <= width)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return narrow.unionByName(wide.repartition(partitions))

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import broadcast_row_limit, stage
+from tillroll.config import broadcast_row_limit, spread_wide_rows, stage
 from tillroll.functions.values import as_fraction, percent_1dp, reaches_share
 from tillroll.operators.measures import ITEMSET_COLUMNS, restrict_to_catalog, transaction_count
 
@@ -152,16 +152,21 @@ def mine_levels(
     finally:
         all_baskets.unpersist()
 
-    rows = baskets.select(
-        *seg,
-        F.posexplode("basket").alias("pos", "item"),
-        "basket",
-        "weight",
-    ).select(
-        *seg,
-        F.array("item").alias("prefix"),
-        F.slice("basket", F.col("pos") + 2, F.size("basket") - F.col("pos") - 1).alias("rest"),
-        "weight",
+    rows = spread_wide_rows(
+        baskets.select(
+            *seg,
+            F.posexplode("basket").alias("pos", "item"),
+            "basket",
+            "weight",
+        ).select(
+            *seg,
+            F.array("item").alias("prefix"),
+            F.slice("basket", F.col("pos") + 2, F.size("basket") - F.col("pos") - 1).alias(
+                "rest"
+            ),
+            "weight",
+        ),
+        "rest",
     )
 
     k = 2

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import broadcast_row_limit, stage
+from tillroll.config import broadcast_row_limit, spread_wide_rows, stage
 from tillroll.operators.measures import holdings
 
 
@@ -34,14 +34,12 @@ def baskets_of(tx: DataFrame, keep_items: DataFrame | None = None, n_keep: int |
 def pairs_in_baskets(baskets: DataFrame) -> DataFrame:
     """(item_a, item_b) with a < b for each pair inside each basket."""
     first = baskets.where(F.size("basket") >= 2).select(
-        "trans_id", F.posexplode("basket").alias("pos", "item_a"), "basket"
-    )
-    return first.select(
+        F.posexplode("basket").alias("pos", "item_a"), "basket"
+    ).select(
         "item_a",
-        F.explode(F.slice("basket", F.col("pos") + 2, F.size("basket") - F.col("pos") - 1)).alias(
-            "item_b"
-        ),
+        F.slice("basket", F.col("pos") + 2, F.size("basket") - F.col("pos") - 1).alias("rest"),
     )
+    return spread_wide_rows(first, "rest").select("item_a", F.explode("rest").alias("item_b"))
 
 
 def pair_counts(tx: DataFrame, min_count: int = 1) -> DataFrame:
