@@ -17,9 +17,8 @@ that occur in some transaction:
    gives the next level's join exact sizes. The search stops at the size
    limit or at an empty level.
 
-Segmented mining (per store, per month, ...) adds ``segment_cols`` to every
-key, with the threshold measured against each segment's own transaction
-count.
+Segmented mining (per store, per month, ...) adds the segment to every key,
+with the threshold measured against each segment's own transaction count.
 """
 
 from __future__ import annotations
@@ -84,37 +83,55 @@ def mine_levels(
     max_size: int | None,
     *,
     item_col: str = "item_id",
-    segment_cols: Sequence[str] = (),
+    segment_aggs: dict | None = None,
     n_transactions: int | None = None,
-    segment_sizes: DataFrame | None = None,
     keep_total_as: str | None = None,
 ) -> list[DataFrame]:
     """Frequent itemsets level by level; element ``k-1`` holds the ``k``-sets.
 
-    ``lines`` has ``trans_id``, the item column and any segment columns;
-    nulls and repeats are allowed. Each returned frame is staged and has
-    ``[*segment_cols, items, set_size, support_count, (total), support_pct]``.
+    ``lines`` has ``trans_id`` and the item column; nulls and repeats are
+    allowed. ``segment_aggs`` maps segment names to aggregate expressions
+    giving, per transaction, the array of segments it belongs to (for
+    example ``collect_set("store_id")``); sets are then mined inside each
+    segment against that segment's transaction count. Each returned frame is
+    staged and has ``[*segments, items, set_size, support_count, (total),
+    support_pct]``.
     """
     check_support(s)
-    seg = list(segment_cols)
-    if seg and segment_sizes is None:
-        raise ValueError("segmented mining needs segment_sizes")
-    if not seg and n_transactions is None:
-        n_transactions = transaction_count(lines)
-    totals = _Totals(seg, n_transactions, segment_sizes)
+    segment_aggs = dict(segment_aggs or {})
+    seg = list(segment_aggs)
     limit = None if max_size is None else max(int(max_size), 1)
 
-    pairs = lines.where(F.col("trans_id").isNotNull() & F.col(item_col).isNotNull()).select(
-        *seg, "trans_id", F.col(item_col).alias("item")
-    )
-    # One shuffle by transaction builds every basket; partial aggregation
-    # drops repeated lines before they leave the map side. The baskets are
-    # cached so the single-item counts and the frequent-item baskets below
-    # reuse this partitioning instead of shuffling the lines again. A lost
-    # cached block is recomputed from this one shuffle.
-    all_baskets = (
-        pairs.groupBy(*seg, "trans_id").agg(F.collect_set("item").alias("basket")).persist()
-    )
+    # One shuffle by transaction builds every basket (and, for segmented
+    # mining, the transaction's segments in the same aggregation); partial
+    # aggregation drops repeated lines before they leave the map side. The
+    # baskets are cached so the single-item counts and the frequent-item
+    # baskets below reuse this partitioning instead of shuffling the lines
+    # again. A lost cached block is recomputed from this one shuffle.
+    if seg:
+        all_baskets = (
+            lines.where(F.col("trans_id").isNotNull())
+            .groupBy("trans_id")
+            .agg(
+                F.collect_set(item_col).alias("basket"),
+                *[expr.alias(name) for name, expr in segment_aggs.items()],
+            )
+        )
+        for name in seg:
+            all_baskets = all_baskets.withColumn(name, F.explode(name))
+        all_baskets = all_baskets.select(*seg, "trans_id", "basket").persist()
+        sizes = stage(all_baskets.groupBy(*seg).agg(F.count(F.lit(1)).alias("n")), "segments")
+        totals = _Totals(seg, None, sizes)
+    else:
+        if n_transactions is None:
+            n_transactions = transaction_count(lines)
+        totals = _Totals(seg, n_transactions, None)
+        all_baskets = (
+            lines.where(F.col("trans_id").isNotNull() & F.col(item_col).isNotNull())
+            .groupBy("trans_id")
+            .agg(F.collect_set(item_col).alias("basket"))
+            .persist()
+        )
     try:
         members = all_baskets.select(*seg, "trans_id", F.explode("basket").alias("item"))
         level1 = totals.attach(
@@ -245,37 +262,27 @@ def frequent_pairs(
 
 def segmented_itemsets(
     lines: DataFrame,
-    membership: DataFrame,
+    segment_aggs: dict,
     s,
     K: int | None,
-    segment_cols: Sequence[str],
     total_col: str,
     item_col: str = "item_id",
 ) -> DataFrame:
     """Frequent itemsets mined separately inside each segment.
 
-    ``membership`` lists ``(trans_id, segment...)``: a transaction may belong
-    to several segments and then holds its items in each. Support is measured
-    against each segment's own transaction count, reported as ``total_col``.
-    The join on ``trans_id`` co-partitions lines and membership, so segments
-    add one shuffle, not one job per segment.
+    ``segment_aggs`` maps each segment name to an aggregate over a
+    transaction's lines that returns the array of segments the transaction
+    belongs to; a transaction holds its items in each of them. Support is
+    measured against each segment's own transaction count, reported as
+    ``total_col``. Segments come out of the same aggregation that builds the
+    baskets, so segmenting adds no shuffle.
     """
-    seg = list(segment_cols)
-    cond = F.col("trans_id").isNotNull()
-    for c in seg:
-        cond = cond & F.col(c).isNotNull()
-    members = membership.where(cond).select("trans_id", *seg).distinct()
-    sizes = members.groupBy(*seg).agg(F.count(F.lit(1)).alias("n"))
-    seg_lines = lines.where(
-        F.col("trans_id").isNotNull() & F.col(item_col).isNotNull()
-    ).select("trans_id", item_col).join(members, "trans_id")
     levels = mine_levels(
-        seg_lines,
+        lines,
         s,
         K,
         item_col=item_col,
-        segment_cols=seg,
-        segment_sizes=sizes,
+        segment_aggs=segment_aggs,
         keep_total_as=total_col,
     )
     return _union(levels)

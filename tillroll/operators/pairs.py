@@ -42,9 +42,13 @@ def pairs_in_baskets(baskets: DataFrame) -> DataFrame:
     return spread_wide_rows(first, "rest").select("item_a", F.explode("rest").alias("item_b"))
 
 
-def pair_counts(tx: DataFrame, min_count: int = 1) -> DataFrame:
-    """(item_a, item_b, n_both) for pairs held together by at least ``min_count`` transactions."""
-    counts = stage(item_transaction_counts(tx), "item-counts")
+def pair_counts(tx: DataFrame, min_count: int = 1, counts: DataFrame | None = None) -> DataFrame:
+    """(item_a, item_b, n_both) for pairs held together by at least ``min_count`` transactions.
+
+    ``counts`` may pass already computed (item_id, n_transactions) rows.
+    """
+    if counts is None:
+        counts = stage(item_transaction_counts(tx), "item-counts")
     keep = counts.where(F.col("n_transactions") >= min_count)
     n_keep = keep.count()
     baskets = baskets_of(tx, keep, n_keep)
@@ -56,14 +60,17 @@ def pair_counts(tx: DataFrame, min_count: int = 1) -> DataFrame:
     )
 
 
-def top_pair_floor(tx: DataFrame, k: int, probe_items: int = 200) -> int:
+def top_pair_floor(
+    tx: DataFrame, k: int, probe_items: int = 200, counts: DataFrame | None = None
+) -> int:
     """A count every top-``k`` pair reaches, found from the most common items.
 
     Pairs among the ``probe_items`` most common items are real pairs, so the
     ``k``-th largest count among them is a lower bound on the true ``k``-th
     largest pair count. Only items at least that common can be in the top.
     """
-    counts = stage(item_transaction_counts(tx), "item-counts")
+    if counts is None:
+        counts = stage(item_transaction_counts(tx), "item-counts")
     probe = counts.orderBy(F.col("n_transactions").desc(), "item_id").limit(probe_items)
     probe_counts = (
         pairs_in_baskets(baskets_of(tx, probe, probe_items))
@@ -80,6 +87,7 @@ def top_pair_floor(tx: DataFrame, k: int, probe_items: int = 200) -> int:
 
 def top_pairs(tx: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` pairs held together by the most transactions, with their counts."""
-    floor = top_pair_floor(tx, k)
-    candidates = pair_counts(tx, floor)
+    counts = stage(item_transaction_counts(tx), "item-counts")
+    floor = top_pair_floor(tx, k, counts=counts)
+    candidates = pair_counts(tx, floor, counts=counts)
     return candidates.orderBy(F.col("n_both").desc(), "item_a", "item_b").limit(k)

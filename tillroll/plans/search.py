@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import stage
-from tillroll.functions.values import reaches_share
 from tillroll.operators import candidates, mining, support
 from tillroll.operators.measures import restrict_to_catalog
 from tillroll.plans.common import Inputs, canonical_bundle_sets
@@ -77,35 +76,32 @@ def frequent_itemsets_unbounded(spark: SparkSession, source_dir: str, s=0.3) ->
 def candidate_level_summary(spark: SparkSession, source_dir: str, s=1) -> DataFrame:
     """Per level k: candidates generated, kept by subset pruning, and frequent.
 
-    Runs the classic generate / prune / count loop over catalogued items,
-    with each level's candidates counted by containment against the
-    transactions, until a level keeps no candidate.
+    The frequent sets of every size come from one run of the miner. For each
+    k the candidates are generated from the frequent sets of fewer than k
+    items and pruned against the frequent (k-1)-sets; every frequent k-set
+    survives pruning (its subsets are frequent), so the frequent count of a
+    level is the miner's count for that size. The loop stops at the first
+    level that keeps no candidate.
     """
     inp = Inputs(spark, source_dir)
     tx = restrict_to_catalog(inp.tx, inp.catalog)
-    levels = mining.mine_levels(tx, s, 1, n_transactions=inp.n)
-    known = levels[0].select("items", "set_size")
-    previous = known
+    levels = mining.mine_levels(tx, s, None, n_transactions=inp.n)
+    frequent = [lv.select("items", "set_size") for lv in levels]
+    frequent_counts = [lv.count() for lv in levels]
     rows = []
     k = 2
     while True:
-        generated = candidates.generate_candidates(known, k)
-        generated = stage(generated, f"generated-{k}")
-        kept = stage(candidates.prune_candidates(generated, previous), f"kept-{k}")
+        known = frequent[0]
+        for lv in frequent[1 : k - 1]:
+            known = known.unionByName(lv)
+        previous = frequent[k - 2] if k - 2 < len(frequent) else frequent[0].limit(0)
+        generated = stage(candidates.generate_candidates(known, k), f"generated-{k}")
+        kept = candidates.prune_candidates(generated, previous)
         n_generated, n_kept = generated.count(), kept.count()
+        n_frequent = frequent_counts[k - 1] if k - 1 < len(frequent_counts) else 0
+        rows.append((k, n_generated, n_kept, n_frequent))
         if n_kept == 0:
-            rows.append((k, n_generated, 0, 0))
             break
-        frequent = stage(
-            support.itemset_support(tx, kept, inp.n).where(
-                reaches_share("support_count", F.lit(inp.n), s)
-            ),
-            f"frequent-{k}",
-        )
-        n_frequent = frequent.count()
-        rows.append((k, n_generated, n_kept, n_frequent))
-        previous = frequent.select("items", "set_size")
-        known = known.unionByName(previous)
         k += 1
     return spark.createDataFrame(
         rows, "k int, n_generated bigint, n_kept bigint, n_frequent bigint"

@@ -30,16 +30,15 @@ def _utc_micros(text: str) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def _store_membership(lines: DataFrame) -> DataFrame:
-    return lines.select("trans_id", "store_id")
+def _stores() -> dict:
+    """A transaction belongs to every store named on one of its lines."""
+    return {"store_id": F.collect_set("store_id")}
 
 
 def store_frequent_itemsets(spark: SparkSession, source_dir: str, s=2) -> DataFrame:
     """Frequent single items and pairs within each store."""
     inp = Inputs(spark, source_dir)
-    found = mining.segmented_itemsets(
-        inp.tx, _store_membership(inp.lines), s, 2, ["store_id"], "n_store_transactions"
-    )
+    found = mining.segmented_itemsets(inp.lines, _stores(), s, 2, "n_store_transactions")
     return found.select(
         "store_id", "items", "set_size", "support_count", "n_store_transactions", "support_pct"
     )
@@ -49,9 +48,7 @@ def store_rules(spark: SparkSession, source_dir: str, s=2, K=1, c=40) -> DataFra
     """Association rules mined separately within each store."""
     inp = Inputs(spark, source_dir)
     k = max(int(K), 1)
-    found = mining.segmented_itemsets(
-        inp.tx, _store_membership(inp.lines), s, k + 1, ["store_id"], "_n"
-    )
+    found = mining.segmented_itemsets(inp.lines, _stores(), s, k + 1, "_n")
     out = rules.rules_from_itemsets(found, c, K=k, total="_n", segment_cols=["store_id"])
     return out.select("store_id", *rules.RULE_COLUMNS)
 
@@ -67,8 +64,10 @@ def _first_sale(lines: DataFrame) -> DataFrame:
 def monthly_frequent_pairs(spark: SparkSession, source_dir: str, s=1) -> DataFrame:
     """Frequent single items and pairs per calendar month of the receipt's first sale."""
     inp = Inputs(spark, source_dir)
-    months = _first_sale(inp.lines).select("trans_id", utc_month("first_sold_at").alias("month"))
-    found = mining.segmented_itemsets(inp.tx, months, s, 2, ["month"], "n_month_transactions")
+    month_of_first_sale = {"month": F.array(utc_month(F.min("sold_at")))}
+    found = mining.segmented_itemsets(
+        inp.lines, month_of_first_sale, s, 2, "n_month_transactions"
+    )
     return found.select(
         "month", "items", "set_size", "support_count", "n_month_transactions", "support_pct"
     )
@@ -151,12 +150,15 @@ def emerging_pairs(
     """Pairs frequent in exactly one of two periods: 'new' after ``split_at``, 'gone' before."""
     inp = Inputs(spark, source_dir)
     split = _utc_micros(split_at)
+    period_of_first_sale = {
+        "period": F.array(F.when(F.unix_micros(F.min("sold_at")) >= split, 2).otherwise(1))
+    }
+    found = mining.segmented_itemsets(inp.lines, period_of_first_sale, s, 2, "n_period")
     first = _first_sale(inp.lines)
     periods = first.select(
         "trans_id",
         F.when(F.unix_micros("first_sold_at") >= split, 2).otherwise(1).alias("period"),
     )
-    found = mining.segmented_itemsets(inp.tx, periods, s, 2, ["period"], "n_period")
     pairs = found.where(F.col("set_size") == 2).select(
         "period", F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b")
     )
@@ -174,25 +176,39 @@ def emerging_pairs(
 
 
 def _period_pair_pcts(tx_period: DataFrame, chosen: DataFrame, n1: int, n2: int) -> DataFrame:
-    """Support of each chosen pair in each period (0.0 when absent)."""
-    from tillroll.operators.support import itemset_support
+    """Support of each chosen pair in each period (0.0 when absent).
+
+    One containment pass over all transactions finds the holders of each
+    pair; joining their periods splits the counts, so both periods cost a
+    single pass.
+    """
+    from tillroll.operators.support import matching_transactions
 
     sets = chosen.select(F.array("item_a", "item_b").alias("items"))
-    out = chosen
-    for period, n, name in [(1, n1, "p1_support_pct"), (2, n2, "p2_support_pct")]:
-        tx = tx_period.where(F.col("period") == period).select("trans_id", "item_id")
-        counted = itemset_support(tx, sets, n_transactions=n).select(
-            F.col("items")[0].alias("item_a"),
-            F.col("items")[1].alias("item_b"),
-            F.coalesce(percent_1dp("support_count", F.lit(n)), F.lit(0.0)).alias(name),
+    periods = tx_period.select("trans_id", "period").distinct()
+    held = matching_transactions(tx_period.select("trans_id", "item_id"), sets)
+    counts = (
+        held.join(periods, "trans_id")
+        .groupBy("items")
+        .agg(
+            F.sum(F.when(F.col("period") == 1, 1).otherwise(0)).alias("c1"),
+            F.sum(F.when(F.col("period") == 2, 1).otherwise(0)).alias("c2"),
         )
-        out = out.join(counted, ["item_a", "item_b"], "left")
+        .select(
+            F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "c1", "c2"
+        )
+    )
+    out = chosen.join(counts, ["item_a", "item_b"], "left")
     return out.select(
         "item_a",
         "item_b",
         "status",
-        F.coalesce("p1_support_pct", F.lit(0.0)).alias("p1_support_pct"),
-        F.coalesce("p2_support_pct", F.lit(0.0)).alias("p2_support_pct"),
+        F.coalesce(percent_1dp(F.coalesce("c1", F.lit(0)), F.lit(n1)), F.lit(0.0)).alias(
+            "p1_support_pct"
+        ),
+        F.coalesce(percent_1dp(F.coalesce("c2", F.lit(0)), F.lit(n2)), F.lit(0.0)).alias(
+            "p2_support_pct"
+        ),
     )
 
 
