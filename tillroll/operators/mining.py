@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import broadcast_row_limit, spread_wide_rows, stage
 from tillroll.functions.values import as_fraction, percent_1dp, reaches_share
-from tillroll.operators.measures import ITEMSET_COLUMNS, restrict_to_catalog, transaction_count
+from tillroll.operators.measures import ITEMSET_COLUMNS
 
 _N = "_n_segment"
 
@@ -77,6 +77,12 @@ def _finish(df: DataFrame, totals: _Totals, keep_total_as: str | None) -> DataFr
     return df.select(*cols)
 
 
+class Levels(list):
+    """Mined levels (element ``k-1`` holds the ``k``-sets) and the N they were measured on."""
+
+    n_transactions: int | None = None
+
+
 def mine_levels(
     lines: DataFrame,
     s,
@@ -86,7 +92,8 @@ def mine_levels(
     segment_aggs: dict | None = None,
     n_transactions: int | None = None,
     keep_total_as: str | None = None,
-) -> list[DataFrame]:
+    catalog: DataFrame | None = None,
+) -> Levels:
     """Frequent itemsets level by level; element ``k-1`` holds the ``k``-sets.
 
     ``lines`` has ``trans_id`` and the item column; nulls and repeats are
@@ -96,6 +103,10 @@ def mine_levels(
     segment against that segment's transaction count. Each returned frame is
     staged and has ``[*segments, items, set_size, support_count, (total),
     support_pct]``.
+
+    With ``catalog``, only catalogued items are mined while every
+    transaction still counts in N. Without ``n_transactions``, N is read off
+    the basket table, which holds one row per transaction anyway.
     """
     check_support(s)
     segment_aggs = dict(segment_aggs or {})
@@ -108,30 +119,30 @@ def mine_levels(
     # baskets are cached so the single-item counts and the frequent-item
     # baskets below reuse this partitioning instead of shuffling the lines
     # again. A lost cached block is recomputed from this one shuffle.
-    if seg:
-        all_baskets = (
-            lines.where(F.col("trans_id").isNotNull())
-            .groupBy("trans_id")
-            .agg(
-                F.collect_set(item_col).alias("basket"),
-                *[expr.alias(name) for name, expr in segment_aggs.items()],
-            )
+    usable = lines.where(F.col("trans_id").isNotNull())
+    member = F.col(item_col)
+    if catalog is not None:
+        ids = (
+            catalog.where(F.col("item_id").isNotNull())
+            .select(F.col("item_id").alias(item_col))
+            .distinct()
+            .withColumn("_catalogued", F.lit(True))
         )
-        for name in seg:
-            all_baskets = all_baskets.withColumn(name, F.explode(name))
-        all_baskets = all_baskets.select(*seg, "trans_id", "basket").persist()
+        usable = usable.join(ids, item_col, "left")
+        member = F.when(F.col("_catalogued"), F.col(item_col))
+    aggs = [F.collect_set(member).alias("basket")]
+    aggs += [expr.alias(name) for name, expr in segment_aggs.items()]
+    all_baskets = usable.groupBy("trans_id").agg(*aggs)
+    for name in seg:
+        all_baskets = all_baskets.withColumn(name, F.explode(name))
+    all_baskets = all_baskets.select(*seg, "trans_id", "basket").persist()
+    if seg:
         sizes = stage(all_baskets.groupBy(*seg).agg(F.count(F.lit(1)).alias("n")), "segments")
         totals = _Totals(seg, None, sizes)
     else:
         if n_transactions is None:
-            n_transactions = transaction_count(lines)
+            n_transactions = all_baskets.count()
         totals = _Totals(seg, n_transactions, None)
-        all_baskets = (
-            lines.where(F.col("trans_id").isNotNull() & F.col(item_col).isNotNull())
-            .groupBy("trans_id")
-            .agg(F.collect_set(item_col).alias("basket"))
-            .persist()
-        )
     try:
         members = all_baskets.select(*seg, "trans_id", F.explode("basket").alias("item"))
         level1 = totals.attach(
@@ -151,10 +162,11 @@ def mine_levels(
             ),
             "level-1",
         )
-        levels = [level1]
+        levels = Levels([level1])
+        levels.n_transactions = n_transactions
         n_level = level1.count()
         if n_level == 0 or limit == 1:
-            return [_drop_total(lv, keep_total_as) for lv in levels]
+            return _drop_totals(levels, keep_total_as)
 
         frequent_ids = level1.select(*seg, F.col("items")[0].alias("item"))
         baskets = (
@@ -221,14 +233,20 @@ def mine_levels(
         if rows.isEmpty():
             break
         k += 1
-    return [_drop_total(lv, keep_total_as) for lv in levels]
+    return _drop_totals(levels, keep_total_as)
+
+
+def _drop_totals(levels: Levels, keep_total_as: str | None) -> Levels:
+    out = Levels(_drop_total(lv, keep_total_as) for lv in levels)
+    out.n_transactions = levels.n_transactions
+    return out
 
 
 def _drop_total(level: DataFrame, keep_total_as: str | None) -> DataFrame:
     return level if keep_total_as else level.drop(_N)
 
 
-def _union(levels: list[DataFrame]) -> DataFrame:
+def union_levels(levels: list[DataFrame]) -> DataFrame:
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -247,10 +265,17 @@ def frequent_itemsets(
 
     ``N`` counts every transaction, before the optional catalog restriction.
     """
-    check_support(s)
-    n = transaction_count(tx) if n_transactions is None else n_transactions
-    source = restrict_to_catalog(tx, catalog) if catalog is not None else tx
-    return _union(mine_levels(source, s, K, n_transactions=n)).select(*ITEMSET_COLUMNS)
+    return union_levels(
+        mine_levels(tx, s, K, catalog=catalog, n_transactions=n_transactions)
+    ).select(*ITEMSET_COLUMNS)
+
+
+def frequent_itemsets_and_n(
+    tx: DataFrame, s, K: int | None, catalog: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """:func:`frequent_itemsets` together with the N it was measured on."""
+    levels = mine_levels(tx, s, K, catalog=catalog)
+    return union_levels(levels).select(*ITEMSET_COLUMNS), levels.n_transactions
 
 
 def frequent_pairs(
@@ -285,4 +310,4 @@ def segmented_itemsets(
         segment_aggs=segment_aggs,
         keep_total_as=total_col,
     )
-    return _union(levels)
+    return union_levels(levels)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.values import as_fraction, percent_1dp, reaches_share
 from tillroll.operators.candidates import pair_off
-from tillroll.operators.measures import transaction_count
-from tillroll.operators.mining import check_support, frequent_itemsets
+from tillroll.operators.measures import ITEMSET_COLUMNS, transaction_count
+from tillroll.operators.mining import check_support, mine_levels, union_levels
 from tillroll.operators.support import itemset_support
 
 RULE_COLUMNS = [
@@ -104,9 +104,13 @@ def association_rules(
     check_support(s)
     check_confidence(c)
     k = max(int(K), 1)
-    n = transaction_count(tx) if n_transactions is None else n_transactions
+    n = n_transactions
     if itemsets is None:
-        itemsets = frequent_itemsets(tx, s, k + 1, catalog=catalog, n_transactions=n)
+        levels = mine_levels(tx, s, k + 1, catalog=catalog, n_transactions=n)
+        itemsets = union_levels(levels).select(*ITEMSET_COLUMNS)
+        n = levels.n_transactions
+    elif n is None:
+        n = transaction_count(tx)
     return rules_from_itemsets(itemsets, c, K=k, total=n)
 
 

@@ -15,7 +15,7 @@ from tillroll.sources.tables import read_bundles, read_rule_requests
 def rule_candidates(spark: SparkSession, source_dir: str, s=1) -> DataFrame:
     """Each frequent catalogued set of 1-2 items with each frequent item outside it."""
     inp = Inputs(spark, source_dir)
-    itemsets = mining.frequent_pairs(inp.tx, s, catalog=inp.catalog, n_transactions=inp.n)
+    itemsets = mining.frequent_pairs(inp.tx, s, catalog=inp.catalog)
     return rules.rule_candidates(itemsets)
 
 
@@ -35,12 +35,12 @@ def filter_rules(spark: SparkSession, source_dir: str, s=1, c=30) -> DataFrame:
 def association_rules(spark: SparkSession, source_dir: str, s=0.5, K=3, c=50) -> DataFrame:
     """All rules with up to K antecedent items over all items."""
     inp = Inputs(spark, source_dir)
-    return rules.association_rules(inp.tx, s, K, c, n_transactions=inp.n)
+    return rules.association_rules(inp.tx, s, K, c)
 
 
 def catalogued_rules(inp: Inputs, s, K, c) -> DataFrame:
     """Rules among catalogued items (the rules of task 4)."""
-    return rules.association_rules(inp.tx, s, K, c, catalog=inp.catalog, n_transactions=inp.n)
+    return rules.association_rules(inp.tx, s, K, c, catalog=inp.catalog)
 
 
 def top_rules_per_consequent(

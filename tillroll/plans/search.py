@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll.config import stage
 from tillroll.operators import candidates, mining, support
-from tillroll.operators.measures import restrict_to_catalog
 from tillroll.plans.common import Inputs, canonical_bundle_sets
 
 
 def _known_small_sets(inp: Inputs, s) -> DataFrame:
     """Frequent catalogued sets of one or two items: the seed of the step jobs."""
-    return mining.frequent_pairs(inp.tx, s, catalog=inp.catalog, n_transactions=inp.n)
+    return mining.frequent_pairs(inp.tx, s, catalog=inp.catalog)
 
 
 def generate_candidates(spark: SparkSession, source_dir: str, k=3, s=1) -> DataFrame:
@@ -49,28 +48,28 @@ def itemset_support(spark: SparkSession, source_dir: str) -> DataFrame:
 def extend_itemsets(spark: SparkSession, source_dir: str, s=1) -> DataFrame:
     """Frequent catalogued sets of 1-2 items plus the bundle sets reaching ``s``."""
     inp = Inputs(spark, source_dir)
-    earlier = _known_small_sets(inp, s)
+    earlier, n = mining.frequent_itemsets_and_n(inp.tx, s, 2, catalog=inp.catalog)
     return candidates.extend_itemsets(
-        inp.tx, earlier, canonical_bundle_sets(inp.bundles), s, n_transactions=inp.n
+        inp.tx, earlier, canonical_bundle_sets(inp.bundles), s, n_transactions=n
     )
 
 
 def frequent_pairs(spark: SparkSession, source_dir: str, s=1) -> DataFrame:
     """Frequent single items and pairs over all items."""
     inp = Inputs(spark, source_dir)
-    return mining.frequent_pairs(inp.tx, s, n_transactions=inp.n)
+    return mining.frequent_pairs(inp.tx, s)
 
 
 def frequent_itemsets(spark: SparkSession, source_dir: str, s=0.5, K=4) -> DataFrame:
     """Frequent itemsets of 1 to K items over all items."""
     inp = Inputs(spark, source_dir)
-    return mining.frequent_itemsets(inp.tx, s, K, n_transactions=inp.n)
+    return mining.frequent_itemsets(inp.tx, s, K)
 
 
 def frequent_itemsets_unbounded(spark: SparkSession, source_dir: str, s=0.3) -> DataFrame:
     """Frequent catalogued itemsets of any size."""
     inp = Inputs(spark, source_dir)
-    return mining.frequent_itemsets(inp.tx, s, None, catalog=inp.catalog, n_transactions=inp.n)
+    return mining.frequent_itemsets(inp.tx, s, None, catalog=inp.catalog)
 
 
 def candidate_level_summary(spark: SparkSession, source_dir: str, s=1) -> DataFrame:
@@ -84,8 +83,7 @@ def candidate_level_summary(spark: SparkSession, source_dir: str, s=1) -> DataFr
     level that keeps no candidate.
     """
     inp = Inputs(spark, source_dir)
-    tx = restrict_to_catalog(inp.tx, inp.catalog)
-    levels = mining.mine_levels(tx, s, None, n_transactions=inp.n)
+    levels = mining.mine_levels(inp.tx, s, None, catalog=inp.catalog)
     frequent = [lv.select("items", "set_size") for lv in levels]
     frequent_counts = [lv.count() for lv in levels]
     rows = []

@@ -75,13 +75,14 @@ def monthly_frequent_pairs(spark: SparkSession, source_dir: str, s=1) -> DataFra
 
 def _dept_lines(inp: Inputs) -> DataFrame:
     depts = current_catalog(inp.catalog).where(F.col("dept").isNotNull()).select("item_id", "dept")
-    return inp.tx.join(depts, "item_id").select("trans_id", "dept")
+    # a left join keeps every transaction, so N needs no separate count
+    return inp.tx.join(depts, "item_id", "left").select("trans_id", "dept")
 
 
 def dept_frequent_itemsets(spark: SparkSession, source_dir: str, s=5, K=3) -> DataFrame:
     """Frequent sets of departments bought together."""
     inp = Inputs(spark, source_dir)
-    levels = mining.mine_levels(_dept_lines(inp), s, K, item_col="dept", n_transactions=inp.n)
+    levels = mining.mine_levels(_dept_lines(inp), s, K, item_col="dept")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -94,11 +95,11 @@ def dept_rules(spark: SparkSession, source_dir: str, s=5, K=2, c=50) -> DataFram
     """Rules between departments."""
     inp = Inputs(spark, source_dir)
     k = max(int(K), 1)
-    levels = mining.mine_levels(_dept_lines(inp), s, k + 1, item_col="dept", n_transactions=inp.n)
+    levels = mining.mine_levels(_dept_lines(inp), s, k + 1, item_col="dept")
     found = levels[0]
     for lv in levels[1:]:
         found = found.unionByName(lv)
-    return rules.rules_from_itemsets(found, c, K=k, total=inp.n)
+    return rules.rules_from_itemsets(found, c, K=k, total=levels.n_transactions)
 
 
 def _period_tx(inp: Inputs, condition) -> tuple[DataFrame, int]:

@@ -24,21 +24,21 @@ def _target(spark: SparkSession, target: str | None, name: str) -> str:
 def write_itemsets(spark: SparkSession, source_dir: str, s=1, target=None) -> DataFrame:
     """Frequent sets of 1-2 items stored in nested layout; returned read back."""
     inp = Inputs(spark, source_dir)
-    found = mining.frequent_pairs(inp.tx, s, n_transactions=inp.n)
+    found = mining.frequent_pairs(inp.tx, s)
     return replace_table(found, _target(spark, target, "itemsets_nested"), "itemsets")
 
 
 def write_itemsets_flat(spark: SparkSession, source_dir: str, s=1, target=None) -> DataFrame:
     """Frequent sets of 1-2 items stored one row per (set id, member); read back."""
     inp = Inputs(spark, source_dir)
-    flat = reports.number_itemsets(mining.frequent_pairs(inp.tx, s, n_transactions=inp.n))
+    flat = reports.number_itemsets(mining.frequent_pairs(inp.tx, s))
     return replace_table(flat, _target(spark, target, "itemsets_flat"), "itemsets")
 
 
 def write_rules(spark: SparkSession, source_dir: str, s=1, K=2, c=30, target=None) -> DataFrame:
     """Task-4 rules stored in nested layout; returned read back."""
     inp = Inputs(spark, source_dir)
-    found = rules.association_rules(inp.tx, s, K, c, catalog=inp.catalog, n_transactions=inp.n)
+    found = rules.association_rules(inp.tx, s, K, c, catalog=inp.catalog)
     return replace_table(found, _target(spark, target, "rules_nested"), "rules")
 
 
@@ -57,8 +57,8 @@ def write_rules_flat(spark: SparkSession, source_dir: str, s=1, K=2, c=30, targe
     """Task-4 rules in flat layout, stored together with the numbered itemsets."""
     inp = Inputs(spark, source_dir)
     k = max(int(K), 1)
-    mined = mining.frequent_itemsets(inp.tx, s, k + 1, catalog=inp.catalog, n_transactions=inp.n)
-    found = rules.association_rules(inp.tx, s, k, c, n_transactions=inp.n, itemsets=mined)
+    mined, n = mining.frequent_itemsets_and_n(inp.tx, s, k + 1, catalog=inp.catalog)
+    found = rules.association_rules(inp.tx, s, k, c, n_transactions=n, itemsets=mined)
     flat_sets, flat = flat_rules(mined.where(F.col("set_size") <= k), found)
     destination = _target(spark, target, "rules_flat")
     publish({"itemsets": flat_sets, "rules": flat}, destination)
@@ -69,7 +69,7 @@ def itemset_history_upsert(spark: SparkSession, source_dir: str, s=1, target=Non
     """Frequent sets of 1-2 items merged into a history keyed by data date."""
     inp = Inputs(spark, source_dir)
     as_of = inp.lines.agg(utc_date(F.max("sold_at")).alias("as_of")).first()["as_of"]
-    found = mining.frequent_pairs(inp.tx, s, n_transactions=inp.n)
+    found = mining.frequent_pairs(inp.tx, s)
     rows = found.withColumn("as_of", F.lit(as_of)).select(
         "as_of", "items", "set_size", "support_count", "support_pct"
     )

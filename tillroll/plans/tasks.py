@@ -50,22 +50,22 @@ def task_frequent_items(spark: SparkSession, source_dir: str, s=5, store=None) -
 def task_frequent_pairs(spark: SparkSession, source_dir: str, s=1, store=None) -> DataFrame:
     """Task 2: frequent catalogued single items and pairs."""
     inp = Inputs(spark, source_dir)
-    found = mining.frequent_pairs(inp.tx, s, catalog=inp.catalog, n_transactions=inp.n)
+    found = mining.frequent_pairs(inp.tx, s, catalog=inp.catalog)
     return _itemset_task(inp, found, store, "task2")
 
 
 def task_frequent_itemsets(spark: SparkSession, source_dir: str, s=1, K=3, store=None) -> DataFrame:
     """Task 3: frequent catalogued itemsets of 1 to K items."""
     inp = Inputs(spark, source_dir)
-    found = mining.frequent_itemsets(inp.tx, s, K, catalog=inp.catalog, n_transactions=inp.n)
+    found = mining.frequent_itemsets(inp.tx, s, K, catalog=inp.catalog)
     return _itemset_task(inp, found, store, "task3")
 
 
 def mine_and_store_rules(inp: Inputs, s, K, c, target: str) -> str:
     """Mine catalogued sets to K+1 items and the rules on them; store both as one version."""
     k = max(int(K), 1)
-    itemsets = mining.frequent_itemsets(inp.tx, s, k + 1, catalog=inp.catalog, n_transactions=inp.n)
-    found = rules.association_rules(inp.tx, s, k, c, n_transactions=inp.n, itemsets=itemsets)
+    itemsets, n = mining.frequent_itemsets_and_n(inp.tx, s, k + 1, catalog=inp.catalog)
+    found = rules.association_rules(inp.tx, s, k, c, n_transactions=n, itemsets=itemsets)
     return publish({"itemsets": itemsets, "rules": found}, target)
 
 
@@ -118,10 +118,8 @@ def run_task(spark: SparkSession, source_dir: str, task=4, s=1, K=2, c=30, store
         itemsets = read_published(spark, target, "itemsets")
         found = read_published(spark, target, "rules")
     else:
-        itemsets = mining.frequent_itemsets(
-            inp.tx, s, k + 1, catalog=inp.catalog, n_transactions=inp.n
-        )
-        found = rules.association_rules(inp.tx, s, k, c, n_transactions=inp.n, itemsets=itemsets)
+        itemsets, n = mining.frequent_itemsets_and_n(inp.tx, s, k + 1, catalog=inp.catalog)
+        found = rules.association_rules(inp.tx, s, k, c, n_transactions=n, itemsets=itemsets)
     return spark.createDataFrame(
         [(int(task), itemsets.count(), found.count())],
         "task int, n_itemsets bigint, n_rules bigint",
