@@ -230,8 +230,6 @@ def mine_levels(
             .select(*seg, F.col("items").alias("prefix"), "rest", "weight"),
             f"rows-{k}",
         )
-        if rows.isEmpty():
-            break
         k += 1
     return _drop_totals(levels, keep_total_as)
 

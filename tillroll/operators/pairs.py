@@ -1,9 +1,10 @@
 """Item-pair counting.
 
-Pairs are read from per-transaction baskets of distinct items. Before any
-pair is emitted, items too rare to reach the pair threshold are dropped
-(a pair is never more common than either member), so wide baskets of rare
-items cost nothing and the pair rows are bounded by what can qualify.
+Pairs are read from per-transaction baskets of distinct items, built by one
+shuffle and cached for the job. Before any pair is emitted, items too rare
+to reach the pair threshold are dropped (a pair is never more common than
+either member), so wide baskets of rare items cost nothing and the pair
+rows are bounded by what can qualify.
 """
 
 from __future__ import annotations
@@ -11,28 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import broadcast_row_limit, spread_wide_rows, stage
-from tillroll.operators.measures import holdings
+from tillroll.config import spread_wide_rows, stage
+from tillroll.operators.baskets import item_counts, keep_items, transaction_baskets
 
 
 def item_transaction_counts(tx: DataFrame) -> DataFrame:
     """(item_id, n_transactions) over distinct holdings."""
-    return holdings(tx).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_transactions"))
-
-
-def baskets_of(tx: DataFrame, keep_items: DataFrame | None = None, n_keep: int | None = None):
-    """(trans_id, basket) with the distinct kept items of each transaction, sorted."""
-    held = holdings(tx)
-    if keep_items is not None:
-        side = keep_items.select("item_id")
-        if n_keep is not None and n_keep <= broadcast_row_limit(tx.sparkSession):
-            side = F.broadcast(side)
-        held = held.join(side, "item_id", "left_semi")
-    return held.groupBy("trans_id").agg(F.array_sort(F.collect_list("item_id")).alias("basket"))
+    return item_counts(transaction_baskets(tx))
 
 
 def pairs_in_baskets(baskets: DataFrame) -> DataFrame:
-    """(item_a, item_b) with a < b for each pair inside each basket."""
+    """(item_a, item_b) with a < b for each pair inside each (sorted) basket."""
     first = baskets.where(F.size("basket") >= 2).select(
         F.posexplode("basket").alias("pos", "item_a"), "basket"
     ).select(
@@ -42,52 +32,65 @@ def pairs_in_baskets(baskets: DataFrame) -> DataFrame:
     return spread_wide_rows(first, "rest").select("item_a", F.explode("rest").alias("item_b"))
 
 
-def pair_counts(tx: DataFrame, min_count: int = 1, counts: DataFrame | None = None) -> DataFrame:
-    """(item_a, item_b, n_both) for pairs held together by at least ``min_count`` transactions.
-
-    ``counts`` may pass already computed (item_id, n_transactions) rows.
-    """
-    if counts is None:
-        counts = stage(item_transaction_counts(tx), "item-counts")
-    keep = counts.where(F.col("n_transactions") >= min_count)
-    n_keep = keep.count()
-    baskets = baskets_of(tx, keep, n_keep)
-    return (
-        pairs_in_baskets(baskets)
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("n_both"))
-        .where(F.col("n_both") >= min_count)
-    )
-
-
-def top_pair_floor(
-    tx: DataFrame, k: int, probe_items: int = 200, counts: DataFrame | None = None
-) -> int:
-    """A count every top-``k`` pair reaches, found from the most common items.
-
-    Pairs among the ``probe_items`` most common items are real pairs, so the
-    ``k``-th largest count among them is a lower bound on the true ``k``-th
-    largest pair count. Only items at least that common can be in the top.
-    """
-    if counts is None:
-        counts = stage(item_transaction_counts(tx), "item-counts")
-    probe = counts.orderBy(F.col("n_transactions").desc(), "item_id").limit(probe_items)
-    probe_counts = (
-        pairs_in_baskets(baskets_of(tx, probe, probe_items))
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    row = probe_counts.orderBy(F.col("n").desc()).limit(k).agg(
-        F.count(F.lit(1)).alias("found"), F.min("n").alias("floor")
-    ).first()
-    if row["found"] < k:
-        return 1
-    return int(row["floor"])
+class PairSource:
+    """Cached baskets and staged item counts of one set of lines."""
+
+    def __init__(self, tx: DataFrame):
+        self.baskets = transaction_baskets(tx).persist()
+        self.counts = stage(item_counts(self.baskets), "item-counts")
+
+    def release(self) -> None:
+        self.baskets.unpersist()
+
+    def pair_counts(self, min_count: int = 1) -> DataFrame:
+        """Pairs held together by at least ``min_count`` transactions, staged."""
+        keep = self.counts.where(F.col("n_transactions") >= min_count)
+        kept = keep_items(self.baskets, keep, keep.count())
+        counted = (
+            pairs_in_baskets(kept)
+            .groupBy("item_a", "item_b")
+            .agg(F.count(F.lit(1)).alias("n_both"))
+            .where(F.col("n_both") >= min_count)
+        )
+        return stage(counted, "pair-counts")
+
+    def top_pair_floor(self, k: int, probe_items: int = 200) -> int:
+        """A count every top-``k`` pair reaches, found from the most common items.
+
+        Pairs among the ``probe_items`` most common items are real pairs, so
+        the ``k``-th largest count among them is a lower bound on the true
+        ``k``-th largest pair count; only items at least that common can be
+        in the top ``k``.
+        """
+        probe = self.counts.orderBy(F.col("n_transactions").desc(), "item_id").limit(probe_items)
+        probe_counts = (
+            pairs_in_baskets(keep_items(self.baskets, probe, probe_items))
+            .groupBy("item_a", "item_b")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        row = probe_counts.orderBy(F.col("n").desc()).limit(k).agg(
+            F.count(F.lit(1)).alias("found"), F.min("n").alias("floor")
+        ).first()
+        if row["found"] < k:
+            return 1
+        return int(row["floor"])
+
+
+def pair_counts(tx: DataFrame, min_count: int = 1) -> DataFrame:
+    """(item_a, item_b, n_both) for pairs held together by at least ``min_count`` transactions."""
+    source = PairSource(tx)
+    try:
+        return source.pair_counts(min_count)
+    finally:
+        source.release()
 
 
 def top_pairs(tx: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` pairs held together by the most transactions, with their counts."""
-    counts = stage(item_transaction_counts(tx), "item-counts")
-    floor = top_pair_floor(tx, k, counts=counts)
-    candidates = pair_counts(tx, floor, counts=counts)
+    source = PairSource(tx)
+    try:
+        floor = source.top_pair_floor(k)
+        candidates = source.pair_counts(floor)
+    finally:
+        source.release()
     return candidates.orderBy(F.col("n_both").desc(), "item_a", "item_b").limit(k)

@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.config import stage
 from tillroll.functions.values import percent_1dp
-from tillroll.operators.measures import ITEMSET_COLUMNS, holdings, transaction_count
+from tillroll.operators.baskets import basket_items, item_counts, transaction_baskets
+from tillroll.operators.measures import ITEMSET_COLUMNS, transaction_count
 
 
 def _anchors(sets: DataFrame, item_freq: DataFrame) -> DataFrame:
@@ -35,40 +37,56 @@ def _anchors(sets: DataFrame, item_freq: DataFrame) -> DataFrame:
     )
 
 
-def matching_transactions(tx: DataFrame, sets: DataFrame) -> DataFrame:
-    """(items, trans_id) for every transaction holding all members of a set.
-
-    ``sets.items`` must be canonical (sorted, distinct, no nulls, non-empty);
-    repeated sets give one row per transaction.
-    """
-    held = holdings(tx)
-    freq = held.groupBy("item_id").agg(F.count(F.lit(1)).alias("freq"))
+def _matches(baskets: DataFrame, sets: DataFrame) -> DataFrame:
+    """(items, trans_id) pairs of canonical sets and the baskets holding them."""
+    freq = item_counts(baskets).withColumnRenamed("n_transactions", "freq")
     anchors = _anchors(sets.select("items").distinct(), freq)
-    candidates = anchors.join(
-        held.withColumnRenamed("item_id", "anchor"), "anchor"
-    ).select("items", "trans_id")
+    candidates = (
+        basket_items(baskets)
+        .withColumnRenamed("item_id", "anchor")
+        .join(anchors, "anchor")
+        .select("items", "trans_id")
+    )
     single = candidates.where(F.size("items") == 1)
-    multi = candidates.where(F.size("items") > 1)
-    baskets = held.groupBy("trans_id").agg(F.collect_set("item_id").alias("basket"))
     verified = (
-        multi.join(baskets, "trans_id")
+        candidates.where(F.size("items") > 1)
+        .join(baskets, "trans_id")
         .where(F.forall("items", lambda x: F.array_contains(F.col("basket"), x)))
         .select("items", "trans_id")
     )
     return single.unionByName(verified)
 
 
+def matching_transactions(tx: DataFrame, sets: DataFrame) -> DataFrame:
+    """(items, trans_id) for every transaction holding all members of a set.
+
+    ``sets.items`` must be canonical (sorted, distinct, no nulls, non-empty);
+    repeated sets give one row per transaction. The baskets are built by one
+    shuffle and cached while the matches are written to the staging folder.
+    """
+    baskets = transaction_baskets(tx).persist()
+    try:
+        return stage(_matches(baskets, sets), "matches")
+    finally:
+        baskets.unpersist()
+
+
 def itemset_support(
     tx: DataFrame, sets: DataFrame, n_transactions: int | None = None
 ) -> DataFrame:
     """Count and percentage of each given set, zero for sets nobody bought."""
     n = transaction_count(tx) if n_transactions is None else n_transactions
     distinct_sets = sets.select("items").distinct()
-    counts = (
-        matching_transactions(tx, distinct_sets)
-        .groupBy("items")
-        .agg(F.count(F.lit(1)).alias("support_count"))
-    )
+    baskets = transaction_baskets(tx).persist()
+    try:
+        counts = stage(
+            _matches(baskets, distinct_sets)
+            .groupBy("items")
+            .agg(F.count(F.lit(1)).alias("support_count")),
+            "set-counts",
+        )
+    finally:
+        baskets.unpersist()
     return (
         distinct_sets.join(counts, "items", "left")
         .select(

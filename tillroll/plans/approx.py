@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import mining
 from tillroll.operators.measures import transaction_count
-from tillroll.config import stage
-from tillroll.operators.pairs import item_transaction_counts, pair_counts, top_pair_floor
+from tillroll.operators.pairs import PairSource, pair_counts
 from tillroll.plans.common import Inputs
 
 _RSD = 0.01
@@ -100,13 +99,19 @@ def approx_top_pairs(
     input the counts are exact.
     """
     inp = Inputs(spark, source_dir)
-    counts = stage(item_transaction_counts(inp.tx), "item-counts")
-    floor = top_pair_floor(inp.tx, k, counts=counts)
-    needed = (4.0 / relative_error) ** 2
-    fraction = min(1.0, needed / max(floor, 1))
-    tx = inp.tx if fraction >= 1.0 else sample_transactions(inp.tx, fraction)
-    min_count = max(int(0.9 * floor * fraction), 1)
-    counted = pair_counts(tx, min_count, counts=counts if fraction >= 1.0 else None).withColumn(
+    whole = PairSource(inp.tx)
+    try:
+        floor = whole.top_pair_floor(k)
+        needed = (4.0 / relative_error) ** 2
+        fraction = min(1.0, needed / max(floor, 1))
+        min_count = max(int(0.9 * floor * fraction), 1)
+        if fraction >= 1.0:
+            counted = whole.pair_counts(min_count)
+        else:
+            counted = pair_counts(sample_transactions(inp.tx, fraction), min_count)
+    finally:
+        whole.release()
+    counted = counted.withColumn(
         "est_count", F.round(F.col("n_both") / F.lit(fraction)).cast("long")
     )
     best = counted.orderBy(F.col("est_count").desc(), "item_a", "item_b").limit(k)

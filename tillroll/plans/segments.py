@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.values import percent_1dp, utc_month
 from tillroll.operators import mining, rules
 from tillroll.operators.measures import restrict_to_catalog, transaction_count
-from tillroll.operators.pairs import pair_counts
 from tillroll.plans.common import Inputs
 from tillroll.sources.tables import current_catalog
 
@@ -224,11 +223,14 @@ def rolling_window_rules(spark: SparkSession, source_dir: str, s=1, K=2, c=30, d
 
 def pair_cooccurrence(spark: SparkSession, source_dir: str, min_count=5) -> DataFrame:
     """Pairs held together by at least ``min_count`` transactions, with member counts."""
-    inp = Inputs(spark, source_dir)
-    from tillroll.operators.pairs import item_transaction_counts
-
-    both = pair_counts(inp.tx, min_count)
-    singles = item_transaction_counts(inp.tx)
+    from tillroll.operators.pairs import PairSource
+
+    source = PairSource(Inputs(spark, source_dir).tx)
+    try:
+        both = source.pair_counts(min_count)
+    finally:
+        source.release()
+    singles = source.counts
     a = singles.select(F.col("item_id").alias("item_a"), F.col("n_transactions").alias("n_a"))
     b = singles.select(F.col("item_id").alias("item_b"), F.col("n_transactions").alias("n_b"))
     return both.join(a, "item_a").join(b, "item_b").select(
