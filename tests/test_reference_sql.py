@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 import os
+import tempfile
 
 import pytest
 
@@ -62,7 +64,10 @@ def test_job_matches_reference_sql_on_dirty_tables(spark, name):
 
 
 def _check(spark, folder, name):
-    df = job(name)(spark, folder)
+    fn = job(name)
+    params = inspect.signature(fn).parameters
+    fresh = {key: tempfile.mkdtemp(prefix="tillroll-store-") for key in ("store", "target") if key in params}
+    df = fn(spark, folder, **fresh)
     columns, expected = duckdb_rows(reference_sql()[name], folder)
     assert df.columns == columns
     actual = spark_rows(df)

@@ -1,9 +1,9 @@
 """Recommendations for open carts from mined rules.
 
 A rule ``X -> y`` applies to a cart holding all of ``X`` but not ``y``.
-Rules are joined to cart lines on the rule's rarest antecedent member (an
-equi-join; the rule table is broadcast when its row count fits), then
-verified against the cart's item array. Both rankings run in windows over
+Rules are joined to cart lines on the antecedent member least common in
+carts (an equi-join; the rule table is broadcast when its row count fits),
+then verified against the cart's item array. Both rankings run in windows over
 ``cart_id``, so after the one shuffle that builds the cart arrays no other
 exchange is needed.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.config import broadcast_row_limit
+from tillroll.config import broadcast_row_limit, stage
 
 
 def cart_sets(carts: DataFrame) -> DataFrame:
@@ -31,53 +31,61 @@ def _exact_confidence():
     )
 
 
-def recommend_for_carts(
-    carts: DataFrame, rules: DataFrame, item_freq: DataFrame, per_cart: int = 3
-) -> DataFrame:
+def recommend_for_carts(carts: DataFrame, rules: DataFrame, per_cart: int = 3) -> DataFrame:
     """Top ``per_cart`` items per cart with the best applicable rule for each.
 
-    ``item_freq`` (item_id, freq) ranks antecedent members so the join key is
-    each rule's least common member.
+    Each rule is keyed on its antecedent member that is least common among
+    cart items, which keeps the join to cart lines as small as possible. The
+    cart sets are cached while the result is written to the staging folder.
     """
-    members = rules.select("antecedent", F.explode("antecedent").alias("item_id")).distinct()
-    anchors = (
-        members.join(item_freq, "item_id", "left")
-        .groupBy("antecedent")
-        .agg(
-            F.min_by(
-                "item_id", F.struct(F.coalesce("freq", F.lit(0)).alias("f"), "item_id")
-            ).alias("anchor")
+    sets = cart_sets(carts).persist()
+    try:
+        cart_lines = sets.select("cart_id", "cart", F.explode("cart").alias("anchor"))
+        freq = cart_lines.groupBy(F.col("anchor").alias("item_id")).agg(
+            F.count(F.lit(1)).alias("freq")
         )
-    )
-    keyed = rules.join(anchors, "antecedent").select(
-        "anchor", "antecedent", "consequent", "support_count", "antecedent_count",
-        "support_pct", "confidence_pct",
-    )
-    n_rules = keyed.count()
-    if n_rules <= broadcast_row_limit(carts.sparkSession):
-        keyed = F.broadcast(keyed)
-    sets = cart_sets(carts)
-    lines = sets.select("cart_id", "cart", F.explode("cart").alias("anchor"))
-    applicable = lines.join(keyed, "anchor").where(
-        F.forall("antecedent", lambda x: F.array_contains(F.col("cart"), x))
-        & ~F.array_contains(F.col("cart"), F.col("consequent"))
-    )
-    conf = _exact_confidence()
-    best_rule = Window.partitionBy("cart_id", "consequent").orderBy(
-        conf.desc(), F.col("support_count").desc(), F.size("antecedent"), F.col("antecedent")
-    )
-    best = applicable.withColumn("_r", F.row_number().over(best_rule)).where(F.col("_r") == 1)
-    by_cart = Window.partitionBy("cart_id").orderBy(
-        conf.desc(), F.col("support_count").desc(), F.col("consequent")
-    )
-    ranked = best.withColumn("rank", F.row_number().over(by_cart)).where(
-        F.col("rank") <= per_cart
-    )
-    return ranked.select(
-        "cart_id",
-        F.col("rank").cast("int").alias("rank"),
-        F.col("consequent").alias("item_id"),
-        "antecedent",
-        "confidence_pct",
-        "support_pct",
-    )
+        members = rules.select("antecedent", F.explode("antecedent").alias("item_id")).distinct()
+        anchors = (
+            members.join(freq, "item_id", "left")
+            .groupBy("antecedent")
+            .agg(
+                F.min_by(
+                    "item_id", F.struct(F.coalesce("freq", F.lit(0)).alias("f"), "item_id")
+                ).alias("anchor")
+            )
+        )
+        keyed = rules.join(anchors, "antecedent").select(
+            "anchor", "antecedent", "consequent", "support_count", "antecedent_count",
+            "support_pct", "confidence_pct",
+        )
+        keyed = stage(keyed, "keyed-rules")
+        if keyed.count() <= broadcast_row_limit(carts.sparkSession):
+            keyed = F.broadcast(keyed)
+        applicable = cart_lines.join(keyed, "anchor").where(
+            F.forall("antecedent", lambda x: F.array_contains(F.col("cart"), x))
+            & ~F.array_contains(F.col("cart"), F.col("consequent"))
+        )
+        conf = _exact_confidence()
+        best_rule = Window.partitionBy("cart_id", "consequent").orderBy(
+            conf.desc(), F.col("support_count").desc(), F.size("antecedent"), F.col("antecedent")
+        )
+        best = applicable.withColumn("_r", F.row_number().over(best_rule)).where(F.col("_r") == 1)
+        by_cart = Window.partitionBy("cart_id").orderBy(
+            conf.desc(), F.col("support_count").desc(), F.col("consequent")
+        )
+        ranked = best.withColumn("rank", F.row_number().over(by_cart)).where(
+            F.col("rank") <= per_cart
+        )
+        return stage(
+            ranked.select(
+                "cart_id",
+                F.col("rank").cast("int").alias("rank"),
+                F.col("consequent").alias("item_id"),
+                "antecedent",
+                "confidence_pct",
+                "support_pct",
+            ),
+            "recommendations",
+        )
+    finally:
+        sets.unpersist()

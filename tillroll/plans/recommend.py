@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.pairs import item_transaction_counts
 from tillroll.operators.recommend import recommend_for_carts
 from tillroll.plans.common import Inputs
 from tillroll.plans.rules import catalogued_rules
@@ -15,6 +14,4 @@ def cart_recommendations(
 ) -> DataFrame:
     """Up to ``per_cart`` items for each open cart, from rules whose antecedent it holds."""
     inp = Inputs(spark, source_dir)
-    found = catalogued_rules(inp, s, K, c)
-    freq = item_transaction_counts(inp.tx).withColumnRenamed("n_transactions", "freq")
-    return recommend_for_carts(inp.carts, found, freq, per_cart)
+    return recommend_for_carts(inp.carts, catalogued_rules(inp, s, K, c), per_cart)

@@ -306,10 +306,7 @@ class CartRecommender:
         )
         carts = every.join(touched, "cart_id", "left_semi").select("cart_id", "item_id")
         rules = self.rule_source.rules(self.s, self.c, catalog=self.catalog)
-        freq = read_published(self.spark, self.rule_source._store, "items").select(
-            "item_id", F.col("support_count").alias("freq")
-        )
-        fresh = recommend_for_carts(carts, rules, freq, self.per_cart)
+        fresh = recommend_for_carts(carts, rules, self.per_cart)
         if last is not None:
             kept = read_published(self.spark, self._store, "recommendations").join(
                 touched, "cart_id", "left_anti"
