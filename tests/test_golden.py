@@ -1,4 +1,4 @@
-"""A worked example small enough to check by hand.
+"""A worked example small enough to check by hand (made-up baskets).
 
 Items: 1 bread, 2 milk, 3 eggs, 4 butter, 5 jam, 6 tea (never sold).
 Eight baskets, N = 8.
