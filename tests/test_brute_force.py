@@ -71,3 +71,20 @@ def test_rules_match_brute_force(spark, seed):
     got = {(tuple(r["antecedent"]), r["consequent"], r["support_count"], r["antecedent_count"])
            for r in found.collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_fpgrowth_option_matches_brute_force(spark, seed):
+    rows = _random_rows(seed)
+    tx = spark.createDataFrame(rows, "trans_id bigint, item_id bigint")
+    expected, _ = _brute_sets(rows, 10, 9)
+    found = mining.frequent_itemsets(tx, 10, None, method="fpgrowth")
+    got = {tuple(r["items"]): r["support_count"] for r in found.collect()}
+    assert got == expected
+
+
+def test_fpgrowth_keeps_sets_on_the_threshold(spark):
+    rows = [(t, 1) for t in range(1, 8)] + [(t, 2) for t in range(8, 101)]
+    tx = spark.createDataFrame(rows, "trans_id bigint, item_id bigint")
+    found = mining.frequent_itemsets(tx, 7, None, method="fpgrowth")
+    assert (1,) in {tuple(r["items"]) for r in found.collect()}

@@ -126,3 +126,35 @@ def test_pair_counter_over_split_receipts(spark, scratch):
     assert got == {(10, 11): 2, (10, 12): 1, (11, 12): 1}
     log = read_published(spark, f"{scratch}/pairs", "log").first()
     assert log["n_transactions"] == 3
+
+
+def test_flat_layout_regroups_to_nested(spark, sf0001, scratch):
+    from tillroll.operators import mining, rules
+    from tillroll.plans.common import Inputs
+    from tillroll.sinks.results import write_itemsets, write_rules
+
+    inp = Inputs(spark, sf0001)
+    sets = mining.frequent_itemsets(inp.tx, 1, 2)
+    flat = write_itemsets(sets, os.path.join(scratch, "flat"), layout="flat")
+    regrouped = flat.groupBy("set_id").agg(F.array_sort(F.collect_list("item_id")).alias("items"))
+    assert sorted(tuple(r["items"]) for r in regrouped.collect()) == sorted(
+        tuple(r["items"]) for r in sets.collect()
+    )
+    assert sorted(r["set_id"] for r in regrouped.collect()) == list(range(1, sets.count() + 1))
+    found = rules.association_rules(inp.tx, 1, 1, 30)
+    flat_rules = write_rules(found, os.path.join(scratch, "rules"), layout="flat", itemsets=sets)
+    assert flat_rules.count() == found.count()
+    stored_sets = read_published(spark, os.path.join(scratch, "rules"), "itemsets")
+    ids = {r["set_id"] for r in stored_sets.collect()}
+    assert {r["set_id"] for r in flat_rules.collect()} <= ids
+
+
+def test_read_items_with_other_column_names(spark):
+    from tillroll.sources.tables import read_items
+
+    catalog = spark.createDataFrame(
+        [(1, "old", dt.datetime(2026, 1, 1)), (1, None, dt.datetime(2026, 2, 1)), (2, "b", dt.datetime(2026, 1, 1))],
+        "sku bigint, label string, changed timestamp",
+    )
+    names = {r["item_id"]: r["item_name"] for r in read_items(catalog, "sku", "label", "changed").collect()}
+    assert names == {1: None, 2: "b"}

@@ -176,3 +176,16 @@ def test_dirty_tables_run(spark):
         pytest.skip("no dirty tables")
     assert search.frequent_itemsets_unbounded(spark, folder).count() > 0
     assert search.candidate_level_summary(spark, folder).count() >= 1
+
+
+def test_fpgrowth_equals_levelwise_on_catalogued_sales(spark, sf001):
+    from tillroll.operators import mining
+    from tillroll.plans.common import Inputs
+
+    inp = Inputs(spark, sf001)
+    level = {tuple(r["items"]): r["support_count"]
+             for r in mining.frequent_itemsets(inp.tx, 0.3, None, catalog=inp.catalog).collect()}
+    fp = {tuple(r["items"]): r["support_count"]
+          for r in mining.frequent_itemsets(inp.tx, 0.3, None, catalog=inp.catalog,
+                                            method="fpgrowth").collect()}
+    assert fp == level

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import broadcast_row_limit, spread_wide_rows, stage
-from tillroll.functions.values import as_fraction, percent_1dp, reaches_share
+from tillroll.functions.values import as_fraction, min_count, percent_1dp, reaches_share
 from tillroll.operators.measures import ITEMSET_COLUMNS
 
 _N = "_n_segment"
@@ -251,18 +251,74 @@ def union_levels(levels: list[DataFrame]) -> DataFrame:
     return out
 
 
+def fpgrowth_itemsets(
+    tx: DataFrame, s, K: int | None = None, catalog: DataFrame | None = None
+) -> DataFrame:
+    """Frequent itemsets by MLlib's FP-growth, for deep searches without a size limit.
+
+    FP-growth takes support as a fraction of its input rows, so every
+    transaction is passed as one basket (empty ones included, which keeps N
+    right), the fraction is set half a count below the exact minimum, and
+    the counts are then checked exactly. It has no size limit: ``K`` only
+    filters the result, so use it where deep sets are wanted.
+    """
+    from pyspark.ml.fpm import FPGrowth
+
+    check_support(s)
+    usable = tx.where(F.col("trans_id").isNotNull())
+    member = F.col("item_id")
+    if catalog is not None:
+        ids = (
+            catalog.where(F.col("item_id").isNotNull())
+            .select("item_id")
+            .distinct()
+            .withColumn("_catalogued", F.lit(True))
+        )
+        usable = usable.join(ids, "item_id", "left")
+        member = F.when(F.col("_catalogued"), F.col("item_id"))
+    baskets = stage(
+        usable.groupBy("trans_id").agg(F.collect_set(member).alias("basket")), "fp-baskets"
+    )
+    n = baskets.count()
+    need = min_count(s, n)
+    empty = baskets.sparkSession.createDataFrame(
+        [], "items array<bigint>, set_size bigint, support_count bigint, support_pct double"
+    )
+    if n == 0 or need > n:
+        return empty
+    model = FPGrowth(itemsCol="basket", minSupport=(need - 0.5) / n).fit(baskets)
+    found = model.freqItemsets.select(
+        F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("support_count")
+    ).where(reaches_share("support_count", F.lit(n), s))
+    if K is not None:
+        found = found.where(F.size("items") <= max(int(K), 1))
+    return found.select(
+        "items",
+        F.size("items").cast("long").alias("set_size"),
+        "support_count",
+        percent_1dp("support_count", F.lit(n)).alias("support_pct"),
+    )
+
+
 def frequent_itemsets(
     tx: DataFrame,
     s,
     K: int | None,
     catalog: DataFrame | None = None,
     n_transactions: int | None = None,
+    method: str = "levelwise",
 ) -> DataFrame:
     """All sets of 1 to ``K`` distinct items held by at least ``s`` percent of
     transactions (``K=None``: no limit; ``K < 1`` acts as 1).
 
     ``N`` counts every transaction, before the optional catalog restriction.
+    ``method="fpgrowth"`` uses :func:`fpgrowth_itemsets` instead of the
+    level-wise search.
     """
+    if method == "fpgrowth":
+        return fpgrowth_itemsets(tx, s, K, catalog=catalog)
+    if method != "levelwise":
+        raise ValueError(f"method must be 'levelwise' or 'fpgrowth', got {method!r}")
     return union_levels(
         mine_levels(tx, s, K, catalog=catalog, n_transactions=n_transactions)
     ).select(*ITEMSET_COLUMNS)

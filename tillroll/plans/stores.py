@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tillroll.config import default_store_root
 from tillroll.functions.values import utc_date
-from tillroll.operators import mining, reports, rules
+from tillroll.operators import mining, rules
 from tillroll.plans.common import Inputs
 from tillroll.plans.tasks import mine_and_store_rules, task_association_rules
+from tillroll.sinks import results
 from tillroll.sinks.history import read_history, upsert_by_date
 from tillroll.sinks.store import publish, read_published, replace_table
 from tillroll.sinks.text import export_lines
@@ -25,32 +26,21 @@ def write_itemsets(spark: SparkSession, source_dir: str, s=1, target=None) -> Da
     """Frequent sets of 1-2 items stored in nested layout; returned read back."""
     inp = Inputs(spark, source_dir)
     found = mining.frequent_pairs(inp.tx, s)
-    return replace_table(found, _target(spark, target, "itemsets_nested"), "itemsets")
+    return results.write_itemsets(found, _target(spark, target, "itemsets_nested"))
 
 
 def write_itemsets_flat(spark: SparkSession, source_dir: str, s=1, target=None) -> DataFrame:
     """Frequent sets of 1-2 items stored one row per (set id, member); read back."""
     inp = Inputs(spark, source_dir)
-    flat = reports.number_itemsets(mining.frequent_pairs(inp.tx, s))
-    return replace_table(flat, _target(spark, target, "itemsets_flat"), "itemsets")
+    found = mining.frequent_pairs(inp.tx, s)
+    return results.write_itemsets(found, _target(spark, target, "itemsets_flat"), layout="flat")
 
 
 def write_rules(spark: SparkSession, source_dir: str, s=1, K=2, c=30, target=None) -> DataFrame:
     """Task-4 rules stored in nested layout; returned read back."""
     inp = Inputs(spark, source_dir)
     found = rules.association_rules(inp.tx, s, K, c, catalog=inp.catalog)
-    return replace_table(found, _target(spark, target, "rules_nested"), "rules")
-
-
-def flat_rules(itemsets: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(numbered flat itemsets, rules with the antecedent replaced by its set id)."""
-    numbered = reports.numbered_sets(itemsets)
-    flat_sets = numbered.select("set_id", F.explode("items").alias("item_id"), "support_pct")
-    ids = numbered.select(F.col("items").alias("antecedent"), "set_id")
-    flat = found.join(ids, "antecedent").select(
-        "set_id", "consequent", "support_pct", "confidence_pct"
-    )
-    return flat_sets, flat
+    return results.write_rules(found, _target(spark, target, "rules_nested"))
 
 
 def write_rules_flat(spark: SparkSession, source_dir: str, s=1, K=2, c=30, target=None) -> DataFrame:
@@ -59,10 +49,12 @@ def write_rules_flat(spark: SparkSession, source_dir: str, s=1, K=2, c=30, targe
     k = max(int(K), 1)
     mined, n = mining.frequent_itemsets_and_n(inp.tx, s, k + 1, catalog=inp.catalog)
     found = rules.association_rules(inp.tx, s, k, c, n_transactions=n, itemsets=mined)
-    flat_sets, flat = flat_rules(mined.where(F.col("set_size") <= k), found)
-    destination = _target(spark, target, "rules_flat")
-    publish({"itemsets": flat_sets, "rules": flat}, destination)
-    return read_published(spark, destination, "rules")
+    return results.write_rules(
+        found,
+        _target(spark, target, "rules_flat"),
+        layout="flat",
+        itemsets=mined.where(F.col("set_size") <= k),
+    )
 
 
 def itemset_history_upsert(spark: SparkSession, source_dir: str, s=1, target=None) -> DataFrame:

@@ -17,7 +17,6 @@ import json
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.config import default_store_root
 from tillroll.functions.values import as_fraction

@@ -146,9 +146,30 @@ def current_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
-def read_items(catalog: DataFrame) -> DataFrame:
-    """(item_id, item_name), one row per id, name from the latest version as stored."""
-    return current_catalog(catalog).select("item_id", "item_name")
+def read_items(
+    catalog: DataFrame,
+    id_col: str = "item_id",
+    name_col: str = "item_name",
+    time_col: str = "updated_at",
+) -> DataFrame:
+    """(item_id, item_name), one row per id, name from the latest version as stored.
+
+    Column names of the source can be given; a catalog without a version
+    time keeps the least name per id, so a name lookup never multiplies rows.
+    """
+    if time_col not in catalog.columns:
+        return (
+            catalog.where(F.col(id_col).isNotNull())
+            .groupBy(F.col(id_col).alias("item_id"))
+            .agg(F.min(name_col).alias("item_name"))
+        )
+    renamed = catalog.select(
+        F.col(id_col).alias("item_id"),
+        F.col(name_col).alias("item_name"),
+        (F.col("dept") if "dept" in catalog.columns else F.lit(None).cast("string")).alias("dept"),
+        F.col(time_col).alias("updated_at"),
+    )
+    return current_catalog(renamed).select("item_id", "item_name")
 
 
 def item_names(catalog: DataFrame) -> DataFrame:
