@@ -3,7 +3,8 @@
 Each file is named after the job it checks and reads the input tables as
 views named ``trans``, ``item_catalog``, ``bundles``, ``rule_requests`` and
 ``carts``. Percentages use the same integer half-up rounding as the jobs,
-written independently as ``(2000*a + b) // (2*b) / 10``.
+written independently as ``(2000*a + b) // (2*b) / 10``. Timestamps are
+returned as UTC wall-clock values without a zone, as Spark returns them.
 """
 
 from __future__ import annotations
