@@ -53,10 +53,24 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     Unlike ``localCheckpoint`` the rows live in shared storage, so later
     stages survive executor loss; unlike ``checkpoint`` the plan runs once.
     """
+    return stage_with_path(df, label)[0]
+
+
+def stage_with_path(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """:func:`stage`, also returning the folder so the caller can discard it."""
     spark = df.sparkSession
     path = new_scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def discard_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that :func:`stage_with_path` created in this run."""
+    if "/tillroll-stage/" not in path:
+        raise ValueError(f"not a staging folder: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def default_store_root(spark: SparkSession) -> str:

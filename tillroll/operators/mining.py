@@ -28,7 +28,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import broadcast_row_limit, spread_wide_rows, stage
+from tillroll.config import (
+    broadcast_row_limit,
+    discard_staged,
+    spread_wide_rows,
+    stage,
+    stage_with_path,
+)
 from tillroll.functions.values import as_fraction, min_count, percent_1dp, reaches_share
 from tillroll.operators.measures import ITEMSET_COLUMNS
 
@@ -177,9 +183,12 @@ def mine_levels(
             .groupBy(*seg, "basket")
             .agg(F.count(F.lit(1)).alias("weight"))
         )
-        baskets = stage(baskets, "baskets")
+        baskets, baskets_path = stage_with_path(baskets, "baskets")
     finally:
         all_baskets.unpersist()
+    # Intermediate tables (weighted baskets, extension rows) can be as large
+    # as the input; each is deleted once the next level no longer needs it.
+    scratch = [baskets_path]
 
     rows = spread_wide_rows(
         baskets.select(
@@ -224,13 +233,18 @@ def mine_levels(
         if limit is not None and k == limit:
             break
         survivors = level.select(*seg, "items")
-        rows = stage(
+        rows, rows_path = stage_with_path(
             extended.where(F.size("rest") > 0)
             .join(_maybe_broadcast(survivors, n_level), [*seg, "items"], "left_semi")
             .select(*seg, F.col("items").alias("prefix"), "rest", "weight"),
             f"rows-{k}",
         )
+        for path in scratch:
+            discard_staged(lines.sparkSession, path)
+        scratch = [rows_path]
         k += 1
+    for path in scratch:
+        discard_staged(lines.sparkSession, path)
     return _drop_totals(levels, keep_total_as)
 
 
