@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.config import broadcast_row_limit, stage
 from tillroll.sinks.store import committed_versions, publish, read_published
 
 
@@ -74,6 +75,19 @@ class IncrementalCounter:
         df = self.spark.read.parquet(path)
         return df.where(F.col("batch") < F.lit(before)).drop("batch")
 
+    def _relevant(self, state: DataFrame, receipts: DataFrame) -> DataFrame:
+        """Earlier state rows of the receipts in this batch.
+
+        When the batch's distinct receipt ids fit the broadcast limit, the
+        state scan is filtered map-side by a broadcast semi-join, so the
+        state is read but never shuffled; only its few matching rows reach
+        the anti-join.
+        """
+        n_receipts = receipts.count()
+        if n_receipts <= broadcast_row_limit(self.spark):
+            return state.join(F.broadcast(receipts), "trans_id", "left_semi")
+        return state
+
     def _write_state(self, df: DataFrame, name: str, batch) -> None:
         (
             df.withColumn("batch", F.lit(batch))
@@ -93,10 +107,13 @@ class IncrementalCounter:
         if last is not None and batch <= last:
             return False
         keys = self.key_cols
+        receipts = stage(lines.select("trans_id").distinct(), "batch-receipts")
         pairs = lines.select(*keys, "trans_id").distinct()
         seen_pairs = self._state("pairs", batch)
         if seen_pairs is not None:
-            pairs = pairs.join(seen_pairs, [*keys, "trans_id"], "left_anti")
+            pairs = pairs.join(
+                self._relevant(seen_pairs, receipts), [*keys, "trans_id"], "left_anti"
+            )
         self._write_state(pairs, "pairs", batch)
         new_pairs = self.spark.read.parquet(f"{self.root}/pairs").where(
             F.col("batch") == F.lit(batch)
@@ -107,7 +124,9 @@ class IncrementalCounter:
             distinct_lines = lines.select(*self.line_cols).distinct()
             seen_lines = self._state("lines", batch)
             if seen_lines is not None:
-                distinct_lines = distinct_lines.join(seen_lines, self.line_cols, "left_anti")
+                distinct_lines = distinct_lines.join(
+                    self._relevant(seen_lines, receipts), self.line_cols, "left_anti"
+                )
             self._write_state(distinct_lines, "lines", batch)
             new_lines = self.spark.read.parquet(f"{self.root}/lines").where(
                 F.col("batch") == F.lit(batch)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.config import stage
 from tillroll.functions.values import percent_1dp, reaches_share, utc_date
 from tillroll.plans.incremental import source_store
 from tillroll.sinks.incremental import IncrementalCounter
@@ -134,15 +135,19 @@ class PairCounter:
         if last is not None and batch_id <= last:
             return
         state = self.holdings
-        receipts = batch.select("trans_id").distinct()
+        batch_receipts = stage(batch.select("trans_id").distinct(), "batch-receipts")
+        receipts = batch_receipts
         seen_receipts = state._state("trans", batch_id)
         if seen_receipts is not None:
-            receipts = receipts.join(seen_receipts, "trans_id", "left_anti")
+            receipts = receipts.join(
+                state._relevant(seen_receipts, batch_receipts), "trans_id", "left_anti"
+            )
         state._write_state(receipts, "trans", batch_id)
 
         held = batch.where(F.col("item_id").isNotNull()).select("trans_id", "item_id").distinct()
         earlier = state._state("pairs", batch_id)
         if earlier is not None:
+            earlier = stage(state._relevant(earlier, batch_receipts), "earlier-holdings")
             held = held.join(earlier, ["item_id", "trans_id"], "left_anti")
         state._write_state(held.select("item_id", "trans_id"), "pairs", batch_id)
         new = self.spark.read.parquet(f"{state.root}/pairs").where(
