@@ -14,10 +14,15 @@ from tillroll.sinks.incremental import IncrementalCounter
 from tillroll.sources.tables import TRANS_SCHEMA
 
 
+# Version of the state layout; a new layout starts from a fresh folder
+# instead of reading state written in an older one.
+STATE_FORMAT = 2
+
+
 def source_store(spark: SparkSession, name: str, source_dir: str) -> str:
     """A store folder owned by one job over one source folder."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{default_store_root(spark)}/{name}/{digest}"
+    return f"{default_store_root(spark)}/{name}/v{STATE_FORMAT}-{digest}"
 
 
 def _day_number(col):
