@@ -51,19 +51,19 @@ def test_basket_regroup_reuses_the_transaction_partitioning(spark, sf001):
     import tillroll.operators.mining as m
 
     captured = {}
-    original = m.stage
+    original = m.stage_with_path
 
     def capture(df, label):
         if label == "baskets":
             captured["plan"] = _plan(df)
         return original(df, label)
 
-    m.stage = capture
+    m.stage_with_path = capture
     try:
         inp = Inputs(spark, sf001)
         m.mine_levels(inp.tx, 1, 2, n_transactions=inp.n)
     finally:
-        m.stage = original
+        m.stage_with_path = original
     tree = captured["plan"].split("\n\n")[0].splitlines()
     above_cache = tree[: next(i for i, line in enumerate(tree) if "InMemoryTableScan" in line)]
     shuffles = [line for line in above_cache if "Exchange" in line and "Broadcast" not in line]
