@@ -190,11 +190,14 @@ def invalid_rule_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     canon = F.coalesce(canonical_set("antecedent"), F.array().cast("array<bigint>"))
     with_canon = r.withColumn("_canon", canon)
-    first = Window.partitionBy("_canon", "consequent").orderBy("rule_id")
+    # The first request of each (antecedent, consequent) comes from an
+    # aggregate, which is combined map-side, so a rule requested very many
+    # times never lands in one task the way a sorted window would.
+    keyed = with_canon.where(F.col("consequent").isNotNull())
+    first = keyed.groupBy("_canon", "consequent").agg(F.min("rule_id").alias("_first_id"))
     duplicates = (
-        with_canon.where(F.col("consequent").isNotNull())
-        .withColumn("_rank", F.row_number().over(first))
-        .where(F.col("_rank") > 1)
+        keyed.join(first, ["_canon", "consequent"])
+        .where(F.col("rule_id") > F.col("_first_id"))
         .select("rule_id")
         .withColumn("_duplicate", F.lit(True))
     )
