@@ -203,7 +203,6 @@ __all__ = [
     "association_rules",
     "check_confidence",
     "filter_rules",
-    "itemset_support",
     "rank_rules",
     "rule_candidates",
     "rules_from_itemsets",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.candidates import dedupe_itemsets
 from tillroll.operators.measures import transaction_count
-from tillroll.sources.tables import load_table, read_items, read_transactions
+from tillroll.sources.tables import load_table, read_items, read_rule_requests, read_transactions
 
 
 class Inputs:
@@ -55,15 +56,11 @@ class Inputs:
 
 def canonical_bundle_sets(bundles: DataFrame) -> DataFrame:
     """Distinct non-empty canonical member sets of the bundles."""
-    from tillroll.operators.candidates import dedupe_itemsets
-
     return dedupe_itemsets(bundles).select("items")
 
 
 def well_formed_rules(requests: DataFrame) -> DataFrame:
     """Distinct (antecedent, consequent) of well-formed rule requests."""
-    from tillroll.sources.tables import read_rule_requests
-
     return (
         read_rule_requests(requests)
         .where(F.col("is_valid"))

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import percent_1dp, utc_month
 from tillroll.operators import mining, rules
 from tillroll.operators.measures import restrict_to_catalog, transaction_count
+from tillroll.operators.pairs import PairSource
+from tillroll.operators.pairs import top_pairs as top_pair_rows
+from tillroll.operators.support import matching_transactions
 from tillroll.plans.common import Inputs
 from tillroll.sources.tables import current_catalog
 
@@ -182,8 +185,6 @@ def _period_pair_pcts(tx_period: DataFrame, chosen: DataFrame, n1: int, n2: int)
     pair; joining their periods splits the counts, so both periods cost a
     single pass.
     """
-    from tillroll.operators.support import matching_transactions
-
     sets = chosen.select(F.array("item_a", "item_b").alias("items"))
     periods = tx_period.select("trans_id", "period").distinct()
     held = matching_transactions(tx_period.select("trans_id", "item_id"), sets)
@@ -223,8 +224,6 @@ def rolling_window_rules(spark: SparkSession, source_dir: str, s=1, K=2, c=30, d
 
 def pair_cooccurrence(spark: SparkSession, source_dir: str, min_count=5) -> DataFrame:
     """Pairs held together by at least ``min_count`` transactions, with member counts."""
-    from tillroll.operators.pairs import PairSource
-
     source = PairSource(Inputs(spark, source_dir).tx)
     try:
         both = source.pair_counts(min_count)
@@ -240,12 +239,8 @@ def pair_cooccurrence(spark: SparkSession, source_dir: str, min_count=5) -> Data
 
 def top_pairs(spark: SparkSession, source_dir: str, k=100) -> DataFrame:
     """The ``k`` pairs bought together in the most transactions."""
-    from pyspark.sql import Window
-
-    from tillroll.operators.pairs import top_pairs as top
-
     inp = Inputs(spark, source_dir)
-    best = top(inp.tx, k)
+    best = top_pair_rows(inp.tx, k)
     order = Window.orderBy(F.col("n_both").desc(), "item_a", "item_b")
     return best.withColumn("rank", F.row_number().over(order)).select(
         F.col("rank").cast("int").alias("rank"),

@@ -19,7 +19,8 @@ from tillroll.functions.values import percent_1dp, reaches_share, utc_date
 from tillroll.plans.incremental import source_store
 from tillroll.sinks.incremental import IncrementalCounter
 from tillroll.sinks.store import committed_versions, publish, read_published
-from tillroll.sources.tables import TRANS_SCHEMA
+from tillroll.operators.recommend import recommend_for_carts
+from tillroll.sources.tables import CARTS_SCHEMA, TRANS_SCHEMA, load_table
 
 _DAY_MICROS = 86_400_000_000
 
@@ -249,8 +250,6 @@ def streaming_rule_mining(
     Rules are ``x -> y`` with ``100*n(x,y) >= s*N`` and
     ``100*n(x,y) >= c*n(x)``, exact on counts.
     """
-    from tillroll.sources.tables import load_table
-
     root = store or source_store(spark, "streaming_rule_mining", source_dir)
     counter = PairCounter(spark, f"{root}/state")
 
@@ -263,8 +262,6 @@ def streaming_rule_mining(
 
 def carts_stream(spark: SparkSession, source_dir: str):
     """Cart additions as a stream, under the declared schema."""
-    from tillroll.sources.tables import CARTS_SCHEMA
-
     return (
         spark.readStream.schema(CARTS_SCHEMA)
         .option("pathGlobFilter", "carts.parquet")
@@ -298,8 +295,6 @@ class CartRecommender:
         return read_published(self.spark, self._store, "log").first()["last_batch"]
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        from tillroll.operators.recommend import recommend_for_carts
-
         last = self.last_batch()
         if last is not None and batch_id <= last:
             return
@@ -334,8 +329,6 @@ def streaming_cart_recommendations(
     its micro-batch touches against the rules current at that point. The
     result is the recommendation table after both streams are drained.
     """
-    from tillroll.sources.tables import load_table
-
     root = store or source_store(spark, "streaming_cart_recommendations", source_dir)
     rules = PairCounter(spark, f"{root}/rules")
 
