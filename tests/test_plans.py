@@ -61,7 +61,7 @@ def test_basket_regroup_reuses_the_transaction_partitioning(spark, sf001):
     m.stage_with_path = capture
     try:
         inp = Inputs(spark, sf001)
-        m.mine_levels(inp.tx, 1, 2, n_transactions=inp.n)
+        m.mine_levels(inp.tx, 1, 3, n_transactions=inp.n)
     finally:
         m.stage_with_path = original
     tree = captured["plan"].split("\n\n")[0].splitlines()

@@ -172,6 +172,7 @@ def mine_levels(
         levels.n_transactions = n_transactions
         n_level = level1.count()
         if n_level == 0 or limit == 1:
+            all_baskets.unpersist()
             return _drop_totals(levels, keep_total_as)
 
         frequent_ids = level1.select(*seg, F.col("items")[0].alias("item"))
@@ -183,12 +184,19 @@ def mine_levels(
             .groupBy(*seg, "basket")
             .agg(F.count(F.lit(1)).alias("weight"))
         )
-        baskets, baskets_path = stage_with_path(baskets, "baskets")
-    finally:
+        # For pairs the weighted baskets have one consumer, so they stay a
+        # lazy plan over the cached baskets; deeper searches stage them.
+        scratch = []
+        if limit != 2:
+            baskets, baskets_path = stage_with_path(baskets, "baskets")
+            scratch.append(baskets_path)
+    except BaseException:
+        all_baskets.unpersist()
+        raise
+    if limit != 2:
         all_baskets.unpersist()
     # Intermediate tables (weighted baskets, extension rows) can be as large
     # as the input; each is deleted once the next level no longer needs it.
-    scratch = [baskets_path]
 
     rows = spread_wide_rows(
         baskets.select(
@@ -245,6 +253,7 @@ def mine_levels(
         k += 1
     for path in scratch:
         discard_staged(lines.sparkSession, path)
+    all_baskets.unpersist()
     return _drop_totals(levels, keep_total_as)
 
 
