@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tillroll.plans import incremental, stores, tasks
-from tillroll.plans.incremental import merge_load_days
+from tillroll.plans.incremental import item_counter, merge_load_days
 from tillroll.sinks.history import read_history, upsert_by_date
 from tillroll.sinks.store import committed_versions, publish, read_published, replace_table
 from tillroll.streaming import jobs as streaming
@@ -124,7 +124,7 @@ def test_pair_counter_over_split_receipts(spark, scratch):
     counter.merge(spark.createDataFrame([(1, 12)], schema), 1)
     got = {(r.item_a, r.item_b): r.support_count for r in counter.frequent(1).collect()}
     assert got == {(10, 11): 2, (10, 12): 1, (11, 12): 1}
-    log = read_published(spark, f"{scratch}/pairs", "log").first()
+    log = read_published(spark, f"{scratch}/pairs", "total").first()
     assert log["n_transactions"] == 3
 
 
@@ -158,3 +158,111 @@ def test_read_items_with_other_column_names(spark):
     )
     names = {r["item_id"]: r["item_name"] for r in read_items(catalog, "sku", "label", "changed").collect()}
     assert names == {1: None, 2: "b"}
+
+
+TRANS = "trans_id long, item_id long, store_id int, sold_at timestamp, loaded_at timestamp"
+
+
+def _line(trans, item, day, store=1, hour=1):
+    return (trans, item, store, dt.datetime(2026, 1, day), dt.datetime(2026, 1, day, hour))
+
+
+def _totals(counter):
+    return {r["item_id"]: (r["support_count"], r["n_lines"]) for r in counter.counts().collect()}
+
+
+def test_merge_stopped_before_its_commit_loses_nothing(spark, scratch, monkeypatch):
+    """A run stops after it wrote its state; another day arrives before the rerun."""
+    from tillroll.sinks import incremental as sink
+
+    first = [_line(1, 10, 1), _line(2, 10, 1)]
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sink, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_load_days(spark, spark.createDataFrame(first, TRANS), scratch)
+    lines = spark.createDataFrame([*first, _line(3, 10, 2)], TRANS)
+    assert _totals(merge_load_days(spark, lines, scratch)) == {10: (3, 3)}
+
+
+def test_later_lines_of_a_merged_day_count(spark, scratch):
+    lines = [_line(1, 10, 1)]
+    merge_load_days(spark, spark.createDataFrame(lines, TRANS), scratch)
+    lines += [_line(2, 10, 1, hour=9), _line(1, 10, 1, hour=9)]
+    assert _totals(merge_load_days(spark, spark.createDataFrame(lines, TRANS), scratch)) == {10: (2, 3)}
+
+
+def test_copy_without_a_store_in_a_later_batch_counts_once(spark, scratch):
+    counter = item_counter(spark, scratch)
+    line = spark.createDataFrame([_line(1, 10, 1, store=None)], TRANS)
+    counter.merge(line, 0)
+    counter.merge(line, 1)
+    assert _totals(counter) == {10: (1, 1)}
+
+
+def test_stream_reads_part_files_and_later_ones(spark, scratch):
+    """Two part files, then a third after the first run; the first batch has no usable line."""
+    folder = os.path.join(scratch, "trans.parquet")
+
+    def add(rows):
+        spark.createDataFrame(rows, TRANS).coalesce(1).write.mode("append").parquet(folder)
+
+    add([_line(None, 10, 1)])
+    store = os.path.join(scratch, "store")
+    assert streaming.streaming_pair_counts(spark, scratch, s=1, store=store).count() == 0
+    add([_line(1, 10, 1), _line(1, 11, 1)])
+    add([_line(2, 10, 2), _line(2, 11, 2), _line(3, 11, 2)])
+    found = streaming.streaming_pair_counts(spark, scratch, s=1, store=store)
+    assert spark_rows(found) == spark_rows(
+        streaming.streaming_pair_counts(spark, scratch, s=1, store=os.path.join(scratch, "clean"))
+    )
+    assert [r["support_count"] for r in found.collect()] == [2]
+
+
+def test_carts_follow_changed_rules(spark, scratch):
+    catalog = spark.createDataFrame([(10,), (11,), (12,)], "item_id long")
+    sales = streaming.PairCounter(spark, os.path.join(scratch, "sales"))
+    sales.merge(spark.createDataFrame([(1, 10), (1, 11)], "trans_id long, item_id long"), 0)
+    carts = streaming.CartRecommender(spark, scratch, sales, 1, 30, catalog)
+    carts.merge(spark.createDataFrame([(7, 10)], "cart_id long, item_id long"), 0)
+    assert [r["item_id"] for r in carts.current().collect()] == [11]
+    more = [(k, item) for k in range(2, 9) for item in (10, 12)]
+    sales.merge(spark.createDataFrame(more, "trans_id long, item_id long"), 1)
+    carts.refresh()
+    assert [r["item_id"] for r in carts.current().collect()] == [12]
+
+
+def test_history_rerun_without_rows_clears_the_date(spark, scratch):
+    path = os.path.join(scratch, "history")
+    rows = spark.createDataFrame([(dt.date(2026, 1, d), [1], d) for d in (1, 2)], "as_of date, items array<long>, n int")
+    for day in (1, 2):
+        upsert_by_date(rows.where(F.col("n") == day), path, dt.date(2026, 1, day))
+    upsert_by_date(rows.limit(0), path, dt.date(2026, 1, 2))
+    assert [r["n"] for r in read_history(spark, path).collect()] == [1]
+
+
+def test_exported_name_with_a_line_break_stays_on_one_line(spark, scratch):
+    from tillroll.sinks.text import export_lines
+
+    lines = spark.createDataFrame([("{ red\r\nwine } -> { cheese }",)], "line string")
+    assert [r["line"] for r in export_lines(lines, scratch).collect()] == ["{ red wine } -> { cheese }"]
+
+
+def test_tables_of_one_version_belong_together(spark, scratch):
+    from tillroll.sinks.store import Published, publish
+
+    publish({"a": spark.range(1), "b": spark.range(1)}, scratch)
+    opened = Published(spark, scratch)
+    publish({"a": spark.range(5), "b": spark.range(5)}, scratch)
+    assert (opened.table("a").count(), opened.table("b").count()) == (1, 1)
+
+
+def test_support_above_100_finds_nothing(spark):
+    from tillroll.operators import mining, rules
+
+    sold = spark.createDataFrame([(1, 10), (1, 11)], "trans_id long, item_id long")
+    assert mining.frequent_itemsets(sold, 101, 3).count() == 0
+    assert rules.association_rules(sold, 101, 2, 0).count() == 0

@@ -82,8 +82,8 @@ def item_support(
     way a line-level count treats re-sent and repeated scans.
     """
     n = transaction_count(tx) if n_transactions is None else n_transactions
-    source = restrict_to_catalog(tx, catalog) if catalog is not None else tx
-    return as_itemsets(_item_counts(source, count_rows), n)
+    counts = _item_counts(tx, count_rows)
+    return as_itemsets(counts if catalog is None else restrict_to_catalog(counts, catalog), n)
 
 
 def frequent_items(
@@ -95,8 +95,6 @@ def frequent_items(
 ) -> DataFrame:
     """Items held by at least ``s`` percent of transactions, compared exactly."""
     n = transaction_count(tx) if n_transactions is None else n_transactions
-    source = restrict_to_catalog(tx, catalog) if catalog is not None else tx
-    counts = _item_counts(source, count_rows).where(
-        reaches_share("support_count", F.lit(n), s)
-    )
-    return as_itemsets(counts, n)
+    counts = _item_counts(tx, count_rows).where(reaches_share("support_count", F.lit(n), s))
+    # only the few frequent items are looked up in the catalog, not every sales line
+    return as_itemsets(counts if catalog is None else restrict_to_catalog(counts, catalog), n)

@@ -47,11 +47,12 @@ def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
 
 
 def check_support(s) -> None:
-    """Mining needs a positive support: at zero every absent set would qualify."""
+    """Mining needs a positive support: at zero every absent set would qualify.
+
+    Above 100 percent nothing qualifies, and the results are empty.
+    """
     if as_fraction(s) <= 0:
         raise ValueError(f"minimum support must be above 0, got {s}")
-    if as_fraction(s) > 100:
-        raise ValueError(f"minimum support is a percentage up to 100, got {s}")
 
 
 class _Totals:
@@ -126,17 +127,7 @@ def mine_levels(
     # baskets below reuse this partitioning instead of shuffling the lines
     # again. A lost cached block is recomputed from this one shuffle.
     usable = lines.where(F.col("trans_id").isNotNull())
-    member = F.col(item_col)
-    if catalog is not None:
-        ids = (
-            catalog.where(F.col("item_id").isNotNull())
-            .select(F.col("item_id").alias(item_col))
-            .distinct()
-            .withColumn("_catalogued", F.lit(True))
-        )
-        usable = usable.join(ids, item_col, "left")
-        member = F.when(F.col("_catalogued"), F.col(item_col))
-    aggs = [F.collect_set(member).alias("basket")]
+    aggs = [F.collect_set(item_col).alias("basket")]
     aggs += [expr.alias(name) for name, expr in segment_aggs.items()]
     all_baskets = usable.groupBy("trans_id").agg(*aggs)
     for name in seg:
@@ -154,6 +145,9 @@ def mine_levels(
         level1 = totals.attach(
             members.groupBy(*seg, "item").agg(F.count(F.lit(1)).alias("support_count"))
         ).where(reaches_share("support_count", _N, s))
+        if catalog is not None:
+            # only frequent items are looked up, and later levels build on these
+            level1 = level1.join(catalog.select(F.col("item_id").alias("item")), "item", "left_semi")
         level1 = stage(
             _finish(
                 level1.select(

@@ -16,7 +16,7 @@ from tillroll.sources.tables import TRANS_SCHEMA
 
 # Version of the state layout; a new layout starts from a fresh folder
 # instead of reading state written in an older one.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
 def source_store(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -43,7 +43,9 @@ def item_counter(spark: SparkSession, root: str) -> IncrementalCounter:
 def merge_load_days(
     spark: SparkSession, lines: DataFrame, root: str, one_day_at_a_time: bool = False
 ) -> IncrementalCounter:
-    """Merge every load day not merged yet, in date order.
+    """Merge every line not merged yet, in order of load days.
+
+    The last merged day stays open: lines that reach it later are merged too.
 
     By default the pending days are merged as one catch-up batch labelled
     with the last of them, which gives the same table as merging them one by
@@ -54,15 +56,15 @@ def merge_load_days(
         "_day", _day_number(utc_date("loaded_at"))
     )
     last = counter.last_batch()
-    pending = usable if last is None else usable.where(F.col("_day") > F.lit(last))
+    pending = usable if last is None else usable.where(F.col("_day") >= F.lit(last))
     days = sorted(r[0] for r in pending.select("_day").distinct().collect())
     if not days:
         return counter
     if one_day_at_a_time:
         for day in days:
-            counter.merge(pending.where(F.col("_day") == F.lit(day)).drop("_day"), day)
+            counter.merge(pending.where(F.col("_day") == F.lit(day)).drop("_day"), day, reopen=True)
     else:
-        counter.merge(pending.where(F.col("_day") <= F.lit(days[-1])).drop("_day"), days[-1])
+        counter.merge(pending.where(F.col("_day") <= F.lit(days[-1])).drop("_day"), days[-1], reopen=True)
     return counter
 
 

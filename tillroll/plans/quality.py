@@ -36,9 +36,9 @@ def uncatalogued_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def never_sold_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogued items no transaction holds."""
     inp = Inputs(spark, source_dir)
-    sold = inp.lines.where(F.col("trans_id").isNotNull() & F.col("item_id").isNotNull()).select(
-        "item_id"
-    )
+    # distinct first: a join can't split the lines of an item that is on half the receipts
+    held = F.col("trans_id").isNotNull() & F.col("item_id").isNotNull()
+    sold = inp.lines.where(held).select("item_id").distinct()
     return inp.names.join(sold, "item_id", "left_anti").select("item_id", "item_name")
 
 

@@ -66,7 +66,7 @@ def itemset_history_upsert(spark: SparkSession, source_dir: str, s=1, target=Non
         "as_of", "items", "set_size", "support_count", "support_pct"
     )
     path = _target(spark, target, "itemset_history")
-    upsert_by_date(rows, path)
+    upsert_by_date(rows, path, as_of)
     return read_history(spark, path, date=as_of).select(
         "as_of", "items", "set_size", "support_count", "support_pct"
     )

@@ -23,7 +23,7 @@ from tillroll.functions.values import as_fraction
 from tillroll.operators import mining, reports, rules
 from tillroll.operators.measures import frequent_items
 from tillroll.plans.common import Inputs
-from tillroll.sinks.store import publish, read_published
+from tillroll.sinks.store import Published, publish, read_published
 
 
 def _store(spark: SparkSession, store: str | None, name: str) -> str:
@@ -114,8 +114,8 @@ def run_task(spark: SparkSession, source_dir: str, task=4, s=1, K=2, c=30, store
     inp = Inputs(spark, source_dir)
     if task == 4:
         mine_and_store_rules(inp, s, k, c, target)
-        itemsets = read_published(spark, target, "itemsets")
-        found = read_published(spark, target, "rules")
+        stored = Published(spark, target)
+        itemsets, found = stored.table("itemsets"), stored.table("rules")
     else:
         itemsets, n = mining.frequent_itemsets_and_n(inp.tx, s, k + 1, catalog=inp.catalog)
         found = rules.association_rules(inp.tx, s, k, c, n_transactions=n, itemsets=itemsets)

@@ -1,31 +1,81 @@
 """Exactly-once incremental counting of distinct transactions and lines.
 
 Counts of *distinct* transactions cannot simply be added batch to batch: a
-receipt whose lines arrive on two days must count once. The counter keeps,
-as state, the keys it has already seen, one folder per batch:
-
-* ``pairs/batch=B``: (key, trans_id) first seen in batch ``B``;
-* ``lines/batch=B``: whole lines first seen in batch ``B`` (for line counts
-  that ignore exact copies).
-
-Merging batch ``B`` anti-joins its distinct keys against the state of all
-*earlier* batches, writes what is new into ``batch=B`` with dynamic
-partition overwrite, adds the increments to the previous counts and
-publishes the new counts together with the id of the last merged batch.
-Replaying a batch rewrites the same state folder and is skipped once its
-counts are committed, so a stop at any point followed by a rerun gives the
-same table as one clean run.
+receipt whose lines arrive on two days must count once. The counter therefore
+keeps the rows it has already counted as state:
+
+* ``pairs``: (key, trans_id) of every batch;
+* ``lines``: whole lines of every batch (for line counts that ignore exact copies).
+
+A batch counts only rows that the state lacks. It writes them to a folder of
+its own and then publishes the new counts together with the list of all folders
+that belong to them. A merge that stops halfway leaves a folder that no list
+names, so a rerun, with or without further lines, gives the same table as one
+clean run.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import broadcast_row_limit, stage
-from tillroll.sinks.store import committed_versions, publish, read_published
+from tillroll.sinks.store import Published, publish
+
+_LOG = "batch long, name string, path string"
+
+
+def without(rows: DataFrame, seen: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows whose ``cols`` are not in ``seen``, nulls being equal."""
+    seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in cols])
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_seen_{c}"))
+    return rows.join(seen, same, "left_anti")
+
+
+class SeenRows:
+    """Rows that committed batches have brought, by name, and those of the batch at hand."""
+
+    def __init__(self, spark: SparkSession, root: str, published: Published | None):
+        self.spark = spark
+        self.root = root
+        self._log = [] if published is None else [tuple(r) for r in published.table("log").collect()]
+
+    @property
+    def last_batch(self) -> int | None:
+        return max((batch for batch, _, _ in self._log), default=None)
+
+    def read(self, name: str, schema) -> DataFrame:
+        paths = [path for _, held, path in self._log if held == name]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def add(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
+        """Write the rows that ``batch`` brings; they count once :meth:`log` is published."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        self._log.append((batch, name, path))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def log(self) -> DataFrame:
+        return self.spark.createDataFrame(self._log, _LOG)
+
+    def of_receipts(self, name: str, schema, receipts: DataFrame) -> DataFrame:
+        """State rows of the given receipts.
+
+        When the distinct receipt ids fit the broadcast limit, the state scan
+        is filtered map-side by a broadcast semi-join, so the state is read but
+        never shuffled; only its few matching rows reach the anti-join.
+        """
+        state = self.read(name, schema)
+        if receipts.count() <= broadcast_row_limit(self.spark):
+            return state.join(F.broadcast(receipts), "trans_id", "left_semi")
+        return state
 
 
 class IncrementalCounter:
@@ -56,103 +106,61 @@ class IncrementalCounter:
     def _counts_store(self) -> str:
         return f"{self.root}/counts"
 
-    def last_batch(self):
+    def last_batch(self) -> int | None:
         """Id of the last committed batch, or None."""
-        if not committed_versions(self.spark, self._counts_store):
-            return None
-        row = read_published(self.spark, self._counts_store, "log").first()
-        return None if row is None else row["last_batch"]
+        return SeenRows(self.spark, self.root, Published.newest(self.spark, self._counts_store)).last_batch
 
     def counts(self) -> DataFrame:
-        return read_published(self.spark, self._counts_store, "counts")
-
-    def _state(self, name: str, before) -> DataFrame | None:
-        path = f"{self.root}/{name}"
-        fs_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(fs_path):
-            return None
-        df = self.spark.read.parquet(path)
-        return df.where(F.col("batch") < F.lit(before)).drop("batch")
-
-    def _relevant(self, state: DataFrame, receipts: DataFrame) -> DataFrame:
-        """Earlier state rows of the receipts in this batch.
-
-        When the batch's distinct receipt ids fit the broadcast limit, the
-        state scan is filtered map-side by a broadcast semi-join, so the
-        state is read but never shuffled; only its few matching rows reach
-        the anti-join.
-        """
-        n_receipts = receipts.count()
-        if n_receipts <= broadcast_row_limit(self.spark):
-            return state.join(F.broadcast(receipts), "trans_id", "left_semi")
-        return state
-
-    def _write_state(self, df: DataFrame, name: str, batch) -> None:
-        (
-            df.withColumn("batch", F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.root}/{name}")
-        )
+        return Published(self.spark, self._counts_store).table("counts")
 
-    def merge(self, lines: DataFrame, batch) -> bool:
+    def merge(self, lines: DataFrame, batch: int, reopen: bool = False) -> bool:
         """Merge one batch of lines (already carrying the key columns).
 
-        Returns False when the batch was committed before (nothing to do).
-        ``batch`` ids must increase from merge to merge.
+        Returns False when there is nothing to do: the batch was committed
+        before, or, with ``reopen``, it brings no line that isn't counted yet.
+        ``reopen`` merges further lines of the last batch; lines merged before count once.
         """
-        last = self.last_batch()
-        if last is not None and batch <= last:
+        published = Published.newest(self.spark, self._counts_store)
+        seen = SeenRows(self.spark, self.root, published)
+        last = seen.last_batch
+        if last is not None and (batch < last or batch == last and not reopen):
             return False
         keys = self.key_cols
         receipts = stage(lines.select("trans_id").distinct(), "batch-receipts")
         pairs = lines.select(*keys, "trans_id").distinct()
-        seen_pairs = self._state("pairs", batch)
-        if seen_pairs is not None:
-            pairs = pairs.join(
-                self._relevant(seen_pairs, receipts), [*keys, "trans_id"], "left_anti"
-            )
-        self._write_state(pairs, "pairs", batch)
-        new_pairs = self.spark.read.parquet(f"{self.root}/pairs").where(
-            F.col("batch") == F.lit(batch)
-        )
+        known = seen.of_receipts("pairs", pairs.schema, receipts)
+        new_pairs = seen.add("pairs", without(pairs, known, pairs.columns), batch)
         increments = new_pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("d_support"))
+        something = not new_pairs.isEmpty()
 
         if self.count_lines or self.latest_col:
             distinct_lines = lines.select(*self.line_cols).distinct()
-            seen_lines = self._state("lines", batch)
-            if seen_lines is not None:
-                distinct_lines = distinct_lines.join(
-                    self._relevant(seen_lines, receipts), self.line_cols, "left_anti"
-                )
-            self._write_state(distinct_lines, "lines", batch)
-            new_lines = self.spark.read.parquet(f"{self.root}/lines").where(
-                F.col("batch") == F.lit(batch)
-            )
+            known = seen.of_receipts("lines", distinct_lines.schema, receipts)
+            new_lines = seen.add("lines", without(distinct_lines, known, self.line_cols), batch)
+            something = something or not new_lines.isEmpty()
             aggs = [F.count(F.lit(1)).alias("d_lines")]
             if self.latest_col:
                 aggs.append(F.max(self.latest_col).alias("d_latest"))
             line_inc = new_lines.groupBy(*keys).agg(*aggs)
             increments = increments.join(line_inc, keys, "full_outer")
+        if published is not None and reopen and not something:
+            return False
 
-        if last is None:
+        if published is None:
             merged = increments.select(
                 *keys,
                 F.coalesce("d_support", F.lit(0)).cast("long").alias("support_count"),
                 *self._line_outputs(None),
             )
         else:
-            merged = self.counts().join(increments, keys, "full_outer").select(
+            merged = published.table("counts").join(increments, keys, "full_outer").select(
                 *keys,
                 (F.coalesce("support_count", F.lit(0)) + F.coalesce("d_support", F.lit(0)))
                 .cast("long")
                 .alias("support_count"),
                 *self._line_outputs("old"),
             )
-        log = self.spark.createDataFrame([(batch,)], ["last_batch"])
-        publish({"counts": merged, "log": log}, self._counts_store)
+        publish({"counts": merged, "log": seen.log()}, self._counts_store)
         return True
 
     def _line_outputs(self, old):

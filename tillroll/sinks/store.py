@@ -76,12 +76,30 @@ def publish(
     return version
 
 
+class Published:
+    """One committed version of a store, so that all tables read from it belong together."""
+
+    def __init__(self, spark: SparkSession, target: str, fmt: str = "parquet"):
+        version = current_version(spark, target)
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {target}")
+        self._spark, self._version, self._fmt = spark, version, fmt
+
+    @classmethod
+    def newest(cls, spark: SparkSession, target: str) -> Published | None:
+        """The newest version, or None before the first commit."""
+        return cls(spark, target) if committed_versions(spark, target) else None
+
+    def table(self, name: str) -> DataFrame:
+        return self._spark.read.format(self._fmt).load(f"{self._version}/{name}")
+
+
 def read_published(spark: SparkSession, target: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """The ``table`` of the newest committed version of ``target``."""
-    version = current_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {target}")
-    return spark.read.format(fmt).load(f"{version}/{table}")
+    """The ``table`` of the newest committed version of ``target``.
+
+    To read several tables of one run, open a :class:`Published` once.
+    """
+    return Published(spark, target, fmt).table(table)
 
 
 def replace_table(df: DataFrame, target: str, table: str = "data", fmt: str = "parquet") -> DataFrame:

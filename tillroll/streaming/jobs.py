@@ -14,23 +14,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import stage
+from tillroll.config import discard_staged, stage, stage_with_path
 from tillroll.functions.values import percent_1dp, reaches_share, utc_date
 from tillroll.plans.incremental import source_store
-from tillroll.sinks.incremental import IncrementalCounter
-from tillroll.sinks.store import committed_versions, publish, read_published
+from tillroll.sinks.incremental import IncrementalCounter, SeenRows, without
+from tillroll.sinks.store import Published, committed_versions, publish, read_published
 from tillroll.operators.recommend import recommend_for_carts
 from tillroll.sources.tables import CARTS_SCHEMA, TRANS_SCHEMA, load_table
 
 _DAY_MICROS = 86_400_000_000
 
 
-def sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None):
-    """Sales lines as a stream, under the declared schema."""
-    reader = spark.readStream.schema(TRANS_SCHEMA)
+def table_stream(spark: SparkSession, source_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of a source folder as a stream, under the declared schema.
+
+    The table is a folder of part files, read as they are added, or a single
+    file. A file is read once, so new rows belong in new files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", "trans.parquet").parquet(source_dir.rstrip("/"))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
+
+
+def sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sales lines as a stream."""
+    return table_stream(spark, source_dir, "trans", TRANS_SCHEMA, max_files_per_trigger)
 
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -109,82 +121,59 @@ def _add_counts(previous: DataFrame, increments: DataFrame, keys) -> DataFrame:
 class PairCounter:
     """Counts of item pairs per receipt, updated as lines of a receipt trickle in.
 
-    State: the (trans_id, item_id) holdings seen so far (one folder per
-    batch). A new holding pairs with the receipt's earlier items and with the
-    other new items of the same batch, so each pair counts once per receipt
-    however far apart its lines arrive. Pair counts and N are republished
-    with the batch id after each batch, which makes replays idempotent.
+    State: the receipts and the (trans_id, item_id) holdings seen so far. A new
+    holding pairs with the receipt's earlier items and with the other new items
+    of the same batch, so each pair counts once per receipt however far apart
+    its lines arrive. Pair counts, item counts and N are published together
+    with the list of state folders that they rest on.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.holdings = IncrementalCounter(spark, f"{self.root}/holdings", ["item_id"], [], None, False)
 
     @property
     def _store(self) -> str:
         return f"{self.root}/pairs"
 
-    def last_batch(self):
-        if not committed_versions(self.spark, self._store):
-            return None
-        return read_published(self.spark, self._store, "log").first()["last_batch"]
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of lines with non-null ``trans_id``."""
-        last = self.last_batch()
-        if last is not None and batch_id <= last:
+        published = Published.newest(self.spark, self._store)
+        seen = SeenRows(self.spark, f"{self.root}/holdings", published)
+        if seen.last_batch is not None and batch_id <= seen.last_batch:
             return
-        state = self.holdings
-        batch_receipts = stage(batch.select("trans_id").distinct(), "batch-receipts")
-        receipts = batch_receipts
-        seen_receipts = state._state("trans", batch_id)
-        if seen_receipts is not None:
-            receipts = receipts.join(
-                state._relevant(seen_receipts, batch_receipts), "trans_id", "left_anti"
-            )
-        state._write_state(receipts, "trans", batch_id)
+        receipts = stage(batch.select("trans_id").distinct(), "batch-receipts")
+        known = seen.of_receipts("receipts", receipts.schema, receipts)
+        d_n = seen.add("receipts", without(receipts, known, ["trans_id"]), batch_id).count()
 
         held = batch.where(F.col("item_id").isNotNull()).select("trans_id", "item_id").distinct()
-        earlier = state._state("pairs", batch_id)
-        if earlier is not None:
-            earlier = stage(state._relevant(earlier, batch_receipts), "earlier-holdings")
-            held = held.join(earlier, ["item_id", "trans_id"], "left_anti")
-        state._write_state(held.select("item_id", "trans_id"), "pairs", batch_id)
-        new = self.spark.read.parquet(f"{state.root}/pairs").where(
-            F.col("batch") == F.lit(batch_id)
-        ).select("trans_id", "item_id")
+        earlier, earlier_path = stage_with_path(seen.of_receipts("items", held.schema, receipts), "earlier-holdings")
+        new = seen.add("items", without(held, earlier, held.columns), batch_id)
 
         a = new.select("trans_id", F.col("item_id").alias("x"))
         fresh = a.join(new.select("trans_id", F.col("item_id").alias("y")), "trans_id").where(
             F.col("x") < F.col("y")
         )
-        if earlier is not None:
-            old = earlier.join(new.select("trans_id").distinct(), "trans_id", "left_semi")
-            fresh = fresh.unionByName(
-                a.join(old.select("trans_id", F.col("item_id").alias("y")), "trans_id")
-            )
+        fresh = fresh.unionByName(
+            a.join(earlier.select("trans_id", F.col("item_id").alias("y")), "trans_id")
+        )
         inc = (
             fresh.select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
             .groupBy("item_a", "item_b")
             .agg(F.count(F.lit(1)).alias("d"))
         )
         item_inc = new.groupBy("item_id").agg(F.count(F.lit(1)).alias("d"))
-        d_n = self.spark.read.parquet(f"{state.root}/trans").where(
-            F.col("batch") == F.lit(batch_id)
-        ).count()
-        if last is None:
-            counts = inc.select("item_a", "item_b", F.col("d").cast("long").alias("support_count"))
-            items = item_inc.select("item_id", F.col("d").cast("long").alias("support_count"))
+        if published is None:
+            counts = inc.withColumnRenamed("d", "support_count")
+            items = item_inc.withColumnRenamed("d", "support_count")
             n = d_n
         else:
-            counts = _add_counts(
-                read_published(self.spark, self._store, "counts"), inc, ["item_a", "item_b"]
-            )
-            items = _add_counts(read_published(self.spark, self._store, "items"), item_inc, ["item_id"])
-            n = read_published(self.spark, self._store, "log").first()["n_transactions"] + d_n
-        log = self.spark.createDataFrame([(batch_id, n)], "last_batch long, n_transactions long")
-        publish({"counts": counts, "items": items, "log": log}, self._store)
+            counts = _add_counts(published.table("counts"), inc, ["item_a", "item_b"])
+            items = _add_counts(published.table("items"), item_inc, ["item_id"])
+            n = published.table("total").first()["n_transactions"] + d_n
+        total = self.spark.createDataFrame([(n,)], "n_transactions long")
+        publish({"counts": counts, "items": items, "total": total, "log": seen.log()}, self._store)
+        discard_staged(self.spark, earlier_path)
 
     def rules(self, s, c, catalog: DataFrame | None = None) -> DataFrame:
         """Current single-antecedent rules ``x -> y`` at support ``s`` and confidence ``c``.
@@ -192,9 +181,9 @@ class PairCounter:
         Read from the maintained counts: ``n(x,y)`` from the pair table and
         ``n(x)`` from the item table, with no pass over the sales lines.
         """
-        n = read_published(self.spark, self._store, "log").first()["n_transactions"]
-        pairs = read_published(self.spark, self._store, "counts")
-        items = read_published(self.spark, self._store, "items")
+        published = Published(self.spark, self._store)
+        n = published.table("total").first()["n_transactions"]
+        pairs, items = published.table("counts"), published.table("items")
         if catalog is not None:
             ids = catalog.select("item_id").where(F.col("item_id").isNotNull()).distinct()
             items = items.join(ids, "item_id", "left_semi")
@@ -220,8 +209,9 @@ class PairCounter:
         )
 
     def frequent(self, s) -> DataFrame:
-        n = read_published(self.spark, self._store, "log").first()["n_transactions"]
-        counts = read_published(self.spark, self._store, "counts")
+        published = Published(self.spark, self._store)
+        n = published.table("total").first()["n_transactions"]
+        counts = published.table("counts")
         return counts.where(reaches_share("support_count", F.lit(n), s)).select(
             "item_a", "item_b", "support_count", percent_1dp("support_count", F.lit(n)).alias("support_pct")
         )
@@ -260,28 +250,23 @@ def streaming_rule_mining(
     return counter.rules(s, c, catalog=load_table(spark, source_dir, "item_catalog"))
 
 
-def carts_stream(spark: SparkSession, source_dir: str):
-    """Cart additions as a stream, under the declared schema."""
-    return (
-        spark.readStream.schema(CARTS_SCHEMA)
-        .option("pathGlobFilter", "carts.parquet")
-        .parquet(source_dir.rstrip("/"))
-    )
+def carts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cart additions as a stream."""
+    return table_stream(spark, source_dir, "carts", CARTS_SCHEMA)
 
 
 class CartRecommender:
-    """Recommendations per open cart, refreshed for the carts each micro-batch touches.
+    """Recommendations per open cart, kept current as carts and rules change.
 
-    State: the (cart_id, item_id) additions seen so far, one folder per
-    batch. A batch re-ranks only the carts it touches, against the rules
-    current at that moment, and republishes the recommendation table with
-    those carts replaced; untouched carts keep their rows.
+    State: the (cart_id, item_id) additions seen so far. A batch re-ranks the
+    carts it touches and those that hold an item from which a rule has changed
+    since the last batch; other carts keep their rows. The rules used are
+    published with the recommendations.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: PairCounter, s, c, catalog, per_cart=3):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = IncrementalCounter(spark, f"{self.root}/carts", ["cart_id"], [], None, False)
         self.rule_source = rules
         self.s, self.c, self.catalog, self.per_cart = s, c, catalog, per_cart
 
@@ -289,31 +274,39 @@ class CartRecommender:
     def _store(self) -> str:
         return f"{self.root}/recommendations"
 
-    def last_batch(self):
-        if not committed_versions(self.spark, self._store):
-            return None
-        return read_published(self.spark, self._store, "log").first()["last_batch"]
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.last_batch()
-        if last is not None and batch_id <= last:
+        """Add one micro-batch of cart rows and re-rank."""
+        published = Published.newest(self.spark, self._store)
+        seen = SeenRows(self.spark, f"{self.root}/carts", published)
+        if seen.last_batch is not None and batch_id <= seen.last_batch:
             return
         added = batch.where(F.col("item_id").isNotNull()).select("cart_id", "item_id").distinct()
-        self.state._write_state(added, "items", batch_id)
-        touched = batch.select("cart_id").distinct()
-        every = self.spark.read.parquet(f"{self.state.root}/items").where(
-            F.col("batch") <= F.lit(batch_id)
-        )
-        carts = every.join(touched, "cart_id", "left_semi").select("cart_id", "item_id")
-        rules = self.rule_source.rules(self.s, self.c, catalog=self.catalog)
+        seen.add("items", added, batch_id)
+        self._rank(published, seen, batch.select("cart_id").distinct())
+
+    def refresh(self) -> None:
+        """Re-rank the carts that the newest rules affect, without new cart rows."""
+        published = Published.newest(self.spark, self._store)
+        if published is not None:
+            seen = SeenRows(self.spark, f"{self.root}/carts", published)
+            self._rank(published, seen, self.spark.createDataFrame([], "cart_id long"))
+
+    def _rank(self, published: Published | None, seen: SeenRows, touched: DataFrame) -> None:
+        rules = stage(self.rule_source.rules(self.s, self.c, catalog=self.catalog), "cart-rules")
+        held = seen.read("items", "cart_id long, item_id long").distinct()
+        if published is not None:
+            before = published.table("rules")
+            changed = rules.exceptAll(before).unionByName(before.exceptAll(rules))
+            items = changed.select(F.explode("antecedent").alias("item_id")).distinct()
+            if items.isEmpty() and touched.isEmpty():
+                return
+            touched = touched.unionByName(held.join(items, "item_id", "left_semi").select("cart_id")).distinct()
+        carts = held.join(touched, "cart_id", "left_semi").select("cart_id", "item_id")
         fresh = recommend_for_carts(carts, rules, self.per_cart)
-        if last is not None:
-            kept = read_published(self.spark, self._store, "recommendations").join(
-                touched, "cart_id", "left_anti"
-            )
+        if published is not None:
+            kept = published.table("recommendations").join(touched, "cart_id", "left_anti")
             fresh = kept.unionByName(fresh)
-        log = self.spark.createDataFrame([(batch_id,)], "last_batch long")
-        publish({"recommendations": fresh, "log": log}, self._store)
+        publish({"recommendations": fresh, "rules": rules, "log": seen.log()}, self._store)
 
     def current(self) -> DataFrame:
         return read_published(self.spark, self._store, "recommendations")
@@ -326,7 +319,7 @@ def streaming_cart_recommendations(
 
     The sales stream maintains the rule counts (as in
     :func:`streaming_rule_mining`); the cart stream then re-ranks each cart
-    its micro-batch touches against the rules current at that point. The
+    its micro-batch touches, and then every cart that changed rules affect. The
     result is the recommendation table after both streams are drained.
     """
     root = store or source_store(spark, "streaming_cart_recommendations", source_dir)
@@ -343,6 +336,7 @@ def streaming_cart_recommendations(
         recommender.merge(batch, int(batch_id))
 
     _run(carts_stream(spark, source_dir), on_carts, f"{root}/carts-checkpoint")
+    recommender.refresh()
     if not committed_versions(spark, f"{root}/recommendations"):
         return spark.createDataFrame(
             [],
