@@ -66,6 +66,18 @@ def percent_1dp(count, total) -> Column:
     return F.when(b > 0, tenths / F.lit(10.0)).cast("double")
 
 
+def ratio_order(num: str, den: str) -> list[Column]:
+    """Two columns that order rows by ``num/den`` exactly, for a ratio of up to 1.
+
+    They are the ratio's first 18 decimals and the next 18, so different ratios of
+    any two bigint counts stay apart.
+    """
+    scale = "1000000000000000000BD"
+    first = f"(({num}) * {scale}) div ({den})"
+    rest = f"(({num}) * {scale} - cast({first} as decimal(38,0)) * ({den}))"
+    return [F.expr(first), F.expr(f"(cast({rest} as decimal(20,0)) * {scale}) div ({den})")]
+
+
 def canonical_set(items) -> Column:
     """Members without nulls or repeats, ascending; a null list stays null."""
     return F.array_sort(F.array_distinct(F.array_compact(_col(items))))

@@ -36,7 +36,7 @@ from tillroll.config import (
     stage_with_path,
 )
 from tillroll.functions.values import as_fraction, min_count, percent_1dp, reaches_share
-from tillroll.operators.measures import ITEMSET_COLUMNS
+from tillroll.operators.measures import ITEMSET_COLUMNS, frequent_items
 
 _N = "_n_segment"
 
@@ -324,14 +324,21 @@ def frequent_itemsets(
     catalog: DataFrame | None = None,
     n_transactions: int | None = None,
     method: str = "levelwise",
+    count_rows: bool = False,
 ) -> DataFrame:
     """All sets of 1 to ``K`` distinct items held by at least ``s`` percent of
     transactions (``K=None``: no limit; ``K < 1`` acts as 1).
 
     ``N`` counts every transaction, before the optional catalog restriction.
     ``method="fpgrowth"`` uses :func:`fpgrowth_itemsets` instead of the
-    level-wise search.
+    level-wise search. ``count_rows`` counts single items by lines, as
+    :func:`tillroll.operators.measures.frequent_items` does; larger sets still
+    count transactions.
     """
+    if count_rows:
+        larger, n = frequent_itemsets_and_n(tx, s, K, catalog=catalog)
+        single = frequent_items(tx, s, catalog=catalog, count_rows=True, n_transactions=n)
+        return single.unionByName(larger.where(F.col("set_size") > 1))
     if method == "fpgrowth":
         return fpgrowth_itemsets(tx, s, K, catalog=catalog)
     if method != "levelwise":
@@ -350,10 +357,10 @@ def frequent_itemsets_and_n(
 
 
 def frequent_pairs(
-    tx: DataFrame, s, catalog: DataFrame | None = None, n_transactions: int | None = None
+    tx: DataFrame, s, catalog: DataFrame | None = None, n_transactions: int | None = None, count_rows: bool = False
 ) -> DataFrame:
     """Frequent single items and pairs."""
-    return frequent_itemsets(tx, s, 2, catalog=catalog, n_transactions=n_transactions)
+    return frequent_itemsets(tx, s, 2, catalog=catalog, n_transactions=n_transactions, count_rows=count_rows)
 
 
 def segmented_itemsets(

@@ -9,18 +9,14 @@ rows are bounded by what can qualify.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import spread_wide_rows, stage
+from tillroll.functions.values import ratio_order
 from tillroll.operators.baskets import item_counts, keep_items, transaction_baskets
 
 
-def item_transaction_counts(tx: DataFrame) -> DataFrame:
-    """(item_id, n_transactions) over distinct holdings."""
-    return item_counts(transaction_baskets(tx))
-
-
 def pairs_in_baskets(baskets: DataFrame) -> DataFrame:
     """(item_a, item_b) with a < b for each pair inside each (sorted) basket."""
     first = baskets.where(F.size("basket") >= 2).select(
@@ -42,9 +38,11 @@ class PairSource:
     def release(self) -> None:
         self.baskets.unpersist()
 
-    def pair_counts(self, min_count: int = 1) -> DataFrame:
-        """Pairs held together by at least ``min_count`` transactions, staged."""
+    def pair_counts(self, min_count: int = 1, catalog: DataFrame | None = None) -> DataFrame:
+        """Pairs (of catalogued items) held together by at least ``min_count`` transactions, staged."""
         keep = self.counts.where(F.col("n_transactions") >= min_count)
+        if catalog is not None:
+            keep = keep.join(catalog, "item_id", "left_semi")
         kept = keep_items(self.baskets, keep, keep.count())
         counted = (
             pairs_in_baskets(kept)
@@ -94,3 +92,31 @@ def top_pairs(tx: DataFrame, k: int = 100) -> DataFrame:
     finally:
         source.release()
     return candidates.orderBy(F.col("n_both").desc(), "item_a", "item_b").limit(k)
+
+
+def bought_with(tx: DataFrame, catalog: DataFrame, n_transactions: int, per_item: int = 10, min_count: int = 5) -> DataFrame:
+    """For each catalogued item, the items most typically bought with it.
+
+    Neighbours share at least ``min_count`` transactions with the item and
+    meet it 1.5 times as often as chance gives. They are ranked by the cosine
+    n(a,b) / sqrt(n(a)*n(b)), compared exactly, so rare items have lists as good as
+    common ones.
+    """
+    source = PairSource(tx)
+    try:
+        pairs = source.pair_counts(min_count, catalog)
+    finally:
+        source.release()
+    a, b = (source.counts.select(F.col("item_id").alias(f"item_{x}"), F.col("n_transactions").alias(f"n_{x}")) for x in "ab")
+    wide = "decimal(38,0)"
+    more = F.col("n_both").cast(wide) * F.lit(2 * n_transactions) >= F.col("n_a").cast(wide) * F.col("n_b") * F.lit(3)
+    linked = pairs.join(a, "item_a").join(b, "item_b").where(more)
+    sides = [
+        linked.select(F.col(f"item_{x}").alias("item_id"), F.col(f"item_{y}").alias("neighbour_id"), "n_both", "n_a", "n_b")
+        for x, y in ("ab", "ba")
+    ]
+    square = ratio_order("cast(n_both as decimal(10,0)) * n_both", "cast(n_a as decimal(10,0)) * n_b")
+    order = Window.partitionBy("item_id").orderBy(*[key.desc() for key in square], "neighbour_id")
+    ranked = sides[0].unionByName(sides[1]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_item)
+    similarity = F.col("n_both") / F.sqrt(F.col("n_a") * F.col("n_b"))
+    return ranked.select("item_id", "rank", "neighbour_id", F.col("n_both").cast("long").alias("n_both"), similarity.alias("similarity"))

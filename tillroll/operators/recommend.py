@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import broadcast_row_limit, stage
+from tillroll.operators.rules import confidence_order
 
 
 def cart_sets(carts: DataFrame) -> DataFrame:
@@ -25,12 +26,6 @@ def cart_sets(carts: DataFrame) -> DataFrame:
     )
 
 
-def _exact_confidence():
-    return F.col("support_count").cast("decimal(20,0)") / F.col("antecedent_count").cast(
-        "decimal(20,0)"
-    )
-
-
 def recommend_for_carts(carts: DataFrame, rules: DataFrame, per_cart: int = 3) -> DataFrame:
     """Top ``per_cart`` items per cart with the best applicable rule for each.
 
@@ -65,13 +60,13 @@ def recommend_for_carts(carts: DataFrame, rules: DataFrame, per_cart: int = 3) -
             F.forall("antecedent", lambda x: F.array_contains(F.col("cart"), x))
             & ~F.array_contains(F.col("cart"), F.col("consequent"))
         )
-        conf = _exact_confidence()
+        conf = [key.desc() for key in confidence_order()]
         best_rule = Window.partitionBy("cart_id", "consequent").orderBy(
-            conf.desc(), F.col("support_count").desc(), F.size("antecedent"), F.col("antecedent")
+            *conf, F.col("support_count").desc(), F.size("antecedent"), F.col("antecedent")
         )
         best = applicable.withColumn("_r", F.row_number().over(best_rule)).where(F.col("_r") == 1)
         by_cart = Window.partitionBy("cart_id").orderBy(
-            conf.desc(), F.col("support_count").desc(), F.col("consequent")
+            *conf, F.col("support_count").desc(), F.col("consequent")
         )
         ranked = best.withColumn("rank", F.row_number().over(by_cart)).where(
             F.col("rank") <= per_cart

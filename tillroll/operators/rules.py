@@ -10,11 +10,10 @@ frequent, so ``n(X)`` is always found among the mined sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.values import as_fraction, percent_1dp, reaches_share
+from tillroll.functions.values import as_fraction, percent_1dp, ratio_order, reaches_share
 from tillroll.operators.candidates import pair_off
 from tillroll.operators.measures import ITEMSET_COLUMNS, transaction_count
 from tillroll.operators.mining import check_support, mine_levels, union_levels
@@ -163,20 +162,19 @@ def filter_rules(rules: DataFrame, s, c, n_transactions: int) -> DataFrame:
     )
 
 
+def confidence_order() -> list[Column]:
+    """Columns that order rules by their exact confidence."""
+    return ratio_order("cast(support_count as decimal(20,0))", "cast(antecedent_count as decimal(20,0))")
+
+
 def rank_rules(rules: DataFrame, partition_cols, rank_col: str = "rank") -> DataFrame:
     """Number rules inside each partition, strongest first.
 
-    Order: exact confidence ``n(X+y)/n(X)`` descending (compared as the
-    cross product of counts, so no rounding decides a tie), then support
-    count descending, fewer antecedent items, then the antecedent itself.
-    The quotient of two decimal(20,0) counts carries 18 fractional digits,
-    which separates any two distinct ratios of counts below 10^9.
+    Order: exact confidence ``n(X+y)/n(X)`` descending, then support count
+    descending, fewer antecedent items, then the antecedent itself.
     """
-    conf = F.col("support_count").cast("decimal(20,0)") / F.col("antecedent_count").cast(
-        "decimal(20,0)"
-    )
     w = Window.partitionBy(*partition_cols).orderBy(
-        conf.desc(),
+        *[key.desc() for key in confidence_order()],
         F.col("support_count").desc(),
         F.size("antecedent").asc(),
         F.col("antecedent").asc(),
@@ -209,3 +207,38 @@ __all__ = [
     "score_rules",
     "top_rules_per_consequent",
 ]
+
+
+def telling_rules(rules: DataFrame, itemsets: DataFrame, n_transactions: int, lift: str = "1.2") -> DataFrame:
+    """Rules that beat chance and every simpler rule for the same consequent.
+
+    rules: every rule at some support and confidence; itemsets: the frequent
+    single items at least. A rule stays if its lift n(X+y)*N / (n(X)*n(y)) is at least
+    ``lift`` and no non-empty proper subset of its antecedent predicts the consequent
+    with at least the same confidence. Adds ``lift``.
+    """
+    wanted = as_fraction(lift)
+    singles = itemsets.where(F.col("set_size") == 1).select(
+        F.col("items")[0].alias("consequent"), F.col("support_count").alias("n_y")
+    )
+    wide = "decimal(38,0)"
+    both = F.col("support_count").cast(wide) * F.lit(n_transactions) * F.lit(wanted.denominator)
+    chance = F.col("antecedent_count").cast(wide) * F.col("n_y") * F.lit(wanted.numerator)
+    above = F.col("support_count") * F.lit(n_transactions) / (F.col("antecedent_count").cast("double") * F.col("n_y"))
+    lifted = rules.join(singles, "consequent").where(both >= chance).withColumn("lift", above)
+    # every subset of an antecedent: each member doubles the list by the sets that also hold it
+    subsets = F.aggregate(
+        "antecedent",
+        F.array(F.array().cast("array<bigint>")),
+        lambda found, item: F.concat(found, F.transform(found, lambda x: F.array_append(x, item))),
+    )
+    simpler = lifted.select(
+        "antecedent", "consequent", "support_count", "antecedent_count", F.explode(subsets).alias("fewer")
+    ).where((F.size("fewer") > 0) & (F.size("fewer") < F.size("antecedent")))
+    known = rules.select(
+        F.col("antecedent").alias("fewer"), "consequent",
+        F.col("support_count").alias("n_fewer_y"), F.col("antecedent_count").alias("n_fewer"),
+    )
+    as_good = F.col("n_fewer_y").cast(wide) * F.col("antecedent_count") >= F.col("support_count").cast(wide) * F.col("n_fewer")
+    told = simpler.join(known, ["fewer", "consequent"]).where(as_good).select("antecedent", "consequent")
+    return lifted.join(told, ["antecedent", "consequent"], "left_anti").drop("n_y")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.pairs import bought_with
 from tillroll.operators.recommend import recommend_for_carts
 from tillroll.plans.common import Inputs
 from tillroll.plans.rules import catalogued_rules
@@ -15,3 +16,9 @@ def cart_recommendations(
     """Up to ``per_cart`` items for each open cart, from rules whose antecedent it holds."""
     inp = Inputs(spark, source_dir)
     return recommend_for_carts(inp.carts, catalogued_rules(inp, s, K, c), per_cart)
+
+
+def also_bought(spark: SparkSession, source_dir: str, per_item=10) -> DataFrame:
+    """For each catalogued item, up to ``per_item`` items typically bought with it."""
+    inp = Inputs(spark, source_dir)
+    return bought_with(inp.tx, inp.catalog, inp.n, per_item)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.values import reaches_share
 from tillroll.operators import mining, rules
 from tillroll.operators.reports import itemset_report, rule_line, name_arrays
 from tillroll.operators.support import itemset_support
@@ -95,3 +96,43 @@ def bundle_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return bundles.join(
         scored.select("items", "support_count", "support_pct", "line"), "items", "left"
     ).select("bundle_id", "items", "support_count", "support_pct", "line")
+
+
+def telling_rules(spark: SparkSession, source_dir: str, s=0.5, K=3, c=30, lift="1.2") -> DataFrame:
+    """Rules among catalogued items that say more than chance and than any simpler rule."""
+    inp = Inputs(spark, source_dir)
+    itemsets, n = mining.frequent_itemsets_and_n(inp.tx, s, K + 1, catalog=inp.catalog)
+    found = rules.association_rules(inp.tx, s, K, c, n_transactions=n, itemsets=itemsets)
+    return rules.telling_rules(found, itemsets, n, lift).select(
+        "antecedent", "consequent", "support_count", "support_pct", "confidence_pct", "lift"
+    )
+
+
+def threshold_sweep(
+    spark: SparkSession, source_dir: str, supports=(1, 2, 5, 10, 50, 101), confidences=(10, 30, 50, 70, 90)
+) -> DataFrame:
+    """How many itemsets and rules each pair of thresholds would give.
+
+    Everything is mined once at the lowest thresholds; the others only count
+    among what that finds.
+    """
+    inp = Inputs(spark, source_dir)
+    itemsets, n = mining.frequent_itemsets_and_n(inp.tx, min(supports), 3, catalog=inp.catalog)
+    found = rules.association_rules(inp.tx, min(supports), 2, min(confidences), n_transactions=n, itemsets=itemsets)
+    frequent = {s: reaches_share("support_count", F.lit(n), s) for s in supports}
+    sets = itemsets.agg(
+        *[F.count_if(frequent[s] & (F.col("set_size") == k)).alias(f"sets_{s}_{k}") for s in supports for k in (1, 2, 3)]
+    )
+    held = found.agg(
+        *[F.count_if(frequent[s] & rules.confident("support_count", "antecedent_count", c)).alias(f"rules_{s}_{c}")
+          for s in supports for c in confidences]
+    )
+    rows = [
+        F.struct(
+            F.lit(s).alias("min_support"), F.lit(c).alias("min_confidence"), F.col(f"sets_{s}_1").alias("n_items"),
+            F.col(f"sets_{s}_2").alias("n_pairs"), F.col(f"sets_{s}_3").alias("n_triples"), F.col(f"rules_{s}_{c}").alias("n_rules"),
+        )
+        for s in supports for c in confidences
+    ]
+    # both sides are one row
+    return sets.crossJoin(held).select(F.inline(F.array(*rows)))

@@ -65,6 +65,12 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, s=0.5, K=4) -> DataF
     return mining.frequent_itemsets(inp.tx, s, K)
 
 
+def frequent_itemsets_count_rows(spark: SparkSession, source_dir: str, s=1, K=3) -> DataFrame:
+    """Frequent catalogued itemsets where single items are counted by lines, larger sets by transactions."""
+    inp = Inputs(spark, source_dir)
+    return mining.frequent_itemsets(inp.tx, s, K, catalog=inp.catalog, count_rows=True)
+
+
 def frequent_itemsets_unbounded(spark: SparkSession, source_dir: str, s=0.3) -> DataFrame:
     """Frequent catalogued itemsets of any size."""
     inp = Inputs(spark, source_dir)
