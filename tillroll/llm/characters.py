@@ -36,6 +36,13 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(x).isalpha() for x in range(_POINTS)), dtype=bool, count=_POINTS)
 
 
+@cache
+def lower_case() -> np.ndarray:
+    """The lower case of each code point, where that is a single one; else itself."""
+    lower = (chr(x).lower() for x in range(_POINTS))
+    return np.fromiter((ord(c) if len(c) == 1 else x for x, c in enumerate(lower)), dtype=np.uint32, count=_POINTS)
+
+
 @cache
 def scripts() -> np.ndarray:
     """Number of the script of each code point in :data:`SCRIPTS`, from 1; 0 for others."""

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.characters import SCRIPTS, code_points, letters, scripts
+from tillroll.llm.characters import SCRIPTS, code_points, letters, lower_case, scripts
 
 _BITS = 16
 _TRIPLES = 1 << _BITS
@@ -37,7 +37,7 @@ class LanguageModel:
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The letters of a text: places, hashed triples with their neighbours, scripts; and where each word starts among them."""
-    points = code_points(text.lower())
+    points = lower_case()[code_points(text)]
     is_letter = letters()[points]
     place = np.flatnonzero(is_letter)
     held = np.zeros(len(points) + 2, dtype=np.uint32)
@@ -136,8 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
 
     Adds lang_pred (a learned language, or ``und`` if the text is null or has no
     letter), score (the share of letters in that language, 0 for ``und``) and spans, the
-    stretches of text in one language with start and end as code points of the text in lower case. Columns of
-    these names in ``docs`` are replaced. ``penalty`` is the log-probability that a switch costs.
+    stretches of text in one language with their start and end in code points. Columns of these
+    names in ``docs`` are replaced. ``penalty`` is the log-probability that a switch costs.
     """
     rows = docs.drop("lang_pred", "score", "spans")
     kinds = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in rows.schema)
