@@ -266,3 +266,10 @@ def test_support_above_100_finds_nothing(spark):
     sold = spark.createDataFrame([(1, 10), (1, 11)], "trans_id long, item_id long")
     assert mining.frequent_itemsets(sold, 101, 3).count() == 0
     assert rules.association_rules(sold, 101, 2, 0).count() == 0
+
+
+def test_named_report_replaces_its_tables(spark, sf0001):
+    first = spark_rows(stores.named_table_report(spark, sf0001))
+    rows = [r["line_no"] for r in stores.named_table_report(spark, sf0001).collect() if r["section"] == "rules"]
+    assert rows == list(range(1, len(rows) + 1)) and len(rows) == spark.table("mined_rules").count()
+    assert spark_rows(stores.named_table_report(spark, sf0001)) == first

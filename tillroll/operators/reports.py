@@ -66,14 +66,14 @@ def rule_line(antecedent_names: str, consequent_name: str):
 
 
 def itemset_report(itemsets: DataFrame, names: DataFrame) -> DataFrame:
-    """Itemsets with member names and one report line each."""
+    """Itemsets with member names and one report line each, by size and then members."""
     named = name_arrays(itemsets, "items", names, "item_names")
     named = named.withColumn("line", itemset_line("item_names"))
-    return named.select(*itemsets.columns, "item_names", "line")
+    return named.select(*itemsets.columns, "item_names", "line").orderBy(F.size("items"), "items")
 
 
 def rule_report(rules: DataFrame, names: DataFrame) -> DataFrame:
-    """Rules with names on both sides and one report line each."""
+    """Rules with names on both sides and one report line each, by antecedent and then consequent."""
     named = name_arrays(rules, "antecedent", names, "antecedent_names")
     consequent_names = names.select(
         F.col("item_id").alias("consequent"), F.col("item_name").alias("_cname")
@@ -82,7 +82,8 @@ def rule_report(rules: DataFrame, names: DataFrame) -> DataFrame:
         "consequent_name", F.coalesce(F.col("_cname"), F.col("consequent").cast("string"))
     ).drop("_cname")
     named = named.withColumn("line", rule_line("antecedent_names", "consequent_name"))
-    return named.select(*rules.columns, "antecedent_names", "consequent_name", "line")
+    named = named.select(*rules.columns, "antecedent_names", "consequent_name", "line")
+    return named.orderBy(F.size("antecedent"), "antecedent", "consequent")
 
 
 def dense_ids(df: DataFrame, order_cols: list, id_col: str) -> DataFrame:

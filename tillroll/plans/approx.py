@@ -19,6 +19,8 @@ from tillroll.plans.common import Inputs
 
 _RSD = 0.01
 _HASH_BUCKETS = 1_000_000
+# 1.2% standard error; a sketch holds only what a rare item needs, however many items a task has
+_SKETCH_BITS = 13
 
 
 def approx_item_support(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def approx_item_support(spark: SparkSession, source_dir: str) -> DataFrame:
     tx = Inputs(spark, source_dir).tx
     held = tx.where(F.col("trans_id").isNotNull() & F.col("item_id").isNotNull())
     return held.groupBy("item_id").agg(
-        F.greatest(F.approx_count_distinct("trans_id", _RSD), F.lit(1))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("trans_id", _SKETCH_BITS)), F.lit(1))
         .cast("long")
         .alias("est_transactions")
     )
@@ -66,20 +68,21 @@ def sampled_frequent_itemsets(
     K=3,
     fraction=0.1,
     exact_below=100_000,
+    min_sample=_MIN_SAMPLE,
 ) -> DataFrame:
     """Frequent itemsets mined on a sample of whole transactions.
 
     Inputs with fewer than ``exact_below`` transactions are mined whole, so
     the estimate is exact there. Larger inputs are sampled at ``fraction``,
-    but never below the sample size that keeps every estimate within half a
-    point (see :data:`_MIN_SAMPLE`); from about 820,000 transactions on the
+    but never below ``min_sample`` receipts. The default keeps every estimate
+    within half a point (see :data:`_MIN_SAMPLE`); from about 820,000 transactions on the
     sample is exactly ``fraction``.
     """
     inp = Inputs(spark, source_dir)
     if inp.n < exact_below:
         tx, n = inp.tx, inp.n
     else:
-        share = sample_fraction(inp.n, fraction)
+        share = sample_fraction(inp.n, fraction, min_sample)
         tx = inp.tx if share >= 1.0 else sample_transactions(inp.tx, share)
         n = transaction_count(tx)
     found = mining.frequent_itemsets(tx, s, K, n_transactions=n)

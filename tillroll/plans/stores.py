@@ -6,16 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import default_store_root
+from tillroll.config import default_store_root, new_scratch_path
 from tillroll.functions.values import utc_date
-from tillroll.operators import mining, rules
+from tillroll.operators import mining, reports, rules
 from tillroll.plans.common import Inputs
 from tillroll.plans.tasks import mine_and_store_rules, task_association_rules
 from tillroll.sinks import results
 from tillroll.sinks.history import read_history, upsert_by_date
 from tillroll.sinks.store import publish, read_published, replace_table
 from tillroll.sinks.text import export_lines
-from tillroll.sources.tables import current_catalog, load_table
+from tillroll.sources.tables import CATALOG, current_catalog, load_table
 
 
 def _target(spark: SparkSession, target: str | None, name: str) -> str:
@@ -115,3 +115,41 @@ def ingest_catalog(spark: SparkSession, source_dir: str, target=None) -> DataFra
     """Schema-checked catalog stored as one current row per item id."""
     current = current_catalog(load_table(spark, source_dir, "item_catalog"))
     return replace_table(current, _target(spark, target, "current_catalog"), "catalog")
+
+
+def _save_named(df: DataFrame, table: str) -> DataFrame:
+    """Replace a named table by new files of its own; readers of the old ones aren't disturbed."""
+    path = new_scratch_path(df.sparkSession, table.replace(".", "-"))
+    df.write.mode("overwrite").option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def report_named_tables(
+    spark: SparkSession, database: str = "", s=1, K=2, c=30, itemsets_table="mined_itemsets", rules_table="mined_rules"
+) -> DataFrame:
+    """Mine the tables ``trans`` and ``item_catalog`` of a database and report in line order.
+
+    Stores the itemsets and rules as named tables, replacing the last run's.
+    Returns (section, line_no, line).
+    """
+    inp = Inputs(spark, f"{CATALOG}{database}")
+    k = max(int(K), 1)
+    mined, n = mining.frequent_itemsets_and_n(inp.tx, s, k + 1, catalog=inp.catalog)
+    found = rules.association_rules(inp.tx, s, k, c, n_transactions=n, itemsets=mined)
+    stored_sets = _save_named(mined.where(F.col("set_size") <= k), itemsets_table)
+    stored_rules = _save_named(found, rules_table)
+    sets = reports.itemset_report(stored_sets, inp.names)
+    told = reports.rule_report(stored_rules, inp.names)
+    sections = [
+        reports.dense_ids(sets, [F.size("items"), F.col("items")], "line_no").select(F.lit("itemsets").alias("section"), "line_no", "line"),
+        reports.dense_ids(told, [F.size("antecedent"), F.col("antecedent"), F.col("consequent")], "line_no").select(
+            F.lit("rules").alias("section"), "line_no", "line"),
+    ]
+    return sections[0].unionByName(sections[1]).orderBy("section", "line_no")
+
+
+def named_table_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`report_named_tables` on a folder's tables, made known to the session by name."""
+    for name in ("trans", "item_catalog"):
+        load_table(spark, source_dir, name).createOrReplaceTempView(name)
+    return report_named_tables(spark)

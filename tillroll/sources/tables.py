@@ -98,9 +98,21 @@ def check_schema(df: DataFrame, expected: StructType, what: str) -> DataFrame:
     return df.select(*[field.name for field in expected.fields])
 
 
+#: Begins a source whose tables are known by name.
+CATALOG = "catalog:"
+
+
 def load_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``{source_dir}/{name}.parquet``, checked against its declared schema."""
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Read a table, checked against its declared schema.
+
+    A source is a folder of Parquet tables, ``{source_dir}/{name}.parquet``, or
+    ``catalog:`` and a database whose table ``name`` is read. ``catalog:`` alone
+    reads from the current database and the session's views.
+    """
+    if source_dir.startswith(CATALOG):
+        df = spark.table(f"{source_dir.removeprefix(CATALOG)}.{name}".lstrip("."))
+    else:
+        df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
     expected = SCHEMAS.get(name)
     return check_schema(df, expected, name) if expected is not None else df
 
