@@ -19,7 +19,7 @@ from tillroll.config import stage
 from tillroll.llm.tables import text_or_empty
 
 _KEYS = 1 << 63
-_ROWS_SORTED_AT_ONCE = 1_000_000
+_ROWS_SORTED_AT_ONCE = 100_000
 
 
 def _key() -> Column:
@@ -104,7 +104,9 @@ def shard_places(docs: DataFrame, shards: int = 16) -> DataFrame:
     near equal), shard, slot, and grown_shard, null because one more shard moves
     the bounds of all.
     """
-    return shard_documents(docs, shards).select(
-        "doc_id", "size", F.crc32(text_or_empty().cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+    # made before the exchange, so that texts stay out of it
+    rows = docs.select("doc_id", "text", F.crc32(text_or_empty().cast("binary")).alias("text_crc32"))
+    return shard_documents(rows, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
