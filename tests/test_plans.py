@@ -68,3 +68,13 @@ def test_basket_regroup_reuses_the_transaction_partitioning(spark, sf001):
     above_cache = tree[: next(i for i, line in enumerate(tree) if "InMemoryTableScan" in line)]
     shuffles = [line for line in above_cache if "Exchange" in line and "Broadcast" not in line]
     assert len(shuffles) == 1, "\n".join(tree)
+
+
+def test_catalog_is_joined_after_counting(spark):
+    """Only counted items meet the catalog, never the sales lines."""
+    from tillroll.operators.measures import frequent_items
+
+    tx = spark.createDataFrame([(1, 10), (2, 10)], "trans_id long, item_id long")
+    catalog = spark.createDataFrame([(10,)], "item_id long")
+    plan = frequent_items(tx, 1, catalog=catalog, n_transactions=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and plan.index("Join") < plan.index("Aggregate")
