@@ -21,8 +21,6 @@ from tillroll.functions.values import canonical_set, reaches_share
 from tillroll.operators.measures import ITEMSET_COLUMNS, transaction_count
 from tillroll.operators.support import itemset_support
 
-_REPLICAS = 64
-
 
 def singleton_itemsets(catalog: DataFrame) -> DataFrame:
     """One single-item set per distinct catalog id, sold or not."""
@@ -50,15 +48,16 @@ def pair_off(left: DataFrame, right: DataFrame, right_rows: int, condition) -> D
     """All (left, right) row pairs meeting ``condition`` where no equi-key exists.
 
     The right side is broadcast when its row count fits the broadcast limit;
-    beyond it, the left side is spread over buckets and the right side
-    replicated once per bucket, so the product is computed by a balanced
+    beyond it, the left side is spread over a bucket for each shuffle
+    partition and the right side replicated once per bucket, so the product is computed by a balanced
     shuffle join instead of one oversized broadcast.
     """
     spark = left.sparkSession
     if right_rows <= broadcast_row_limit(spark):
         return left.join(F.broadcast(right), condition, "inner")
-    buckets = F.sequence(F.lit(0), F.lit(_REPLICAS - 1))
-    left_b = left.withColumn("_bucket", F.pmod(F.xxhash64(*left.columns), F.lit(_REPLICAS)))
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets = F.sequence(F.lit(0), F.lit(n_buckets - 1))
+    left_b = left.withColumn("_bucket", F.pmod(F.xxhash64(*left.columns), F.lit(n_buckets)))
     right_b = right.withColumn("_bucket", F.explode(buckets))
     return left_b.join(right_b, "_bucket").where(condition).drop("_bucket")
 
@@ -75,14 +74,17 @@ def generate_candidates(sets: DataFrame, k: int) -> DataFrame:
     a = base.select(F.col("items").alias("a"), F.col("n").alias("na"))
     b = base.select(F.col("items").alias("b"), F.col("n").alias("nb"))
 
-    # Sets sharing at least one member meet on that member (an equi-join).
+    # Sets sharing at least one member meet on that member (an equi-join). Sizes
+    # and the number of shared members tell which unions have k items, and a pair
+    # that meets on several members is kept for the least of them only.
     a_m = a.select("a", "na", F.explode("a").alias("m"))
     b_m = b.select("b", "nb", F.explode("b").alias("m"))
+    shared = F.array_intersect("a", "b")
     overlapping = (
         a_m.join(b_m, "m")
-        .where(F.col("a") < F.col("b"))
+        .where((F.col("na") + F.col("nb") > k) & (F.col("a") < F.col("b")))
+        .where((F.size(shared) == F.col("na") + F.col("nb") - k) & (F.array_min(shared) == F.col("m")))
         .select(F.array_sort(F.array_union("a", "b")).alias("items"))
-        .where(F.size("items") == k)
     )
 
     # Disjoint sets of sizes summing to k have no shared key: pair them off,
