@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["trans", "item_catalog", "bundles", "rule_requests", "carts"]
+TABLES = ["trans", "item_catalog", "bundles", "rule_requests", "carts", "checkouts"]
 
 
 def _norm(value):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,11 +223,33 @@ def test_stream_reads_part_files_and_later_ones(spark, scratch):
     assert [r["support_count"] for r in found.collect()] == [2]
 
 
+def test_rules_from_batches_equal_rules_from_all_lines(spark, scratch):
+    """Receipts are split over three batches, and sets become frequent and rare again on the way."""
+    from tillroll.operators import mining, rules
+
+    rng = random.Random(5)
+    lines = [(t, i) for t in range(120) for i in range(7) if rng.random() < (0.8 if i < 4 or t > 80 else 0.2)]
+    batches = [[], [], []]
+    for line in lines:
+        rng.choice(batches).append(line)
+    batches[1] += batches[0][:40]
+    schema = "trans_id long, item_id long"
+    counter = streaming.RuleCounter(spark, scratch, 30, 4)
+    for k, rows in enumerate(batches):
+        counter.merge(spark.createDataFrame(rows, schema), k)
+        so_far = spark.createDataFrame([x for batch in batches[: k + 1] for x in batch], schema)
+        catalog = spark.createDataFrame([(i,) for i in range(6)], "item_id long")
+        itemsets, found = counter.itemsets_and_rules(60, catalog)
+        assert spark_rows(itemsets) == spark_rows(mining.frequent_itemsets(so_far, 30, 4, catalog=catalog))
+        assert spark_rows(found) == spark_rows(rules.association_rules(so_far, 30, 3, 60, catalog=catalog))
+    assert itemsets.where("set_size = 4").count() > 0
+
+
 def test_carts_follow_changed_rules(spark, scratch):
     catalog = spark.createDataFrame([(10,), (11,), (12,)], "item_id long")
-    sales = streaming.PairCounter(spark, os.path.join(scratch, "sales"))
+    sales = streaming.RuleCounter(spark, os.path.join(scratch, "sales"), 1)
     sales.merge(spark.createDataFrame([(1, 10), (1, 11)], "trans_id long, item_id long"), 0)
-    carts = streaming.CartRecommender(spark, scratch, sales, 1, 30, catalog)
+    carts = streaming.CartRecommender(spark, scratch, sales, 30, catalog)
     carts.merge(spark.createDataFrame([(7, 10)], "cart_id long, item_id long"), 0)
     assert [r["item_id"] for r in carts.current().collect()] == [11]
     more = [(k, item) for k in range(2, 9) for item in (10, 12)]

@@ -129,6 +129,22 @@ def test_approx_counts_within_bounds(spark, sf001):
     assert min(est.values()) >= 1
 
 
+def test_top_pairs_from_a_sample_within_bounds(spark, sf001, monkeypatch):
+    """A wide error bound makes the job count on a sample, even of few transactions."""
+    baskets, _, _ = _holdings(sf001)
+    pairs = Counter(p for b in baskets.values() for p in itertools.combinations(sorted(b), 2))
+    shares = []
+    sample = approx.sample_transactions
+    monkeypatch.setattr(approx, "sample_transactions", lambda tx, share: shares.append(share) or sample(tx, share))
+    got = approx.approx_top_pairs(spark, sf001, k=20, relative_error=0.4, pilot=0.3).collect()
+    assert len(shares) == 2 and shares[1] < 1
+    t = sorted(pairs.values(), reverse=True)[19]
+    assert len(got) == 20
+    for r in got:
+        exact = pairs[(r["item_a"], r["item_b"])]
+        assert exact >= 0.6 * t and abs(r["est_count"] - exact) <= 0.4 * exact
+
+
 def test_approx_top_pairs_within_bounds(spark, sf001):
     baskets, _, _ = _holdings(sf001)
     pairs = Counter(p for b in baskets.values() for p in itertools.combinations(sorted(b), 2))

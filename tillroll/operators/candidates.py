@@ -129,6 +129,18 @@ def prune_candidates(candidates: DataFrame, itemsets: DataFrame) -> DataFrame:
     return found.where(F.col("n_found") == F.size("items")).select("items")
 
 
+def next_candidates(level: DataFrame) -> DataFrame:
+    """Sets one item larger than those of ``level`` whose every one-smaller subset is in it.
+
+    level: distinct sorted sets of one size, two or more. Two of them that differ in the last
+    item only make a candidate.
+    """
+    start = F.slice("items", F.lit(1), F.size("items") - 1)
+    ends = level.select(start.alias("start"), F.element_at("items", -1).alias("last"))
+    pairs = ends.join(ends.withColumnRenamed("last", "next"), "start").where("last < next")
+    return prune_candidates(pairs.select(F.concat("start", F.array("last", "next")).alias("items")), level)
+
+
 def extend_itemsets(
     tx: DataFrame,
     itemsets: DataFrame,

@@ -9,12 +9,15 @@ rows are bounded by what can qualify.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import spread_wide_rows, stage
 from tillroll.functions.values import ratio_order
 from tillroll.operators.baskets import item_counts, keep_items, transaction_baskets
+from tillroll.operators.components import connected_components
 
 
 def pairs_in_baskets(baskets: DataFrame) -> DataFrame:
@@ -94,13 +97,10 @@ def top_pairs(tx: DataFrame, k: int = 100) -> DataFrame:
     return candidates.orderBy(F.col("n_both").desc(), "item_a", "item_b").limit(k)
 
 
-def bought_with(tx: DataFrame, catalog: DataFrame, n_transactions: int, per_item: int = 10, min_count: int = 5) -> DataFrame:
-    """For each catalogued item, the items most typically bought with it.
+def linked_pairs(tx: DataFrame, catalog: DataFrame, n_transactions: int, min_count: int, lift: Fraction) -> DataFrame:
+    """Pairs of catalogued items that meet in ``min_count`` transactions and ``lift`` times as often as chance gives.
 
-    Neighbours share at least ``min_count`` transactions with the item and
-    meet it 1.5 times as often as chance gives. They are ranked by the cosine
-    n(a,b) / sqrt(n(a)*n(b)), compared exactly, so rare items have lists as good as
-    common ones.
+    Returns item_a, item_b, n_both, n_a and n_b; both limits are compared exactly.
     """
     source = PairSource(tx)
     try:
@@ -109,8 +109,38 @@ def bought_with(tx: DataFrame, catalog: DataFrame, n_transactions: int, per_item
         source.release()
     a, b = (source.counts.select(F.col("item_id").alias(f"item_{x}"), F.col("n_transactions").alias(f"n_{x}")) for x in "ab")
     wide = "decimal(38,0)"
-    more = F.col("n_both").cast(wide) * F.lit(2 * n_transactions) >= F.col("n_a").cast(wide) * F.col("n_b") * F.lit(3)
-    linked = pairs.join(a, "item_a").join(b, "item_b").where(more)
+    met = F.col("n_both").cast(wide) * F.lit(lift.denominator * n_transactions)
+    by_chance = F.col("n_a").cast(wide) * F.col("n_b") * F.lit(lift.numerator)
+    return pairs.join(a, "item_a").join(b, "item_b").where(met >= by_chance)
+
+
+def affinity_groups(tx: DataFrame, catalog: DataFrame, n_transactions: int, per_thousand: int = 1, lift: int = 2) -> DataFrame:
+    """Groups of items joined by chains of linked pairs.
+
+    Two items are linked when ``per_thousand`` of 1,000 transactions hold both, ``lift``
+    times as many as chance gives. Returns a row per linked item: item_id,
+    group_id (smallest item of the group), group_size and n_links.
+    """
+    min_count = max(1, -(-per_thousand * n_transactions // 1000))
+    links = linked_pairs(tx, catalog, n_transactions, min_count, Fraction(lift))
+    links = stage(links.select(F.col("item_a").alias("a"), F.col("item_b").alias("b")), "item-links")
+    groups = stage(connected_components(links), "item-groups")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    return groups.join(sizes, "component").join(degrees, "node").select(
+        F.col("node").alias("item_id"), F.col("component").alias("group_id"), "group_size", "n_links"
+    )
+
+
+def bought_with(tx: DataFrame, catalog: DataFrame, n_transactions: int, per_item: int = 10, min_count: int = 5) -> DataFrame:
+    """For each catalogued item, the items most typically bought with it.
+
+    Neighbours share at least ``min_count`` transactions with the item and
+    meet it 1.5 times as often as chance gives. They are ranked by the cosine
+    n(a,b) / sqrt(n(a)*n(b)), compared exactly, so rare items have lists as good as
+    common ones.
+    """
+    linked = linked_pairs(tx, catalog, n_transactions, min_count, Fraction(3, 2))
     sides = [
         linked.select(F.col(f"item_{x}").alias("item_id"), F.col(f"item_{y}").alias("neighbour_id"), "n_both", "n_a", "n_b")
         for x, y in ("ab", "ba")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import broadcast_row_limit, stage
+from tillroll.functions.values import percent_1dp
 from tillroll.operators.rules import confidence_order
 
 
@@ -84,3 +85,21 @@ def recommend_for_carts(carts: DataFrame, rules: DataFrame, per_cart: int = 3) -
         )
     finally:
         sets.unpersist()
+
+
+def recommendation_hits(carts: DataFrame, purchases: DataFrame, rules: DataFrame, per_cart: int = 3) -> DataFrame:
+    """How many carts got each recommendation, and how many of them bought the item.
+
+    purchases: (cart_id, bought), one row per cart to test; nulls and repeats in
+    ``bought`` change nothing. Returns a row per antecedent and item that was
+    recommended: n_carts, n_hits, hit_pct and the rule's confidence_pct.
+    """
+    tested = carts.join(purchases, "cart_id", "left_semi")
+    given = recommend_for_carts(tested, rules, per_cart).join(purchases, "cart_id")
+    hit = F.array_contains(F.array_compact("bought"), F.col("item_id"))
+    counted = given.groupBy("antecedent", "item_id").agg(
+        F.count("*").alias("n_carts"), F.count_if(hit).alias("n_hits"), F.max("confidence_pct").alias("confidence_pct")
+    )
+    return counted.select(
+        "antecedent", "item_id", "n_carts", "n_hits", percent_1dp("n_hits", "n_carts").alias("hit_pct"), "confidence_pct"
+    )

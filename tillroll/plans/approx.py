@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import mining
 from tillroll.operators.measures import transaction_count
-from tillroll.operators.pairs import PairSource, pair_counts
+from tillroll.operators.pairs import PairSource
 from tillroll.plans.common import Inputs
 
 _RSD = 0.01
@@ -92,28 +92,32 @@ def sampled_frequent_itemsets(
 
 
 def approx_top_pairs(
-    spark: SparkSession, source_dir: str, k=100, relative_error=0.02
+    spark: SparkSession, source_dir: str, k=100, relative_error=0.02, pilot=0.01
 ) -> DataFrame:
     """The ``k`` most common pairs, counted on a transaction sample when counts are large.
 
-    The sample fraction is chosen so that the ``k``-th pair is expected to
-    appear at least ``(4/relative_error)^2`` times in the sample (four
-    standard deviations inside the error bound); when that needs the whole
-    input the counts are exact.
+    A ``pilot`` share of the transactions gives a count that the ``k``-th pair
+    reaches, less five standard deviations. The sample is then chosen so that this pair is expected to
+    appear at least ``(4/relative_error)^2`` times in it (four standard
+    deviations inside the error bound). Only when that needs the whole input are all
+    baskets built; the counts are then exact.
     """
-    inp = Inputs(spark, source_dir)
-    whole = PairSource(inp.tx)
+    tx = Inputs(spark, source_dir).tx
+    fraction = 1.0
+    tried = PairSource(sample_transactions(tx, pilot))
+    try:
+        seen = tried.top_pair_floor(k)
+    finally:
+        tried.release()
+    if seen > 5 * seen**0.5:
+        floor = (seen - 5 * seen**0.5) / pilot
+        fraction = min(1.0, (4.0 / relative_error) ** 2 / floor)
+    source = PairSource(tx if fraction >= 1.0 else sample_transactions(tx, fraction))
     try:
-        floor = whole.top_pair_floor(k)
-        needed = (4.0 / relative_error) ** 2
-        fraction = min(1.0, needed / max(floor, 1))
-        min_count = max(int(0.9 * floor * fraction), 1)
-        if fraction >= 1.0:
-            counted = whole.pair_counts(min_count)
-        else:
-            counted = pair_counts(sample_transactions(inp.tx, fraction), min_count)
+        # no pair of the top k is rarer than the k-th among the most common items
+        counted = source.pair_counts(source.top_pair_floor(k))
     finally:
-        whole.release()
+        source.release()
     counted = counted.withColumn(
         "est_count", F.round(F.col("n_both") / F.lit(fraction)).cast("long")
     )
@@ -122,5 +126,3 @@ def approx_top_pairs(
     return best.withColumn("rank", F.row_number().over(order)).select(
         F.col("rank").cast("int").alias("rank"), "item_a", "item_b", "est_count"
     )
-
-

@@ -46,6 +46,10 @@ class Inputs:
     def carts(self) -> DataFrame:
         return load_table(self.spark, self.source_dir, "carts")
 
+    @property
+    def checkouts(self) -> DataFrame:
+        return load_table(self.spark, self.source_dir, "checkouts")
+
     @property
     def n(self) -> int:
         """N: distinct non-null transaction ids over all lines."""

@@ -16,7 +16,7 @@ from tillroll.sources.tables import TRANS_SCHEMA
 
 # Version of the state layout; a new layout starts from a fresh folder
 # instead of reading state written in an older one.
-STATE_FORMAT = 3
+STATE_FORMAT = 4
 
 
 def source_store(spark: SparkSession, name: str, source_dir: str) -> str:

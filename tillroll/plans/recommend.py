@@ -1,13 +1,15 @@
-"""Cart recommendations from the task-4 rules."""
+"""Items that go together: cart recommendations and how well they did, neighbours and groups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators.pairs import bought_with
-from tillroll.operators.recommend import recommend_for_carts
+from tillroll.operators import pairs, rules
+from tillroll.operators.recommend import recommendation_hits, recommend_for_carts
 from tillroll.plans.common import Inputs
 from tillroll.plans.rules import catalogued_rules
+from tillroll.plans.segments import period_tx, utc_micros
 
 
 def cart_recommendations(
@@ -18,7 +20,30 @@ def cart_recommendations(
     return recommend_for_carts(inp.carts, catalogued_rules(inp, s, K, c), per_cart)
 
 
+def recommendation_backtest(
+    spark: SparkSession, source_dir: str, s=1, K=2, c=30, per_cart=3, split_at="2026-04-01 00:00:00"
+) -> DataFrame:
+    """How often later carts bought what rules from the sales before ``split_at`` recommend.
+
+    Tested are the carts begun at or after ``split_at`` that were paid for.
+    """
+    inp = Inputs(spark, source_dir)
+    split = utc_micros(split_at)
+    earlier, n = period_tx(inp, F.unix_micros("first_sold_at") < F.lit(split))
+    found = rules.association_rules(earlier, s, K, c, catalog=inp.catalog, n_transactions=n)
+    begun = inp.carts.groupBy("cart_id").agg(F.min("added_at").alias("begun_at"))
+    later = begun.where(F.unix_micros("begun_at") >= F.lit(split)).select("cart_id")
+    paid = inp.checkouts.where("outcome = 'paid' and items is not null").select("cart_id", F.col("items").alias("bought"))
+    return recommendation_hits(inp.carts, paid.join(later, "cart_id", "left_semi"), found, per_cart)
+
+
 def also_bought(spark: SparkSession, source_dir: str, per_item=10) -> DataFrame:
     """For each catalogued item, up to ``per_item`` items typically bought with it."""
     inp = Inputs(spark, source_dir)
-    return bought_with(inp.tx, inp.catalog, inp.n, per_item)
+    return pairs.bought_with(inp.tx, inp.catalog, inp.n, per_item)
+
+
+def affinity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of items linked by being bought together far more than by chance."""
+    inp = Inputs(spark, source_dir)
+    return pairs.affinity_groups(inp.tx, inp.catalog, inp.n)

@@ -23,7 +23,7 @@ from tillroll.plans.common import Inputs
 from tillroll.sources.tables import current_catalog
 
 
-def _utc_micros(text: str) -> int:
+def utc_micros(text: str) -> int:
     """Microseconds since the epoch of a UTC time written as ISO text."""
     moment = _dt.datetime.fromisoformat(text)
     if moment.tzinfo is None:
@@ -104,7 +104,7 @@ def dept_rules(spark: SparkSession, source_dir: str, s=5, K=2, c=50) -> DataFram
     return rules.rules_from_itemsets(found, c, K=k, total=levels.n_transactions)
 
 
-def _period_tx(inp: Inputs, condition) -> tuple[DataFrame, int]:
+def period_tx(inp: Inputs, condition) -> tuple[DataFrame, int]:
     """Catalogued lines of the transactions whose first sale meets ``condition``."""
     chosen = _first_sale(inp.lines).where(condition).select("trans_id")
     tx = inp.tx.join(chosen, "trans_id", "left_semi")
@@ -116,7 +116,7 @@ def rule_drift(
 ) -> DataFrame:
     """Single-antecedent rules mined before ``split_at`` and rescored after it."""
     inp = Inputs(spark, source_dir)
-    split = _utc_micros(split_at)
+    split = utc_micros(split_at)
     catalogued = restrict_to_catalog(inp.tx, inp.catalog)
     first = _first_sale(inp.lines)
     p1 = first.where(F.unix_micros("first_sold_at") < split).select("trans_id")
@@ -152,7 +152,7 @@ def emerging_pairs(
 ) -> DataFrame:
     """Pairs frequent in exactly one of two periods: 'new' after ``split_at``, 'gone' before."""
     inp = Inputs(spark, source_dir)
-    split = _utc_micros(split_at)
+    split = utc_micros(split_at)
     period_of_first_sale = {
         "period": F.array(F.when(F.unix_micros(F.min("sold_at")) >= split, 2).otherwise(1))
     }
@@ -218,7 +218,7 @@ def rolling_window_rules(spark: SparkSession, source_dir: str, s=1, K=2, c=30, d
     inp = Inputs(spark, source_dir)
     latest = inp.lines.agg(F.unix_micros(F.max("sold_at")).alias("m")).first()["m"]
     start = (latest if latest is not None else 0) - int(days) * 86_400_000_000
-    tx, n = _period_tx(inp, F.unix_micros("first_sold_at") > F.lit(start))
+    tx, n = period_tx(inp, F.unix_micros("first_sold_at") > F.lit(start))
     return rules.association_rules(tx, s, K, c, catalog=inp.catalog, n_transactions=n)
 
 

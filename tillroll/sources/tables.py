@@ -66,12 +66,22 @@ CARTS_SCHEMA = StructType(
     ]
 )
 
+CHECKOUTS_SCHEMA = StructType(
+    [
+        StructField("cart_id", LongType()),
+        StructField("closed_at", TimestampType()),
+        StructField("outcome", StringType()),
+        StructField("items", ArrayType(LongType())),
+    ]
+)
+
 SCHEMAS = {
     "trans": TRANS_SCHEMA,
     "item_catalog": CATALOG_SCHEMA,
     "bundles": BUNDLES_SCHEMA,
     "rule_requests": RULE_REQUESTS_SCHEMA,
     "carts": CARTS_SCHEMA,
+    "checkouts": CHECKOUTS_SCHEMA,
 }
 
 

@@ -19,7 +19,10 @@ from tillroll.functions.values import percent_1dp, reaches_share, utc_date
 from tillroll.plans.incremental import source_store
 from tillroll.sinks.incremental import IncrementalCounter, SeenRows, without
 from tillroll.sinks.store import Published, committed_versions, publish, read_published
+from tillroll.operators.candidates import next_candidates
 from tillroll.operators.recommend import recommend_for_carts
+from tillroll.operators.rules import rules_from_itemsets
+from tillroll.operators.support import itemset_support
 from tillroll.sources.tables import CARTS_SCHEMA, TRANS_SCHEMA, load_table
 
 _DAY_MICROS = 86_400_000_000
@@ -172,41 +175,13 @@ class PairCounter:
             items = _add_counts(published.table("items"), item_inc, ["item_id"])
             n = published.table("total").first()["n_transactions"] + d_n
         total = self.spark.createDataFrame([(n,)], "n_transactions long")
-        publish({"counts": counts, "items": items, "total": total, "log": seen.log()}, self._store)
+        larger = self._larger_sets(published, seen, earlier, new, counts, n)
+        publish({"counts": counts, "items": items, "total": total, **larger, "log": seen.log()}, self._store)
         discard_staged(self.spark, earlier_path)
 
-    def rules(self, s, c, catalog: DataFrame | None = None) -> DataFrame:
-        """Current single-antecedent rules ``x -> y`` at support ``s`` and confidence ``c``.
-
-        Read from the maintained counts: ``n(x,y)`` from the pair table and
-        ``n(x)`` from the item table, with no pass over the sales lines.
-        """
-        published = Published(self.spark, self._store)
-        n = published.table("total").first()["n_transactions"]
-        pairs, items = published.table("counts"), published.table("items")
-        if catalog is not None:
-            ids = catalog.select("item_id").where(F.col("item_id").isNotNull()).distinct()
-            items = items.join(ids, "item_id", "left_semi")
-            pairs = pairs.join(ids.withColumnRenamed("item_id", "item_a"), "item_a", "left_semi")
-            pairs = pairs.join(ids.withColumnRenamed("item_id", "item_b"), "item_b", "left_semi")
-        frequent = pairs.where(reaches_share("support_count", F.lit(n), s))
-        both_ways = frequent.select(
-            F.col("item_a").alias("x"), F.col("item_b").alias("y"), "support_count"
-        ).unionByName(
-            frequent.select(F.col("item_b").alias("x"), F.col("item_a").alias("y"), "support_count")
-        )
-        with_ante = both_ways.join(
-            items.select(F.col("item_id").alias("x"), F.col("support_count").alias("antecedent_count")),
-            "x",
-        ).where(reaches_share("support_count", "antecedent_count", c))
-        return with_ante.select(
-            F.array("x").alias("antecedent"),
-            F.col("y").alias("consequent"),
-            "support_count",
-            "antecedent_count",
-            percent_1dp("support_count", F.lit(n)).alias("support_pct"),
-            percent_1dp("support_count", "antecedent_count").alias("confidence_pct"),
-        )
+    def _larger_sets(self, published, seen, earlier, new, pairs, n) -> dict[str, DataFrame]:
+        """Further tables to publish with the pair counts; none here."""
+        return {}
 
     def frequent(self, s) -> DataFrame:
         published = Published(self.spark, self._store)
@@ -217,6 +192,67 @@ class PairCounter:
         )
 
 
+class RuleCounter(PairCounter):
+    """Frequent itemsets of up to ``max_size`` items and their rules, updated as lines trickle in.
+
+    Single items and pairs are counted as in :class:`PairCounter`. A larger
+    set is counted while all its one-smaller subsets are frequent. Such a set's count
+    changes only by the receipts that a batch adds to; the whole history is
+    searched only for sets that have just become candidates.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, s, max_size: int = 3):
+        super().__init__(spark, root)
+        self.s, self.max_size = s, max_size
+
+    def _larger_sets(self, published, seen, earlier, new, pairs, n) -> dict[str, DataFrame]:
+        counted = self.spark.createDataFrame([], "items array<long>, support_count long")
+        if published is not None:
+            before = published.table("sets")
+            now = earlier.join(new.select("trans_id").distinct(), "trans_id", "left_semi")
+            lost = itemset_support(now, before, n).select("items", F.col("support_count").alias("lost"))
+            gained = itemset_support(now.unionByName(new), before, n).select("items", F.col("support_count").alias("gained"))
+            counted = before.join(lost, "items").join(gained, "items").select(
+                "items", (F.col("support_count") + F.col("gained") - F.col("lost")).alias("support_count")
+            )
+            counted = stage(counted, "set-counts")
+        frequent = reaches_share("support_count", F.lit(n), self.s)
+        level = stage(pairs.where(frequent).select(F.array("item_a", "item_b").alias("items")), "frequent-pairs")
+        found = counted.limit(0)
+        for _ in range(3, self.max_size + 1):
+            candidates = stage(next_candidates(level), "set-candidates")
+            sets = candidates.join(counted, "items")
+            fresh = candidates.join(counted, "items", "left_anti")
+            if not fresh.isEmpty():
+                history = seen.read("items", new.schema)
+                sets = sets.unionByName(itemset_support(history, fresh, n).select(sets.columns))
+            sets = stage(sets, "set-counts")
+            found = found.unionByName(sets)
+            level = sets.where(frequent).select("items")
+            if level.isEmpty():
+                break
+        return {"sets": found}
+
+    def itemsets_and_rules(self, c, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Frequent sets of catalogued items, and their rules at confidence ``c``.
+
+        Both are read off one version of the counts, with no pass over the sales lines.
+        """
+        published = Published(self.spark, self._store)
+        n = published.table("total").first()["n_transactions"]
+        singles = published.table("items").select(F.array("item_id").alias("items"), "support_count")
+        pairs = published.table("counts").select(F.array("item_a", "item_b").alias("items"), "support_count")
+        found = singles.unionByName(pairs).unionByName(published.table("sets"))
+        found = stage(found.where(reaches_share("support_count", F.lit(n), self.s)), "frequent-sets")
+        members = found.select("items", F.explode("items").alias("item_id"))
+        unknown = members.join(catalog, "item_id", "left_anti").select("items")
+        itemsets = found.join(unknown, "items", "left_anti").select(
+            "items", F.size("items").cast("long").alias("set_size"), "support_count",
+            percent_1dp("support_count", F.lit(n)).alias("support_pct"),
+        )
+        return itemsets, rules_from_itemsets(itemsets, c, total=n)
+
+
 def streaming_pair_counts(spark: SparkSession, source_dir: str, s=1, store=None) -> DataFrame:
     """Pairs held together by at least ``s`` percent of the transactions seen so far."""
     root = store or source_store(spark, "streaming_pair_counts", source_dir)
@@ -230,24 +266,33 @@ def streaming_pair_counts(spark: SparkSession, source_dir: str, s=1, store=None)
 
 
 def streaming_rule_mining(
-    spark: SparkSession, source_dir: str, s=1, c=30, store=None
+    spark: SparkSession, source_dir: str, s=1, K=2, c=30, store=None
 ) -> DataFrame:
-    """Single-antecedent rules among catalogued items, kept current from the stream.
+    """Frequent itemsets and rules among catalogued items, kept current from the stream.
 
-    Each micro-batch updates exact item and pair counts (each receipt once,
-    however its lines are spread over batches) and N; the rules are read off
-    those counts, so new sales never trigger a re-mine of the history.
-    Rules are ``x -> y`` with ``100*n(x,y) >= s*N`` and
-    ``100*n(x,y) >= c*n(x)``, exact on counts.
+    Equal to mining all lines at once: sets of up to ``K + 1`` items at support
+    ``s``, and rules with up to ``K`` antecedent items at confidence ``c``. A row
+    without a consequent is an itemset; with one, it is the rule from the other
+    items to the consequent. The tables ``itemsets`` and ``rules`` are also
+    stored together in the folder ``results`` of the store.
     """
     root = store or source_store(spark, "streaming_rule_mining", source_dir)
-    counter = PairCounter(spark, f"{root}/state")
+    counter = RuleCounter(spark, f"{root}/state", s, K + 1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counter.merge(batch.where(F.col("trans_id").isNotNull()), int(batch_id))
 
     _run(sales_stream(spark, source_dir), handle, f"{root}/checkpoint")
-    return counter.rules(s, c, catalog=load_table(spark, source_dir, "item_catalog"))
+    itemsets, rules = counter.itemsets_and_rules(c, load_table(spark, source_dir, "item_catalog"))
+    publish({"itemsets": itemsets, "rules": rules}, f"{root}/results")
+    stored = Published(spark, f"{root}/results")
+    none = F.lit(None)
+    sets = stored.table("itemsets").select(
+        "items", none.cast("long").alias("consequent"), "support_count", none.cast("long").alias("antecedent_count"),
+        "support_pct", none.cast("double").alias("confidence_pct"),
+    )
+    whole = F.array_sort(F.array_append("antecedent", F.col("consequent"))).alias("items")
+    return sets.unionByName(stored.table("rules").select(whole, *sets.columns[1:]))
 
 
 def carts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,11 +309,11 @@ class CartRecommender:
     published with the recommendations.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rules: PairCounter, s, c, catalog, per_cart=3):
+    def __init__(self, spark: SparkSession, root: str, rules: RuleCounter, c, catalog, per_cart=3):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rule_source = rules
-        self.s, self.c, self.catalog, self.per_cart = s, c, catalog, per_cart
+        self.c, self.catalog, self.per_cart = c, catalog, per_cart
 
     @property
     def _store(self) -> str:
@@ -292,7 +337,7 @@ class CartRecommender:
             self._rank(published, seen, self.spark.createDataFrame([], "cart_id long"))
 
     def _rank(self, published: Published | None, seen: SeenRows, touched: DataFrame) -> None:
-        rules = stage(self.rule_source.rules(self.s, self.c, catalog=self.catalog), "cart-rules")
+        rules = stage(self.rule_source.itemsets_and_rules(self.c, self.catalog)[1], "cart-rules")
         held = seen.read("items", "cart_id long, item_id long").distinct()
         if published is not None:
             before = published.table("rules")
@@ -313,7 +358,7 @@ class CartRecommender:
 
 
 def streaming_cart_recommendations(
-    spark: SparkSession, source_dir: str, s=1, c=30, per_cart=3, store=None
+    spark: SparkSession, source_dir: str, s=1, K=2, c=30, per_cart=3, store=None
 ) -> DataFrame:
     """Up to ``per_cart`` items per open cart, from rules kept current by the sales stream.
 
@@ -323,14 +368,14 @@ def streaming_cart_recommendations(
     result is the recommendation table after both streams are drained.
     """
     root = store or source_store(spark, "streaming_cart_recommendations", source_dir)
-    rules = PairCounter(spark, f"{root}/rules")
+    rules = RuleCounter(spark, f"{root}/rules", s, K + 1)
 
     def on_sales(batch: DataFrame, batch_id: int) -> None:
         rules.merge(batch.where(F.col("trans_id").isNotNull()), int(batch_id))
 
     _run(sales_stream(spark, source_dir), on_sales, f"{root}/sales-checkpoint")
     catalog = load_table(spark, source_dir, "item_catalog")
-    recommender = CartRecommender(spark, root, rules, s, c, catalog, per_cart)
+    recommender = CartRecommender(spark, root, rules, c, catalog, per_cart)
 
     def on_carts(batch: DataFrame, batch_id: int) -> None:
         recommender.merge(batch, int(batch_id))
