@@ -49,6 +49,16 @@ def test_same_answers_without_any_broadcast(spark):
         spark.conf.set(key, before)
 
 
+def test_candidates_of_a_member_that_most_sets_hold(spark):
+    rng = random.Random(4)
+    sets = {tuple(sorted({0, *rng.sample(range(1, 12), rng.randint(1, 3))})) for _ in range(60)} | {(3, 5), (7,), (11,)}
+    df = spark.createDataFrame([(list(s),) for s in sorted(sets)], "items array<long>")
+    for k in (3, 4):
+        unions = {tuple(sorted({*a, *b})) for a in sets for b in sets if a != b and max(len(a), len(b)) <= k}
+        found = candidates.generate_candidates(df, k, sets_a_part=7).collect()
+        assert sorted(tuple(r["items"]) for r in found) == sorted(u for u in unions if len(u) == k)
+
+
 def test_row_order_and_partitioning_do_not_matter(spark):
     rows = _rows(12)
     tx = spark.createDataFrame(rows, "trans_id bigint, item_id bigint")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import broadcast_row_limit
+from tillroll.config import broadcast_row_limit, stage
 from tillroll.functions.values import canonical_set, reaches_share
 from tillroll.operators.measures import ITEMSET_COLUMNS, transaction_count
 from tillroll.operators.support import itemset_support
@@ -62,8 +62,28 @@ def pair_off(left: DataFrame, right: DataFrame, right_rows: int, condition) -> D
     return left_b.join(right_b, "_bucket").where(condition).drop("_bucket")
 
 
-def generate_candidates(sets: DataFrame, k: int) -> DataFrame:
-    """Distinct ``k``-item unions of two different input sets of any sizes."""
+def _spread_busy(left: DataFrame, right: DataFrame, sets_a_part: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``part`` to both sides of a join on the member ``m``, so that no key holds too much work.
+
+    A member of more than ``sets_a_part`` sets is busy: its left rows are dealt out over
+    parts of that size, and its right rows go to each part. Other members have one part.
+    """
+    busy = stage(
+        left.groupBy("m").agg(F.ceil(F.count("*") / sets_a_part).alias("parts")).where("parts > 1"), "busy-members"
+    )
+    if busy.count() <= broadcast_row_limit(left.sparkSession):
+        busy = F.broadcast(busy)
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = left.join(busy, "m", "left").withColumn("part", F.pmod(F.xxhash64("a"), parts)).drop("parts")
+    copied = right.join(busy, "m", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt, copied.drop("parts")
+
+
+def generate_candidates(sets: DataFrame, k: int, sets_a_part: int = 5000) -> DataFrame:
+    """Distinct ``k``-item unions of two different input sets of any sizes.
+
+    The sets that hold a common member are joined in parts of about ``sets_a_part``.
+    """
     base = (
         sets.select(canonical_set("items").alias("items"))
         .where(F.size("items") > 0)
@@ -77,11 +97,12 @@ def generate_candidates(sets: DataFrame, k: int) -> DataFrame:
     # Sets sharing at least one member meet on that member (an equi-join). Sizes
     # and the number of shared members tell which unions have k items, and a pair
     # that meets on several members is kept for the least of them only.
-    a_m = a.select("a", "na", F.explode("a").alias("m"))
-    b_m = b.select("b", "nb", F.explode("b").alias("m"))
+    a_m, b_m = _spread_busy(
+        a.select("a", "na", F.explode("a").alias("m")), b.select("b", "nb", F.explode("b").alias("m")), sets_a_part
+    )
     shared = F.array_intersect("a", "b")
     overlapping = (
-        a_m.join(b_m, "m")
+        a_m.join(b_m, ["m", "part"])
         .where((F.col("na") + F.col("nb") > k) & (F.col("a") < F.col("b")))
         .where((F.size(shared) == F.col("na") + F.col("nb") - k) & (F.array_min(shared) == F.col("m")))
         .select(F.array_sort(F.array_union("a", "b")).alias("items"))
