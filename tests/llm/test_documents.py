@@ -312,3 +312,13 @@ def test_fingerprints_follow_edits(spark, docs, empty):
     assert signatures[0] and signatures[2] == [] and set(signatures[0]) <= set(signatures[1]) | set(signatures[0])
     pairs = spark.createDataFrame([([1, 2, 3], [2, 3, 4]), ([], []), ([], [1]), ([1], list(range(9)))], "a array<long>, b array<long>")
     assert [r[0] for r in pairs.select(likeness(pairs["a"], pairs["b"], 0.2)).collect()] == [0.5, 1.0, 0.0, 0.0]
+
+
+@pytest.mark.parametrize("words", [[f"слово{k}" for k in range(80)], [f"第{k}句话。" for k in range(80)], ["the"] + [f"x{k}" for k in range(79)]])
+def test_fingerprints_cover_texts_without_common_words(spark, words):
+    """All texts are made up; they share their first words and differ later."""
+    texts = [words, words[:60] + ["ж"] * 20, words[:2] + words[:1:-1], words[:-1] + ["ж"]]
+    rows = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = [set(r["signatures"]) for r in document_fingerprints(rows).orderBy("doc_id").collect()]
+    near = [len(found[0] & x) / len(found[0] | x) for x in found]
+    assert 0.6 < near[1] < 0.8 and near[2] < 0.1 and 0.9 < near[3] < 1

@@ -2,13 +2,16 @@
 
 Common words such as "the" stand all over natural text and seldom in menus or
 lists. Each of them is an anchor, and so is the start of the text. An anchor and the content words
-after it make one signature, and the set of a text's signatures is its fingerprint. An edit changes only
-the chains that it touches.
+after it make one signature, and the set of a text's signatures is its fingerprint. A word that no
+anchor reaches starts a chain of its own, so texts in other languages, tables and code are covered to
+their end. An edit changes only the chains that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +31,8 @@ def signatures(text: Column, length: int = 2, anchors: Sequence[str] = ANCHORS)
     """Sorted 32-bit signatures of a text's chains; empty if it has no letter or digit.
 
     A chain is the anchors that stand together and the ``length`` content words after
-    them, in lower case and without marks.
+    them, in lower case and without marks. Where more content words follow, each of them
+    starts a chain of ``length`` words, so every word is in a chain.
     """
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     # an anchor sticks to the word after it: "of the old house" becomes "of:the:old house"
@@ -38,7 +42,9 @@ def signatures(text: Column, length: int = 2, anchors: Sequence[str] = ANCHORS)
     def chains(words: Column) -> Column:
         def chain(word: Column, at: Column) -> Column:
             after = [F.substring_index(F.get(words, at + k), ":", -1) for k in range(1, length)]
-            return F.when(F.contains(word, F.lit(":")), F.xxhash64(word, *after).bitwiseAND(F.lit(0xFFFFFFFF)))
+            reached = [F.contains(F.get(words, at - k), F.lit(":")) for k in range(1, length)]
+            starts = F.contains(word, F.lit(":")) | ~reduce(or_, reached, F.lit(False))
+            return F.when(starts, F.xxhash64(word, *after).bitwiseAND(F.lit(0xFFFFFFFF)))
 
         return F.array_sort(F.array_distinct(F.array_compact(F.transform(words, chain))))
 
