@@ -4,7 +4,8 @@ The parser's events give one line for each block of text, with the tags that
 stood in it. Lines with much text for each tag are content; smoothing the ratio over
 neighbours keeps a short paragraph with the long ones around it. The content lines vote for the
 element that holds nearly all of them, and everything in that element is
-taken, except menus, adverts and the like.
+taken, except menus, adverts and the like. If that isn't an article by its tag, it may be one long list
+or quotation of the text, so the elements around it add what they hold, except lists of links.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ _NOT_TEXT_NAMES = set(
     " disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion"
     " recommended related search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Share of a line's characters in links from which it is part of a menu.
+_MENU = 0.8
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -52,17 +55,20 @@ class _Element:
 class _Line:
     parts: list[str] = field(default_factory=list)
     tags: int = 0
+    linked: int = 0
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, numbers of the elements around it) for each block."""
+    """Collects (text, tags, numbers of the elements around it) for each block, and how much of it is linked."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.linked: list[float] = []
         self.articles: set[int] = set()
         self._open: list[_Element] = []
         self._count = 0
+        self._in_link = False
         self._line = _Line()
 
     def _end_line(self) -> None:
@@ -70,8 +76,10 @@ class _Lines(HTMLParser):
         if text:
             around = tuple(x.number for x in self._open if x.tag in _HOLDERS)
             self.lines.append((text, self._line.tags, around))
+            self.linked.append(self._line.linked / len("".join(text.split())))
             self._line = _Line()
         self._line.parts.clear()
+        self._line.linked = 0
 
     def _skipped(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "main"):
@@ -108,6 +116,8 @@ class _Lines(HTMLParser):
                 self._close(_ENDS[tag], {"ul", "ol", "dl", "table"})
         elif tag == "br":
             self._line.parts.append(" ")
+        elif tag == "a":
+            self._in_link = "href" in dict(attrs)
         if tag in _VOID:
             return
         skipped = bool(self._open) and self._open[-1].skipped or self._skipped(tag, dict(attrs))
@@ -126,11 +136,15 @@ class _Lines(HTMLParser):
         self._line.tags += 1
         if tag in _BLOCKS:
             self._end_line()
+        if tag == "a" or tag in _HOLDERS:
+            self._in_link = False
         self._close({tag}, set() if tag in _HOLDERS else _HOLDERS)
 
     def handle_data(self, data: str) -> None:
         if not (self._open and self._open[-1].skipped):
             self._line.parts.append(data)
+            if self._in_link:
+                self._line.linked += len("".join(data.split()))
 
     def close(self) -> None:
         super().close()
@@ -145,10 +159,28 @@ def _smooth(values: np.ndarray, spread: float) -> np.ndarray:
     return np.convolve(np.pad(values, around, mode="edge"), weights / weights.sum(), mode="valid")
 
 
+def _widened(parser: _Lines, region: int, above: tuple[int, ...]) -> set[int]:
+    """Numbers of the lines in ``region`` and of those that the elements around it add, from the inside out.
+
+    An element adds all its lines if most of their text isn't linked. Else it holds a menu too, and
+    the lines that are nearly all links are left out.
+    """
+    left = set(range(len(parser.lines)))
+    taken = {k for k in left if region in parser.lines[k][2]}
+    left -= taken
+    for element in (*reversed(above), 0):
+        added = {k for k in left if not element or element in parser.lines[k][2]}
+        left -= added
+        size = {k: len(parser.lines[k][0]) for k in added}
+        menu = sum(size[k] * parser.linked[k] for k in added) > sum(size.values()) / 2
+        taken |= {k for k in added if not menu or parser.linked[k] < _MENU}
+    return taken
+
+
 def main_text(html: str | None, spread: float = 1.0, most_of: float = 0.9) -> str:
     """The article of a page: its blocks in page order, one a line, with single spaces in them.
 
-    ``spread`` is how many lines the smoothing reaches; the element that is taken holds at
+    ``spread`` is how many lines the smoothing reaches; the element that is chosen holds at
     least ``most_of`` the content's characters. A page without text gives the empty text.
     """
     parser = _Lines()
@@ -167,6 +199,9 @@ def main_text(html: str | None, spread: float = 1.0, most_of: float = 0.9) -> st
     region = max((x for x, n in held.items() if n >= most_of * size[content].sum()), default=0)
     above = next((around[: around.index(region)] for _, _, around in parser.lines if region in around), ())
     region = next((x for x in above if x in parser.articles), region)
+    if region and region not in parser.articles:
+        taken = _widened(parser, region, above)
+        return "\n".join(text for k, (text, _, _) in enumerate(parser.lines) if k in taken)
     return "\n".join(text for text, _, around in parser.lines if not region or region in around)
 
 
