@@ -14,7 +14,7 @@ from tillroll.llm.quality import fit_quality, score_quality
 from tillroll.llm.sharding import shard_places
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.tables import fold, read_table
-from tillroll.llm.url_rules import judge_urls, label_urls, mine_rules
+from tillroll.llm.url_rules import UNWANTED_WORDS, judge_urls, label_urls, mine_rules
 
 #: Decisions made by hand for parts of the web.
 LISTED_URLS = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether to take each page, by the listed rules and by rules mined from unwanted hosts."""
     pages = read_table(spark, sf_dir, "pages")
-    return judge_urls(pages, mine_rules(label_urls(pages)), LISTED_URLS)
+    return judge_urls(pages, mine_rules(label_urls(pages)), LISTED_URLS, UNWANTED_WORDS)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
