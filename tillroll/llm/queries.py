@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.alignment import link_counts, load_bytes
+from tillroll.llm.collocations import collocations
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.html_text import extract_pages
 from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.mixing import taken_words
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.pieces import encoding_digests, load_pieces
 from tillroll.llm.quality import fit_quality, score_quality
 from tillroll.llm.sharding import shard_places
 from tillroll.llm.simhash import near_duplicates
@@ -71,3 +74,18 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_pages(read_table(spark, sf_dir, "pages"))
+
+
+def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(read_table(spark, sf_dir, "documents"))
+
+
+def piece_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document becomes in the piece vocabulary of ``TOKENIZER_DIR`` and back."""
+    return encoding_digests(read_table(spark, sf_dir, "documents"), load_pieces())
+
+
+def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary match in every document."""
+    return link_counts(read_table(spark, sf_dir, "documents"), load_bytes(), load_pieces())
