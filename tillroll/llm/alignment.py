@@ -18,6 +18,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -197,7 +198,7 @@ def _align_texts(texts: list[bytes], a_model: ByteModel, b_model: PieceModel, b_
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], a_model: ByteModel, b_model: PieceModel) -> Iterator[pa.RecordBatch]:
-    b_sizes = np.array(pa.compute.binary_length(b_model.surface), dtype=np.int64)
+    b_sizes = np.array(pc.binary_length(b_model.surface), dtype=np.int64)
     names = _spelled((len(a_model.sizes), len(b_sizes)))
     fields = [x.split()[0] for x in _FOUND.split(", ")]
     for batch in batches:

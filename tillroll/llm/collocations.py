@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ _KIND[list(b".,;:!?\n\v\f\r")] = _BREAK
 #: Cells of the filter for frequent pairs: 16 MB, however many pairs there are.
 _CELLS = 1 << 27
 _CELLS_A_ROW = 1 << 15
-_SORTED_AT_ONCE = 1_000_000
+#: Bytes of text counted at once; a longer text is counted alone.
+_AT_ONCE = 1 << 22
+_SORTED_AT_ONCE = 500_000
 _NO_WORD = -1
 
 
@@ -59,7 +62,7 @@ def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     """Blocks of texts in one language."""
     langs = batch.column("lang").dictionary_encode()
     for k, lang in enumerate(langs.dictionary.to_pylist()):
-        for texts in in_blocks(batch.column("text").filter(pa.compute.equal(langs.indices, k))):
+        for texts in in_blocks(batch.column("text").filter(pc.equal(langs.indices, k)), _AT_ONCE):
             yield lang, texts
 
 

@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -194,7 +195,7 @@ def encode_words(words: pa.Array, model: PieceModel) -> tuple[np.ndarray, np.nda
     """
     text = b"".join(words.cast(pa.large_binary()).to_pylist()).decode()
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-    sizes = np.array(pa.compute.utf8_length(words.cast(pa.large_string())), dtype=np.int64)
+    sizes = np.array(pc.utf8_length(words.cast(pa.large_string())), dtype=np.int64)
     bounds = np.r_[0, np.cumsum(sizes)]
     first = np.zeros(len(points) + 1, dtype=bool)
     first[bounds] = True
@@ -236,12 +237,12 @@ def cut_words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.DictionaryArray,
     return words.dictionary_encode(), at
 
 
-def in_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
+def in_blocks(texts: pa.Array, at_once: int = _AT_ONCE) -> Iterator[list[bytes]]:
     """The texts as UTF-8, null as empty, in blocks of bounded size; a longer text is a block of its own."""
     block, size = [], 0
     for text in texts.cast(pa.binary()):
         held = text.as_py() or b""
-        if block and size + len(held) > _AT_ONCE:
+        if block and size + len(held) > at_once:
             yield block
             block, size = [], 0
         block.append(held)
