@@ -11,17 +11,18 @@ distinct word of a batch is therefore aligned once, and the documents take over
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillroll.config import broadcast_row_limit, stage
 from tillroll.llm.pieces import PieceModel, cut_words, encode_words, gather, in_blocks
@@ -29,6 +30,8 @@ from tillroll.llm.pieces import PieceModel, cut_words, encode_words, gather, in_
 _MARK = "▁".encode()
 #: First bytes of characters that may be white space: ASCII ones, then those of two and three bytes.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+#: How a byte-level tokenizer cuts a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words handed to the byte-level tokenizer in one string.
 _JOINED = 1000
 _FOUND = (
@@ -38,25 +41,33 @@ _FOUND = (
 
 @dataclass
 class ByteModel:
-    """A byte-level tokenizer: its definition and the bytes in each of its entries."""
+    """A byte-level tokenizer and the number of bytes in each of its tokens."""
 
-    definition: str
+    encoding: tiktoken.Encoding
     sizes: np.ndarray
 
 
 def load_bytes(path: str | None = None) -> ByteModel:
-    """The tokenizer of a definition file, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
-    library = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    size = library.get_vocab_size(with_added_tokens=True)
-    return ByteModel(library.to_str(), np.array([len(library.id_to_token(k)) for k in range(size)], dtype=np.int64))
+    """The byte-level BPE of a definition file, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
 
-
-@cache
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
-    library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
-    return library
+    Its ids must follow the order in which tokens are merged. Special tokens are left out, so
+    their names are plain text.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = json.load(file)
+    # printable bytes stand for themselves, the others for the characters from 256 on
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [x for x in range(256) if x not in plain]
+    byte_of = {chr(x): x for x in plain} | {chr(256 + k): x for k, x in enumerate(others)}
+    special = {x["id"] for x in definition["added_tokens"]}
+    vocabulary = definition["model"]["vocab"]
+    tokens = {bytes(byte_of[c] for c in x): k for x, k in vocabulary.items() if k not in special}
+    merged = [vocabulary["".join(x.split() if isinstance(x, str) else x)] for x in definition["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids don't follow the order of merges")
+    sizes = np.zeros(1 + max(vocabulary.values()), dtype=np.int64)
+    sizes[list(tokens.values())] = [len(x) for x in tokens]
+    return ByteModel(tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens={}), sizes)
 
 
 def _byte_tokens(words: pa.Array, model: ByteModel) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +78,8 @@ def _byte_tokens(words: pa.Array, model: ByteModel) -> tuple[np.ndarray, np.ndar
     alone = np.array([len(x) < 2 or _MAYBE_SPACE[x[1]] for x in held], dtype=bool)
     cuts = np.unique(np.r_[np.arange(0, len(held), _JOINED), np.flatnonzero(alone), np.flatnonzero(alone) + 1, len(held)])
     joined = [b"".join(held[a:b]).decode() for a, b in zip(cuts, cuts[1:])]
-    found = _tokenizer(model.definition).encode_batch_fast(joined, add_special_tokens=False)
-    ids = np.concatenate([np.array(x.ids, dtype=np.int64) for x in found]) if found else np.empty(0, dtype=np.int64)
+    found = [model.encoding.encode_to_numpy(x, disallowed_special=()) for x in joined]
+    ids = np.concatenate([*found, np.empty(0, dtype=np.int64)]).astype(np.int64)
     return ids, np.searchsorted(np.r_[0, np.cumsum(model.sizes[ids])], bounds)
 
 

@@ -33,7 +33,7 @@ _KIND[list(b".,;:!?\n\v\f\r")] = _BREAK
 _CELLS = 1 << 27
 _CELLS_A_ROW = 1 << 15
 #: Bytes of text counted at once; a longer text is counted alone.
-_AT_ONCE = 1 << 22
+_AT_ONCE = 1 << 20
 _SORTED_AT_ONCE = 500_000
 _NO_WORD = -1
 

@@ -28,7 +28,7 @@ _NO_PAIR = np.iinfo(np.int32).max
 #: Characters beyond the vocabulary stand as symbols from its size on.
 _POINTS = 0x110000
 #: Bytes of text encoded at once; a longer text is encoded alone.
-_AT_ONCE = 1 << 24
+_AT_ONCE = 1 << 21
 
 
 @dataclass
