@@ -15,7 +15,8 @@ from tillroll.llm.exact_dedup import CuckooIndex, drop_exact_duplicates, exact_d
 from tillroll.llm.language import best_path, fit_languages, identify_languages
 from tillroll.llm.mixing import block_quotas, mix_sources, mixed_documents, taken_words
 from tillroll.llm.packing import pack_documents
-from tillroll.llm.quality import fit_quality, score_quality
+from tillroll.llm.quality import fit_quality, score_quality, word_vectors
+from tillroll.llm.samples import class_shares, sample_by_class
 from tillroll.llm.sharding import shard_places, splitters
 from tillroll.llm.simhash import drop_near_duplicates, listed_positions, near_duplicates, near_fingerprints
 from tillroll.llm.spotsigs import document_fingerprints, likeness
@@ -287,15 +288,39 @@ def test_quality_of_held_out_texts(spark, docs, empty):
 
     rows = [(k, text(k % 2), k % 2) for k in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = fit_quality(table.where("doc_id < 400"))
+    model = fit_quality(table.where("doc_id < 400"), word_vectors(table))
     found = {r["doc_id"]: r["score"] for r in score_quality(table.where("doc_id >= 400"), model).collect()}
     assert np.mean([(score >= 0.5) == k % 2 for k, score in found.items()]) > 0.97
     odd = score_quality(docs, model).collect()
     assert len(odd) == docs.count() and all(0 <= r["score"] <= 1 for r in odd)
-    untrained = fit_quality(empty.selectExpr("text", "1 as label"))
+    untrained = fit_quality(empty.selectExpr("text", "1 as label"), word_vectors(empty))
     assert {r["score"] for r in score_quality(docs, untrained).collect()} == {0.5}
 
 
+def test_samples_hold_every_class(spark):
+    """Rare classes stay whole, however small the sample's share is, and one much repeated text doesn't fill it."""
+    shares = class_shares({"en": 10**12, "fi": 3, "de": 10**11}, 2000)
+    assert shares["fi"] == 1
+    assert shares["en"] * 10**12 == pytest.approx(998.5) == shares["de"] * 10**11
+    rows = spark.range(40_000).selectExpr(
+        "id as doc_id", "if(id % 2 = 0, 'the same text', string(id)) as text", "if(id < 3, 'fi', 'en') as lang", "map(1, 2) as m"
+    )
+    sample, counts = sample_by_class(rows, "lang", 2000)
+    taken = Counter((x["lang"], x["text"] == "the same text") for x in sample.collect())
+    assert counts == {"fi": 3, "en": 39_997}
+    assert taken["fi", True] + taken["fi", False] == 3
+    assert 800 < taken["en", True] < 1200 and 800 < taken["en", False] < 1200
+    assert fit_languages(rows, most=2000).languages == ["en", "fi"]
+
+
+def test_scores_follow_the_share_of_labels(spark):
+    """Texts that say nothing score as often 1 as such texts are labelled 1, also when labels are sampled evenly."""
+    rows = spark.range(20_000).selectExpr("id as doc_id", "'stone' as text", "int(id % 20 = 0) as label")
+    model = fit_quality(rows, word_vectors(rows.limit(10)), most=2000)
+    score = score_quality(rows.limit(1), model).first()["score"]
+    assert 0.02 < score < 0.09
+
+
 def test_fingerprints_follow_edits(spark, docs, empty):
     found = {r["doc_id"]: r for r in document_fingerprints(docs).collect()}
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}

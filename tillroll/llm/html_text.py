@@ -2,7 +2,7 @@
 
 The parser's events give one line for each block of text, with the tags that
 stood in it. Lines with much text for each tag are content; smoothing the ratio over
-neighbours keeps a short paragraph with the long ones around it. The content lines vote for the
+neighbours keeps a short paragraph with the long ones around it. What isn't linked in the content lines votes for the
 element that holds nearly all of them, and everything in that element is
 taken, except menus, adverts and the like. If that isn't an article by its tag, it may be one long list
 or quotation of the text, so the elements around it add what they hold, except lists of links.
@@ -11,7 +11,7 @@ or quotation of the text, so the elements around it add what they hold, except l
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -33,7 +33,9 @@ _NOT_TEXT = set(
     "head title script style template noscript nav footer aside form button select textarea svg iframe object canvas dialog menu audio video".split()
 )
 _NOT_TEXT_ROLES = set("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
-#: Words in a class or id that mark what isn't part of the article.
+#: Elements that hold text of their own. Their names come from what they say, so no name marks them as something else.
+_TEXT = set("h1 h2 h3 h4 h5 h6 p".split())
+#: Words in a class, or a whole id, that mark what isn't part of the article.
 _NOT_TEXT_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright"
     " disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion"
@@ -46,9 +48,12 @@ _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class _Element:
+    """number: of the innermost element with a number, itself included. in_article: whether it stands in an article."""
+
     tag: str
-    number: int
-    skipped: bool
+    number: int = 0
+    skipped: bool = False
+    in_article: bool = False
 
 
 @dataclass
@@ -59,33 +64,42 @@ class _Line:
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, numbers of the elements around it) for each block, and how much of it is linked."""
+    """Collects (text, tags, number of the element around it) for each block, and how much of it is linked.
+
+    Elements that hold blocks are numbered from 1 in page order; ``parents`` has the number around each of them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.linked: list[float] = []
         self.articles: set[int] = set()
+        self.parents = [0]
         self._open: list[_Element] = []
-        self._count = 0
+        self._tags: Counter[str] = Counter()
         self._in_link = False
         self._line = _Line()
 
+    def _around(self) -> _Element:
+        return self._open[-1] if self._open else _Element("")
+
     def _end_line(self) -> None:
         text = " ".join("".join(self._line.parts).split())
         if text:
-            around = tuple(x.number for x in self._open if x.tag in _HOLDERS)
-            self.lines.append((text, self._line.tags, around))
+            self.lines.append((text, self._line.tags, self._around().number))
             self.linked.append(self._line.linked / len("".join(text.split())))
             self._line = _Line()
         self._line.parts.clear()
         self._line.linked = 0
 
-    def _skipped(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _skipped(self, tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
         if tag in ("html", "body", "main"):
             return False
-        in_article = any(x.tag in ("article", "main") for x in self._open)
-        names = {x.lower() for key in ("class", "id") for x in _WORD_IN_NAME.findall(attrs.get(key) or "")}
+        names = set()
+        if tag not in _TEXT:
+            names = {x.lower() for x in _WORD_IN_NAME.findall(attrs.get("class") or "")}
+            if not in_article:  # there, ids are often made from headings
+                names.add((attrs.get("id") or "").lower())
         if tag == "article":
             return bool(names & {"comment", "comments"})
         return (
@@ -100,8 +114,11 @@ class _Lines(HTMLParser):
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags`` and all in it, unless one of ``within`` lies between."""
+        if not any(self._tags[x] for x in tags):
+            return
         for k in range(len(self._open) - 1, -1, -1):
             if self._open[k].tag in tags:
+                self._tags.subtract(x.tag for x in self._open[k:])
                 del self._open[k:]
                 return
             if self._open[k].tag in within:
@@ -120,12 +137,17 @@ class _Lines(HTMLParser):
             self._in_link = "href" in dict(attrs)
         if tag in _VOID:
             return
-        skipped = bool(self._open) and self._open[-1].skipped or self._skipped(tag, dict(attrs))
+        around = self._around()
+        skipped = around.skipped or self._skipped(tag, dict(attrs), around.in_article)
         if tag in _BLOCKS or skipped:
-            self._count += 1
-            self._open.append(_Element(tag, self._count, skipped))
-            if tag in ("article", "main") and not skipped:
-                self.articles.add(self._count)
+            number, article = around.number, tag in ("article", "main")
+            if tag in _HOLDERS:
+                self.parents.append(number)
+                number = len(self.parents) - 1
+                if article and not skipped:
+                    self.articles.add(number)
+            self._open.append(_Element(tag, number, skipped, around.in_article or article))
+            self._tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -141,7 +163,7 @@ class _Lines(HTMLParser):
         self._close({tag}, set() if tag in _HOLDERS else _HOLDERS)
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1].skipped):
+        if not self._around().skipped:
             self._line.parts.append(data)
             if self._in_link:
                 self._line.linked += len("".join(data.split()))
@@ -159,21 +181,32 @@ def _smooth(values: np.ndarray, spread: float) -> np.ndarray:
     return np.convolve(np.pad(values, around, mode="edge"), weights / weights.sum(), mode="valid")
 
 
-def _widened(parser: _Lines, region: int, above: tuple[int, ...]) -> set[int]:
+def _nearest(parents: list[int], chosen: set[int]) -> list[int]:
+    """For each element, the innermost one around it (itself included) that is chosen or 0."""
+    found = [0] * len(parents)
+    for element, parent in enumerate(parents):
+        found[element] = element if element in chosen else found[parent]
+    return found
+
+
+def _widened(parser: _Lines, region: int) -> set[int]:
     """Numbers of the lines in ``region`` and of those that the elements around it add, from the inside out.
 
     An element adds all its lines if most of their text isn't linked. Else it holds a menu too, and
     the lines that are nearly all links are left out.
     """
-    left = set(range(len(parser.lines)))
-    taken = {k for k in left if region in parser.lines[k][2]}
-    left -= taken
-    for element in (*reversed(above), 0):
-        added = {k for k in left if not element or element in parser.lines[k][2]}
-        left -= added
-        size = {k: len(parser.lines[k][0]) for k in added}
-        menu = sum(size[k] * parser.linked[k] for k in added) > sum(size.values()) / 2
-        taken |= {k for k in added if not menu or parser.linked[k] < _MENU}
+    above = [region]
+    while above[-1]:
+        above.append(parser.parents[above[-1]])
+    nearest = _nearest(parser.parents, set(above))
+    added = defaultdict(list)
+    for k, (_, _, element) in enumerate(parser.lines):
+        added[nearest[element]].append(k)
+    taken = set(added.pop(region, ()))
+    for lines in added.values():
+        size = {k: len(parser.lines[k][0]) for k in lines}
+        menu = sum(size[k] * parser.linked[k] for k in lines) > sum(size.values()) / 2
+        taken |= {k for k in lines if not menu or parser.linked[k] < _MENU}
     return taken
 
 
@@ -191,18 +224,25 @@ def main_text(html: str | None, spread: float = 1.0, most_of: float = 0.9) -> st
     size = np.array([len(text) for text, _, _ in parser.lines], dtype=float)
     ratio = _smooth(size / np.maximum([tags for _, tags, _ in parser.lines], 1), spread)
     content = ratio >= min(ratio.std(), ratio.max())
-    held: defaultdict[int, float] = defaultdict(float)
-    for (_, _, around), n, good in zip(parser.lines, size, content):
-        for element in around if good else ():
-            held[element] += n
+    votes = size * content
+    if (unlinked := votes * (1 - np.array(parser.linked))).any():
+        votes = unlinked
+    held = [0.0] * len(parser.parents)
+    for (_, _, element), n in zip(parser.lines, votes):
+        held[element] += n
+    for element in range(len(held) - 1, 0, -1):
+        held[parser.parents[element]] += held[element]
     # elements are numbered from the outside in
-    region = max((x for x, n in held.items() if n >= most_of * size[content].sum()), default=0)
-    above = next((around[: around.index(region)] for _, _, around in parser.lines if region in around), ())
-    region = next((x for x in above if x in parser.articles), region)
-    if region and region not in parser.articles:
-        taken = _widened(parser, region, above)
-        return "\n".join(text for k, (text, _, _) in enumerate(parser.lines) if k in taken)
-    return "\n".join(text for text, _, around in parser.lines if not region or region in around)
+    region = max((x for x, n in enumerate(held) if n >= most_of * held[0]), default=0)
+    outermost, element = 0, region
+    while element:
+        outermost = element if element in parser.articles else outermost
+        element = parser.parents[element]
+    if outermost or not region:
+        around = _nearest(parser.parents, {outermost})
+        return "\n".join(text for text, _, element in parser.lines if around[element] == outermost)
+    taken = _widened(parser, region)
+    return "\n".join(text for k, (text, _, _) in enumerate(parser.lines) if k in taken)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch], spread: float) -> Iterator[pa.RecordBatch]:

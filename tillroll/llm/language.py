@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.characters import SCRIPTS, code_points, letters, lower_case, scripts
+from tillroll.llm.samples import sample_by_class
 
 _BITS = 16
 _TRIPLES = 1 << _BITS
@@ -64,14 +65,11 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(labelled: DataFrame, most: int = 20_000) -> LanguageModel:
     """Learn from (text, lang); rows with a null in either are left out.
 
-    Of more than ``most`` rows about that many are used, chosen by their texts' hash. The
+    Of more than ``most`` rows about that many are used, as many of each language as there are to have. The
     model has 65,536 numbers for each language, whatever the corpus's size.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = most / max(most, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counted = rows.mapInArrow(_counts, "lang string, cell long, n long")
+    rows, _ = sample_by_class(labelled.where("text is not null and lang is not null"), "lang", most)
+    counted = rows.select("text", "lang").mapInArrow(_counts, "lang string, cell long, n long")
     table = counted.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(set(table["lang"]))
     total = np.zeros((_CELLS, len(languages)))

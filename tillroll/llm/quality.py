@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import stage
+from tillroll.llm.samples import sample_by_class
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _TOKENS = 1 << 14
 _AGAIN = 0  # stands for a token that repeats the one before it
 _WIDTH = 64
-_TASKS = 8
+_PARTS = 16
 _AT_ONCE = 1 << 16
 
 
@@ -60,7 +60,7 @@ def _random_vectors() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of neighbours' random vectors over this task's texts."""
+    """The sums of neighbours' random vectors over this task's texts, in parts of equal size."""
     place, sign = _random_vectors()
     total = np.zeros((_TOKENS, _WIDTH), dtype=np.float32)
     for batch in batches:
@@ -71,7 +71,35 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k in (0, 1):
                     np.add.at(total, (a, place[b, k]), sign[b, k])
                     np.add.at(total, (b, place[a, k]), sign[a, k])
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+    parts = [x.tobytes() for x in np.split(total, _PARTS)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS)), pa.array(parts, pa.binary())], ["part", "total"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the parts of this task."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, total in zip(batch.column("part").to_pylist(), batch.column("total")):
+            values = np.frombuffer(total.as_py(), dtype=np.float32)
+            sums[part] = sums[part] + values if part in sums else values
+    yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["part", "total"])
+
+
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """A vector of length 1 for each token number, from its neighbours in all texts.
+
+    Every task sends sums of one fixed size. They are added up in two steps, so neither a
+    single task nor the driver gets more of them as the corpus grows.
+    """
+    kinds = "part long, total binary"
+    sums = docs.select(F.col("text").cast("string")).mapInArrow(_contexts, kinds)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = sums.repartition(tasks).mapInArrow(_added, kinds).repartition(_PARTS, "part").mapInArrow(_added, kinds)
+    vectors = np.zeros((_PARTS, _TOKENS * _WIDTH // _PARTS), dtype=np.float32)
+    for part, total in sums.collect():
+        vectors[part] = np.frombuffer(total, dtype=np.float32)
+    vectors = vectors.reshape(_TOKENS, _WIDTH)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
 def pool(text: str | None, vectors: np.ndarray) -> np.ndarray:
@@ -113,21 +141,14 @@ def _train(x: np.ndarray, y: np.ndarray, vectors: np.ndarray, hidden: int = 32,
     return model
 
 
-def fit_quality(labelled: DataFrame, most: int = 20_000) -> QualityModel:
+def fit_quality(labelled: DataFrame, vectors: np.ndarray, most: int = 20_000) -> QualityModel:
     """Learn from (text, label), label 0 or 1; rows without a label are left out.
 
-    Of more than ``most`` rows about that many are used, chosen by their texts'
-    hash. The word vectors come from the same rows. Without rows every score is 0.5.
+    vectors: from :func:`word_vectors`. Of more than ``most`` rows about that many are used, as many of each
+    label as there are to have, and the scores are put right for it. Without rows every score is 0.5.
     """
-    rows = labelled.where("label is not null").select("text", F.col("label").cast("double"))
-    share = most / max(most, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = stage(rows.repartition(_TASKS), "labelled")
-    vectors = np.zeros((_TOKENS, _WIDTH), dtype=np.float32)
-    for (part,) in rows.select("text").mapInArrow(_contexts, "total binary").toLocalIterator():
-        vectors += np.frombuffer(part, dtype=np.float32).reshape(vectors.shape)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    rows, counts = sample_by_class(labelled.where("label is not null").withColumn("label", F.col("label").cast("double")), "label", most)
+    rows = rows.select(F.col("text").cast("string"), "label")
     table = rows.mapInArrow(partial(_pooled, vectors=vectors), "label double, pooled array<double>").toArrow()
     x = np.array(table.column("pooled").to_pylist(), dtype=np.float64).reshape(-1, _WIDTH)
     y = table.column("label").to_numpy()
@@ -138,6 +159,10 @@ def fit_quality(labelled: DataFrame, most: int = 20_000) -> QualityModel:
     model = _train((x - mean) / spread, y, vectors)
     model.hidden = model.hidden / spread[:, None]
     model.hidden_bias = model.hidden_bias - mean @ model.hidden
+    taken = {label: float((y == label).sum()) for label in counts}
+    if len(counts) == 2 and all(taken.values()):
+        odds = counts[1.0] / counts[0.0] * taken[0.0] / taken[1.0]
+        model.out_bias += model.temperature * np.log(odds)
     return model
 
 

@@ -13,7 +13,7 @@ from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.mixing import taken_words
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.pieces import encoding_digests, load_pieces
-from tillroll.llm.quality import fit_quality, score_quality
+from tillroll.llm.quality import fit_quality, score_quality, word_vectors
 from tillroll.llm.sharding import shard_places
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.tables import fold, read_table
@@ -62,7 +62,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = fold(3) == 1
-    scores = score_quality(docs, fit_quality(docs.join(labels.where(~held_out), "doc_id")))
+    scores = score_quality(docs, fit_quality(docs.join(labels.where(~held_out), "doc_id"), word_vectors(docs)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
