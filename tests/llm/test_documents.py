@@ -288,12 +288,12 @@ def test_quality_of_held_out_texts(spark, docs, empty):
 
     rows = [(k, text(k % 2), k % 2) for k in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = fit_quality(table.where("doc_id < 400"), word_vectors(table))
+    model = fit_quality(table, table.where("doc_id < 400"), word_vectors(table))
     found = {r["doc_id"]: r["score"] for r in score_quality(table.where("doc_id >= 400"), model).collect()}
     assert np.mean([(score >= 0.5) == k % 2 for k, score in found.items()]) > 0.97
     odd = score_quality(docs, model).collect()
     assert len(odd) == docs.count() and all(0 <= r["score"] <= 1 for r in odd)
-    untrained = fit_quality(empty.selectExpr("text", "1 as label"), word_vectors(empty))
+    untrained = fit_quality(empty, empty.selectExpr("doc_id", "1 as label"), word_vectors(empty))
     assert {r["score"] for r in score_quality(docs, untrained).collect()} == {0.5}
 
 
@@ -316,7 +316,7 @@ def test_samples_hold_every_class(spark):
 def test_scores_follow_the_share_of_labels(spark):
     """Texts that say nothing score as often 1 as such texts are labelled 1, also when labels are sampled evenly."""
     rows = spark.range(20_000).selectExpr("id as doc_id", "'stone' as text", "int(id % 20 = 0) as label")
-    model = fit_quality(rows, word_vectors(rows.limit(10)), most=2000)
+    model = fit_quality(rows, rows, word_vectors(rows.limit(10)), most=2000)
     score = score_quality(rows.limit(1), model).first()["score"]
     assert 0.02 < score < 0.09
 

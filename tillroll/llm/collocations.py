@@ -29,8 +29,8 @@ _WORD, _BLANK, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, dtype=np.uint8)
 _KIND[list(b" \t")] = _BLANK
 _KIND[list(b".,;:!?\n\v\f\r")] = _BREAK
-#: Cells of the filter for frequent pairs: 16 MB, however many pairs there are.
-_CELLS = 1 << 27
+#: Cells of the filter for frequent pairs: 4 MB, however many pairs there are.
+_CELLS = 1 << 25
 _CELLS_A_ROW = 1 << 15
 #: Bytes of text counted at once; a longer text is counted alone.
 _AT_ONCE = 1 << 20

@@ -141,14 +141,16 @@ def _train(x: np.ndarray, y: np.ndarray, vectors: np.ndarray, hidden: int = 32,
     return model
 
 
-def fit_quality(labelled: DataFrame, vectors: np.ndarray, most: int = 20_000) -> QualityModel:
-    """Learn from (text, label), label 0 or 1; rows without a label are left out.
+def fit_quality(docs: DataFrame, labels: DataFrame, vectors: np.ndarray, most: int = 20_000) -> QualityModel:
+    """Learn from (doc_id, text) and (doc_id, label), label 0 or 1; rows without a label are left out.
 
     vectors: from :func:`word_vectors`. Of more than ``most`` rows about that many are used, as many of each
     label as there are to have, and the scores are put right for it. Without rows every score is 0.5.
     """
-    rows, counts = sample_by_class(labelled.where("label is not null").withColumn("label", F.col("label").cast("double")), "label", most)
-    rows = rows.select(F.col("text").cast("string"), "label")
+    known = labels.where("label is not null").select("doc_id", F.col("label").cast("double").alias("label"))
+    chosen, counts = sample_by_class(known, "label", most)
+    # at most ``most`` ids and labels, so texts stay where they are
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
     table = rows.mapInArrow(partial(_pooled, vectors=vectors), "label double, pooled array<double>").toArrow()
     x = np.array(table.column("pooled").to_pylist(), dtype=np.float64).reshape(-1, _WIDTH)
     y = table.column("label").to_numpy()

@@ -62,7 +62,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = fold(3) == 1
-    scores = score_quality(docs, fit_quality(docs.join(labels.where(~held_out), "doc_id"), word_vectors(docs)))
+    scores = score_quality(docs, fit_quality(docs, labels.where(~held_out), word_vectors(docs)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
