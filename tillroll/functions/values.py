@@ -78,6 +78,17 @@ def ratio_order(num: str, den: str) -> list[Column]:
     return [F.expr(first), F.expr(f"(cast({rest} as decimal(20,0)) * {scale}) div ({den})")]
 
 
+def square_order(num: str, den: str) -> list[Column]:
+    """Three columns that order rows by ``num * num / den`` exactly, for bigint columns with ``num <= den``.
+
+    They are the whole part, the first 18 decimals and the next 18.
+    """
+    square = f"(cast({num} as decimal(19,0)) * {num})"
+    whole = f"({square} div {den})"
+    rest = f"cast({square} - cast({whole} as decimal(19,0)) * {den} as decimal(19,0))"
+    return [F.expr(whole), *ratio_order(rest, f"cast({den} as decimal(19,0))")]
+
+
 def canonical_set(items) -> Column:
     """Members without nulls or repeats, ascending; a null list stays null."""
     return F.array_sort(F.array_distinct(F.array_compact(_col(items))))

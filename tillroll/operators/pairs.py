@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import spread_wide_rows, stage
-from tillroll.functions.values import ratio_order
+from tillroll.functions.values import square_order
 from tillroll.operators.baskets import item_counts, keep_items, transaction_baskets
 from tillroll.operators.components import connected_components
 
@@ -142,11 +142,12 @@ def bought_with(tx: DataFrame, catalog: DataFrame, n_transactions: int, per_item
     """
     linked = linked_pairs(tx, catalog, n_transactions, min_count, Fraction(3, 2))
     sides = [
-        linked.select(F.col(f"item_{x}").alias("item_id"), F.col(f"item_{y}").alias("neighbour_id"), "n_both", "n_a", "n_b")
+        linked.select(F.col(f"item_{x}").alias("item_id"), F.col(f"item_{y}").alias("neighbour_id"), "n_both", "n_a", "n_b", F.col(f"n_{y}").alias("n_neighbour"))
         for x, y in ("ab", "ba")
     ]
-    square = ratio_order("cast(n_both as decimal(10,0)) * n_both", "cast(n_a as decimal(10,0)) * n_b")
+    # the item's own count is the same in all its rows, so it doesn't change their order
+    square = square_order("n_both", "n_neighbour")
     order = Window.partitionBy("item_id").orderBy(*[key.desc() for key in square], "neighbour_id")
     ranked = sides[0].unionByName(sides[1]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_item)
-    similarity = F.col("n_both") / F.sqrt(F.col("n_a") * F.col("n_b"))
+    similarity = F.col("n_both") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
     return ranked.select("item_id", "rank", "neighbour_id", F.col("n_both").cast("long").alias("n_both"), similarity.alias("similarity"))

@@ -224,7 +224,7 @@ def telling_rules(rules: DataFrame, itemsets: DataFrame, n_transactions: int, li
     wide = "decimal(38,0)"
     both = F.col("support_count").cast(wide) * F.lit(n_transactions) * F.lit(wanted.denominator)
     chance = F.col("antecedent_count").cast(wide) * F.col("n_y") * F.lit(wanted.numerator)
-    above = F.col("support_count") * F.lit(n_transactions) / (F.col("antecedent_count").cast("double") * F.col("n_y"))
+    above = F.col("support_count").cast("double") * F.lit(n_transactions) / (F.col("antecedent_count").cast("double") * F.col("n_y"))
     lifted = rules.join(singles, "consequent").where(both >= chance).withColumn("lift", above)
     # every subset of an antecedent: each member doubles the list by the sets that also hold it
     subsets = F.aggregate(

@@ -18,7 +18,6 @@ from tillroll.operators.pairs import PairSource
 from tillroll.plans.common import Inputs
 
 _RSD = 0.01
-_HASH_BUCKETS = 1_000_000
 # 1.2% standard error; a sketch holds only what a rare item needs, however many items a task has
 _SKETCH_BITS = 13
 
@@ -42,9 +41,8 @@ def approx_transaction_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_transactions(tx: DataFrame, fraction: float) -> DataFrame:
     """Lines of a deterministic ``fraction`` of transactions, chosen by id hash."""
-    cut = int(round(fraction * _HASH_BUCKETS))
-    bucket = F.pmod(F.xxhash64("trans_id"), F.lit(_HASH_BUCKETS))
-    return tx.where(F.col("trans_id").isNotNull() & (bucket < F.lit(cut)))
+    place = F.shiftrightunsigned(F.xxhash64("trans_id"), 11) / F.lit(float(1 << 53))
+    return tx.where(F.col("trans_id").isNotNull() & (place < F.lit(float(fraction))))
 
 
 # Sampled percentages must stay within 0.5 points of the truth with

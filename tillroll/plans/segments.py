@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.values import percent_1dp, utc_month
 from tillroll.operators import mining, rules
-from tillroll.operators.measures import restrict_to_catalog, transaction_count
+from tillroll.operators.measures import transaction_count
 from tillroll.operators.pairs import PairSource
 from tillroll.operators.pairs import top_pairs as top_pair_rows
 from tillroll.operators.support import matching_transactions
@@ -117,15 +117,14 @@ def rule_drift(
     """Single-antecedent rules mined before ``split_at`` and rescored after it."""
     inp = Inputs(spark, source_dir)
     split = utc_micros(split_at)
-    catalogued = restrict_to_catalog(inp.tx, inp.catalog)
     first = _first_sale(inp.lines)
     p1 = first.where(F.unix_micros("first_sold_at") < split).select("trans_id")
     p2 = first.where(F.unix_micros("first_sold_at") >= split).select("trans_id")
-    tx1 = catalogued.join(p1, "trans_id", "left_semi")
-    tx2 = catalogued.join(p2, "trans_id", "left_semi")
+    tx1 = inp.tx.join(p1, "trans_id", "left_semi")
+    tx2 = inp.tx.join(p2, "trans_id", "left_semi")
     n1 = p1.count()
     n2 = p2.count()
-    mined = rules.association_rules(tx1, s, 1, c, n_transactions=n1)
+    mined = rules.association_rules(tx1, s, 1, c, n_transactions=n1, catalog=inp.catalog)
     one = mined.select(
         F.col("antecedent")[0].alias("antecedent"),
         "consequent",

@@ -3,10 +3,12 @@ and the refresh of the itemset and rule stores."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import default_store_root, new_scratch_path
+from tillroll.config import default_store_root
 from tillroll.functions.values import utc_date
 from tillroll.operators import mining, reports, rules
 from tillroll.plans.common import Inputs
@@ -119,7 +121,7 @@ def ingest_catalog(spark: SparkSession, source_dir: str, target=None) -> DataFra
 
 def _save_named(df: DataFrame, table: str) -> DataFrame:
     """Replace a named table by new files of its own; readers of the old ones aren't disturbed."""
-    path = new_scratch_path(df.sparkSession, table.replace(".", "-"))
+    path = f"{default_store_root(df.sparkSession)}/named-tables/{table}-{uuid.uuid4().hex}"
     df.write.mode("overwrite").option("path", path).saveAsTable(table)
     return df.sparkSession.table(table)
 

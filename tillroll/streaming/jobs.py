@@ -1,9 +1,9 @@
 """Streaming counts over sales lines, exactly once across restarts.
 
-The lines are read with ``readStream`` under the declared schema. Each
-micro-batch is merged by ``foreachBatch`` into an :class:`IncrementalCounter`
-keyed by the micro-batch id, so a batch replayed after a failure is either
-skipped (already committed) or redone identically. The stream's own
+The lines are read with ``readStream`` under the declared schema. Counts by day
+drop repeats in Spark's own state store and write what each micro-batch adds. Pairs and rules are
+merged by ``foreachBatch`` into a :class:`PairCounter`. Both go by the micro-batch id, so a batch
+replayed after a failure is either skipped (already committed) or redone identically. The stream's own
 checkpoint records which input files were consumed. ``availableNow``
 processes everything present and stops, which is how a scheduled job runs;
 the same code runs continuously with a processing-time trigger.
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.config import discard_staged, stage, stage_with_path
 from tillroll.functions.values import percent_1dp, reaches_share, utc_date
 from tillroll.plans.incremental import source_store
-from tillroll.sinks.incremental import IncrementalCounter, SeenRows, without
+from tillroll.sinks.incremental import SeenRows, without
+from tillroll.sinks.increments import Increments
 from tillroll.sinks.store import Published, committed_versions, publish, read_published
 from tillroll.operators.candidates import next_candidates
 from tillroll.operators.recommend import recommend_for_carts
@@ -26,6 +27,8 @@ from tillroll.operators.support import itemset_support
 from tillroll.sources.tables import CARTS_SCHEMA, TRANS_SCHEMA, load_table
 
 _DAY_MICROS = 86_400_000_000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,27 +63,43 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _day_counter(spark, root, count_lines=True) -> IncrementalCounter:
-    return IncrementalCounter(
-        spark,
-        root,
-        key_cols=["sale_date", "item_id"],
-        line_cols=["sale_date", "item_id", *[f.name for f in TRANS_SCHEMA.fields if f.name != "item_id"]],
-        count_lines=count_lines,
+def first_seen(lines: DataFrame) -> DataFrame:
+    """A stream's new facts about sale days, each reported once in the stream's life.
+
+    lines: sales lines with ``sale_date``. A line can tell two things: that a
+    transaction holds an item on a day, and that the line itself is there. Both go through one
+    deduplication, whose state Spark keeps by key in its state store. A batch looks up only its own keys there.
+    Returns sale_date, item_id, support_count and n_lines, one of the two counts being 1.
+    """
+    whole = F.struct(*[f.name for f in TRANS_SCHEMA.fields])
+    nothing = F.lit(None).cast(lines.select(whole.alias("line")).schema["line"].dataType)
+    facts = F.explode(F.array(nothing, whole))
+    told = lines.select("sale_date", "item_id", "trans_id", facts.alias("line")).dropDuplicates()
+    return told.select(
+        "sale_date", "item_id", F.col("line").isNull().cast("long").alias("support_count"), F.col("line").isNotNull().cast("long").alias("n_lines")
     )
 
 
-def streaming_item_support(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
-    """Per sale date and item: distinct transactions and copy-free line count."""
-    root = store or source_store(spark, "streaming_item_support", source_dir)
-    counter = _day_counter(spark, f"{root}/state")
+def _count_days(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Keep the counts of each day and item current until the stream has no more lines; returns them."""
+    counts = Increments(spark, f"{root}/counts", ["sale_date", "item_id"], ["support_count", "n_lines"])
+    store = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)  # keeps large state on disk; read when the stream starts
+    try:
+        _run(first_seen(lines), lambda batch, batch_id: counts.add(batch, int(batch_id)), f"{root}/checkpoint")
+    finally:
+        spark.conf.unset(_STATE_STORE) if store is None else spark.conf.set(_STATE_STORE, store)
+    found = counts.totals()
+    if found is None:
+        return spark.createDataFrame([], "sale_date date, item_id bigint, support_count bigint, n_lines bigint")
+    return found
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        usable = batch.where(F.col("trans_id").isNotNull() & F.col("item_id").isNotNull())
-        counter.merge(usable.withColumn("sale_date", utc_date("sold_at")), int(batch_id))
 
-    _run(sales_stream(spark, source_dir), handle, f"{root}/checkpoint")
-    return counter.counts().select("sale_date", "item_id", "support_count", "n_lines")
+def streaming_item_support(spark: SparkSession, source_dir: str, store=None, max_files_per_trigger=None) -> DataFrame:
+    """Per sale date and item: distinct transactions and copy-free line count."""
+    root = store or source_store(spark, "streaming_item_support", source_dir)
+    lines = sales_stream(spark, source_dir, max_files_per_trigger).where("trans_id is not null and item_id is not null")
+    return _count_days(spark, lines.withColumn("sale_date", utc_date("sold_at")), root)
 
 
 def streaming_windowed_item_support(
@@ -93,22 +112,11 @@ def streaming_windowed_item_support(
     how the stream is cut into batches.
     """
     root = store or source_store(spark, "streaming_windowed_item_support", source_dir)
-    counter = _day_counter(spark, f"{root}/state", count_lines=False)
-    allowance = int(lateness_hours) * 3_600_000_000
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        day = utc_date("sold_at")
-        day_end = (F.unix_date(day).cast("long") + F.lit(1)) * F.lit(_DAY_MICROS)
-        on_time = F.unix_micros("loaded_at") <= day_end + F.lit(allowance)
-        usable = batch.where(
-            F.col("trans_id").isNotNull() & F.col("item_id").isNotNull() & on_time
-        )
-        counter.merge(usable.withColumn("sale_date", day), int(batch_id))
-
-    _run(sales_stream(spark, source_dir), handle, f"{root}/checkpoint")
-    if not committed_versions(spark, f"{root}/state/counts"):
-        return spark.createDataFrame([], "sale_date date, item_id bigint, support_count bigint")
-    return counter.counts().select("sale_date", "item_id", "support_count")
+    day = utc_date("sold_at")
+    day_end = (F.unix_date(day).cast("long") + F.lit(1)) * F.lit(_DAY_MICROS)
+    on_time = F.unix_micros("loaded_at") <= day_end + F.lit(int(lateness_hours) * 3_600_000_000)
+    lines = sales_stream(spark, source_dir).where("trans_id is not null and item_id is not null").where(on_time)
+    return _count_days(spark, lines.withColumn("sale_date", day), root).select("sale_date", "item_id", "support_count")
 
 
 def _add_counts(previous: DataFrame, increments: DataFrame, keys) -> DataFrame:
