@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import pairs, rules
+from tillroll.operators import pairs, rules, selections
+from tillroll.operators.measures import restrict_to_catalog
 from tillroll.operators.recommend import recommendation_hits, recommend_for_carts
 from tillroll.plans.common import Inputs
 from tillroll.plans.rules import catalogued_rules
@@ -47,3 +48,9 @@ def affinity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of items linked by being bought together far more than by chance."""
     inp = Inputs(spark, source_dir)
     return pairs.affinity_groups(inp.tx, inp.catalog, inp.n)
+
+
+def flyer_items(spark: SparkSession, source_dir: str, most=50) -> DataFrame:
+    """Catalogued items for a flyer, so that as many shoppers as possible buy at least one of them."""
+    inp = Inputs(spark, source_dir)
+    return selections.covering_items(restrict_to_catalog(inp.tx, inp.catalog), inp.n, most)
