@@ -10,18 +10,17 @@ the count of the phrase it has in common, and parts that are too small are dropp
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import stage
-from tillroll.llm.pieces import in_blocks
 
 LONGEST = 4
 _WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
@@ -32,7 +31,7 @@ _KIND[list(b".,;:!?\n\v\f\r")] = _BREAK
 #: Cells of the filter for frequent pairs: 4 MB, however many pairs there are.
 _CELLS = 1 << 25
 _CELLS_A_ROW = 1 << 15
-#: Bytes of text counted at once; a longer text is counted alone.
+#: Bytes of text counted at once, plus the rest of the last one.
 _AT_ONCE = 1 << 20
 _SORTED_AT_ONCE = 500_000
 _NO_WORD = -1
@@ -60,10 +59,16 @@ def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     """Blocks of texts in one language."""
-    langs = batch.column("lang").dictionary_encode()
-    for k, lang in enumerate(langs.dictionary.to_pylist()):
-        for texts in in_blocks(batch.column("text").filter(pc.equal(langs.indices, k)), _AT_ONCE):
-            yield lang, texts
+    blocks: dict[str, list[bytes]] = defaultdict(list)
+    sizes: Counter[str] = Counter()
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
+        blocks[lang].append(text.as_py() or b"")
+        sizes[lang] += len(blocks[lang][-1])
+        if sizes[lang] >= _AT_ONCE:
+            yield lang, blocks.pop(lang)
+            del sizes[lang]
+            pa.default_memory_pool().release_unused()  # the executor shares its memory with this process
+    yield from blocks.items()
 
 
 def _rows(lang: str, distinct: pa.Array, words: list[np.ndarray], times: np.ndarray) -> pa.RecordBatch:
