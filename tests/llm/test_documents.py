@@ -347,3 +347,11 @@ def test_fingerprints_cover_texts_without_common_words(spark, words):
     found = [set(r["signatures"]) for r in document_fingerprints(rows).orderBy("doc_id").collect()]
     near = [len(found[0] & x) / len(found[0] | x) for x in found]
     assert 0.6 < near[1] < 0.8 and near[2] < 0.1 and 0.9 < near[3] < 1
+
+
+def test_columns_named_like_helpers_keep_their_values(spark, docs):
+    odd = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).selectExpr("*", "-doc_id as _id", "'x' as _digest", "'y' as _took")
+    for kept in (drop_exact_duplicates(odd), mixed_documents(odd)):
+        rows = kept.collect()
+        assert rows and kept.columns == odd.columns
+        assert all((x["_id"], x["_digest"], x["_took"]) == (-x["doc_id"], "x", "y") for x in rows)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import stage
-from tillroll.llm.tables import SPACE, text_or_empty
+from tillroll.llm.tables import SPACE, free_name, text_or_empty
 
 _SLOTS = 4
 _MOVES = 500
@@ -179,8 +179,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, as :func:`exact_duplicates` chooses it."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_digest"))
+    own, digest = free_name(docs, "_id"), free_name(docs, "_digest")
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias(own), F.unhex("text_sha256").alias(digest))
     bare = F.regexp_replace(text_or_empty(), SPACE, "")
-    marked = docs.withColumns({"_id": F.col("doc_id"), "_digest": F.unhex(F.sha2(bare, 256))})
-    same = marked["_id"].eqNullSafe(kept["_id"]) & (marked["_digest"] == kept["_digest"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["_id", "_digest"]).select(docs.columns)
+    marked = docs.withColumns({own: F.col("doc_id"), digest: F.unhex(F.sha2(bare, 256))})
+    same = marked[own].eqNullSafe(kept[own]) & (marked[digest] == kept[digest])
+    return marked.join(kept, same, "left_semi").dropDuplicates([own, digest]).select(docs.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import stage
-from tillroll.llm.tables import text_or_empty, word_count
+from tillroll.llm.tables import free_name, text_or_empty, word_count
 
 _DOCUMENTS_IN_ORDER = 20_000
 _BLOCKS_A_SHARD = 64
@@ -209,11 +209,12 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     share what is taken of it.
     """
     pieces = mix_sources(docs, weights, most, shards).pieces
-    pieces = pieces.dropDuplicates(["doc_id", "copy"]).select(F.col("doc_id").alias("_id"), "words", "size")
-    took = pieces.groupBy("_id").agg(F.collect_list(F.struct("words", "size")).alias("_took"))
-    rows = docs.join(took, docs["doc_id"].eqNullSafe(took["_id"])).withColumn("_took", F.explode("_took"))
+    own, taken = free_name(docs, "_id"), free_name(docs, "_took")
+    pieces = pieces.dropDuplicates(["doc_id", "copy"]).select(F.col("doc_id").alias(own), "words", "size")
+    took = pieces.groupBy(own).agg(F.collect_list(F.struct("words", "size")).alias(taken))
+    rows = docs.join(took, docs["doc_id"].eqNullSafe(took[own])).withColumn(taken, F.explode(taken))
     words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # each with the space after it
     indent = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("long")
-    beginning = F.array_join(F.slice(words, 1, (F.col("_took.words") + indent).cast("int")), "")
-    cut = F.when(F.col("_took.words") < F.col("_took.size"), beginning).otherwise(F.col("text"))
+    beginning = F.array_join(F.slice(words, 1, (F.col(f"{taken}.words") + indent).cast("int")), "")
+    cut = F.when(F.col(f"{taken}.words") < F.col(f"{taken}.size"), beginning).otherwise(F.col("text"))
     return rows.withColumn("text", cut).select(docs.columns)

@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as keep it apart from the columns of ``docs``."""
+    taken = {x.lower() for x in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_or_empty() -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))
