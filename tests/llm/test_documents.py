@@ -355,3 +355,11 @@ def test_columns_named_like_helpers_keep_their_values(spark, docs):
         rows = kept.collect()
         assert rows and kept.columns == odd.columns
         assert all((x["_id"], x["_digest"], x["_took"]) == (-x["doc_id"], "x", "y") for x in rows)
+
+
+def test_digests_are_dealt_to_more_tasks_when_there_are_many(spark, docs, monkeypatch):
+    expected = sorted(map(str, live_texts(text_digests(docs)).collect()))
+    monkeypatch.setattr("tillroll.llm.exact_dedup._HELD_AT_ONCE", 4)
+    found = live_texts(text_digests(docs))
+    assert found.rdd.getNumPartitions() > 20
+    assert sorted(map(str, found.collect())) == expected

@@ -22,6 +22,8 @@ from tillroll.llm.tables import SPACE, free_name, text_or_empty
 _SLOTS = 4
 _MOVES = 500
 _NO_ID = (1 << 63) - 1
+#: Digests that one task holds at most, about: each takes some 250 bytes.
+_HELD_AT_ONCE = 2_000_000
 _INDEX = "digest binary, n_points int, doc_id long, copies long"
 
 
@@ -145,13 +147,17 @@ def live_texts(digests: DataFrame, index: DataFrame | None = None, withdrawn: Da
     if index is not None:
         rows = rows.unionByName(index.select(rows.columns))
     rows = rows.withColumn("withdrawn", F.lit(False))
+    # the cluster's own number of tasks, or more where a task would hold too many digests
+    held = digests.count() + (0 if index is None else index.count())
+    wanted = -(-held // _HELD_AT_ONCE)
+    tasks = [wanted] if wanted > int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     if withdrawn is None:
-        return rows.repartition("digest").mapInPandas(_live, _INDEX)
+        return rows.repartition(*tasks, "digest").mapInPandas(_live, _INDEX)
     gone = withdrawn.select(
         "digest", F.lit(0).alias("n_points"), F.lit(0).cast("long").alias("doc_id"),
         F.lit(0).cast("long").alias("copies"), F.lit(True).alias("withdrawn"),
     )
-    both = rows.unionByName(gone).repartition("digest").sortWithinPartitions("withdrawn")
+    both = rows.unionByName(gone).repartition(*tasks, "digest").sortWithinPartitions("withdrawn")
     return both.mapInPandas(_live, _INDEX)
 
 
