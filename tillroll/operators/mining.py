@@ -100,6 +100,7 @@ def mine_levels(
     n_transactions: int | None = None,
     keep_total_as: str | None = None,
     catalog: DataFrame | None = None,
+    allowed: str | None = None,
 ) -> Levels:
     """Frequent itemsets level by level; element ``k-1`` holds the ``k``-sets.
 
@@ -114,6 +115,9 @@ def mine_levels(
     With ``catalog``, only catalogued items are mined while every
     transaction still counts in N. Without ``n_transactions``, N is read off
     the basket table, which holds one row per transaction anyway.
+
+    ``allowed`` is an SQL condition on ``items`` that leaves out sets of two or
+    more before they are counted. A set it leaves out must not be part of one it allows.
     """
     check_support(s)
     segment_aggs = dict(segment_aggs or {})
@@ -221,6 +225,8 @@ def mine_levels(
                 "weight",
             )
         )
+        if allowed is not None:
+            extended = extended.where(allowed)
         counted = totals.attach(
             extended.groupBy(*seg, "items").agg(F.sum("weight").alias("support_count"))
         ).where(reaches_share("support_count", _N, s))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import pairs, rules, selections
 from tillroll.operators.measures import restrict_to_catalog
 from tillroll.operators.recommend import recommendation_hits, recommend_for_carts
+from tillroll.operators.sequences import fill_sequences
 from tillroll.plans.common import Inputs
 from tillroll.plans.rules import catalogued_rules
 from tillroll.plans.segments import period_tx, utc_micros
@@ -38,6 +39,11 @@ def recommendation_backtest(
     return recommendation_hits(inp.carts, paid.join(later, "cart_id", "left_semi"), found, per_cart)
 
 
+def cart_fill_order(spark: SparkSession, source_dir: str, s=0.2, minutes=30) -> DataFrame:
+    """In what order carts fill, and how often the last item of a sequence follows the others."""
+    return fill_sequences(Inputs(spark, source_dir).carts, s, minutes)
+
+
 def also_bought(spark: SparkSession, source_dir: str, per_item=10) -> DataFrame:
     """For each catalogued item, up to ``per_item`` items typically bought with it."""
     inp = Inputs(spark, source_dir)

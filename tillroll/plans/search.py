@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import stage
-from tillroll.operators import candidates, mining, selections, support
+from tillroll.operators import candidates, closed, mining, selections, support
 from tillroll.plans.common import Inputs, canonical_bundle_sets
 
 
@@ -77,6 +77,12 @@ def frequent_itemsets_unbounded(spark: SparkSession, source_dir: str, s=0.3) ->
     return mining.frequent_itemsets(inp.tx, s, None, catalog=inp.catalog)
 
 
+def closed_itemsets(spark: SparkSession, source_dir: str, s=0.2) -> DataFrame:
+    """Frequent catalogued itemsets of any size that no larger set can stand in for."""
+    inp = Inputs(spark, source_dir)
+    return closed.closed_itemsets(inp.tx, s, catalog=inp.catalog)
+
+
 def top_itemsets(spark: SparkSession, source_dir: str, k=100) -> DataFrame:
     """The sets of three or more items bought together in the most transactions."""
     inp = Inputs(spark, source_dir)

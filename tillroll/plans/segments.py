@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.values import percent_1dp, utc_month
 from tillroll.operators import mining, rules
+from tillroll.operators.departments import item_department_rules
 from tillroll.operators.measures import transaction_count
 from tillroll.operators.pairs import PairSource
 from tillroll.operators.pairs import top_pairs as top_pair_rows
@@ -104,6 +105,12 @@ def dept_rules(spark: SparkSession, source_dir: str, s=5, K=2, c=50) -> DataFram
     return rules.rules_from_itemsets(found, c, K=k, total=levels.n_transactions)
 
 
+def item_dept_rules(spark: SparkSession, source_dir: str, s=1, K=2, c=30) -> DataFrame:
+    """Rules over items and departments together, without those that a department's own rule explains."""
+    inp = Inputs(spark, source_dir)
+    return item_department_rules(inp.tx, current_catalog(inp.catalog), s, K, c)
+
+
 def period_tx(inp: Inputs, condition) -> tuple[DataFrame, int]:
     """Catalogued lines of the transactions whose first sale meets ``condition``."""
     chosen = _first_sale(inp.lines).where(condition).select("trans_id")
@@ -254,6 +261,7 @@ __all__ = [
     "dept_frequent_itemsets",
     "dept_rules",
     "emerging_pairs",
+    "item_dept_rules",
     "monthly_frequent_pairs",
     "pair_cooccurrence",
     "rolling_window_rules",
