@@ -226,7 +226,9 @@ def test_packing_holds_every_word_once(docs, empty):
     assert pack_documents(empty).count() == 0
 
 
-def test_shards_have_like_bytes_and_no_gaps(docs, empty):
+@pytest.mark.parametrize("at_once", [100_000, 3])
+def test_shards_have_like_bytes_and_no_gaps(docs, empty, at_once, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.sharding._ROWS_SORTED_AT_ONCE", at_once)
     found = shard_places(docs, shards=4).collect()
     slots, size = defaultdict(list), Counter()
     for r in found:
@@ -243,6 +245,17 @@ def test_splitters_divide_clustered_keys(spark):
     assert splitters(keys, 4, tolerance=0.0) == [7_000_250, 7_000_500, 7_000_750]
 
 
+def test_thousands_of_splitters(spark):
+    draw = random.Random(3)
+    rows = sorted((int(draw.random() ** 3 * 2**60), draw.randint(1, 9)) for _ in range(20_000))
+    total, parts = sum(size for _, size in rows), 3000
+    found = splitters(spark.createDataFrame(rows, "key long, size long"), parts, tolerance=0.0)
+    below = np.concatenate([[0], np.cumsum([size for _, size in rows])])
+    reached = below[np.searchsorted([key for key, _ in rows], found)]
+    # the nearest border is at most half of the largest document away
+    assert np.abs(reached - total * np.arange(1, parts) / parts).max() <= 4.5
+
+
 def _best_score(scores, penalty):
     best = scores[0]
     for row in scores[1:]:

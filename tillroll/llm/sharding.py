@@ -39,8 +39,8 @@ def _bytes_below(keys: DataFrame, probes: np.ndarray) -> np.ndarray:
         yield pd.DataFrame({"cell": cells, "bytes": total[cells]})
 
     total = np.zeros(len(probes) + 1, dtype=np.int64)
-    for cell, size in keys.mapInPandas(count, "cell long, bytes long").groupBy("cell").agg(F.sum("bytes")).collect():
-        total[cell] = size
+    found = keys.mapInPandas(count, "cell long, bytes long").groupBy("cell").agg(F.sum("bytes").alias("bytes")).toArrow()
+    total[found.column("cell").to_numpy()] = found.column("bytes").to_numpy()
     return np.cumsum(total)[:-1]
 
 
@@ -53,15 +53,17 @@ def splitters(keys: DataFrame, parts: int, tolerance: float = 0.001, probes: int
     """
     total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     goals = [total * k / parts for k in range(1, parts)]
-    low, high = [(0, 0)] * (parts - 1), [(_KEYS - 1, total)] * (parts - 1)
+    low_end, high_end = (0, 0), (_KEYS - 1, total)
+    low, high = [low_end] * (parts - 1), [high_end] * (parts - 1)
     # the first candidates stand where evenly spread keys would put the splitters
     wanted = {k: {_KEYS * (k + 1) // parts} for k in range(parts - 1)} if total else {}
     while wanted:
         tried = np.array(sorted(set().union(*wanted.values())), dtype=np.int64)
-        known = list(zip(tried.tolist(), _bytes_below(keys, tried).tolist()))
-        for k in wanted:
-            low[k] = max([low[k], *(x for x in known if x[1] <= goals[k])])
-            high[k] = min([high[k], *(x for x in known if x[1] > goals[k])])
+        below = _bytes_below(keys, tried)
+        known = [low_end, *zip(tried.tolist(), below.tolist()), high_end]
+        # the candidates on either side of each goal; bytes below them grow with the keys
+        for k, after in zip(wanted, np.searchsorted(below, [goals[k] for k in wanted], side="right").tolist()):
+            low[k], high[k] = max(low[k], known[after]), min(high[k], known[after + 1])
         wanted = {
             k: {low[k][0] + max(1, (high[k][0] - low[k][0]) * n // (probes + 1)) for n in range(1, probes + 1)}
             for k in wanted
@@ -70,6 +72,17 @@ def splitters(keys: DataFrame, parts: int, tolerance: float = 0.001, probes: int
     return [min(x, y, key=lambda z: abs(z[1] - goal))[0] for x, y, goal in zip(low, high, goals)]
 
 
+def _part_of(key: str, bounds: list[int]) -> Column:
+    """How many of the bounds are at or below the key, by binary search."""
+    borders = np.sort(np.array(bounds, dtype=np.int64))
+
+    @F.pandas_udf("long")
+    def part(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, keys.to_numpy(), side="right"))
+
+    return part(key)
+
+
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """``docs`` with its place in ``shards`` shards of nearly equal bytes.
 
@@ -83,15 +96,13 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     keys = stage(docs.select(_key().alias("key"), size.alias("size")), "keys")
     runs = max(1, -(-keys.count() // (shards * _ROWS_SORTED_AT_ONCE)))
     bounds = splitters(keys, shards * runs)
-    run = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in bounds]), lambda x: x <= F.col("_key")))
-    placed = docs.withColumns({"_key": _key(), "size": size}).withColumn("_run", run)
+    placed = docs.withColumns({"_key": _key(), "size": size}).withColumn("_run", _part_of("_key", bounds))
     order = Window.partitionBy("_run").orderBy("_key", "doc_id")
     placed = placed.withColumn("shard", F.floor(F.col("_run") / runs).cast("int"))
     placed = placed.withColumn("slot", F.row_number().over(order).cast("long") - 1)
     if runs > 1:
-        cell = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in bounds]), lambda x: x <= F.col("key")))
         before = Window.partitionBy(F.floor(F.col("_run") / runs)).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-        ahead = keys.groupBy(cell.alias("_run")).count()
+        ahead = keys.select(_part_of("key", bounds).alias("_run")).groupBy("_run").count()
         ahead = ahead.select("_run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_ahead"))
         placed = placed.join(ahead, "_run").withColumn("slot", F.col("slot") + F.col("_ahead")).drop("_ahead")
     return placed.drop("_key", "_run")
