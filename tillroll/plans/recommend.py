@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import pairs, rules, selections
+from tillroll.operators import pairs, rules, selections, substitutes
 from tillroll.operators.measures import restrict_to_catalog
 from tillroll.operators.recommend import recommendation_hits, recommend_for_carts
 from tillroll.operators.sequences import fill_sequences
@@ -60,3 +60,9 @@ def flyer_items(spark: SparkSession, source_dir: str, most=50) -> DataFrame:
     """Catalogued items for a flyer, so that as many shoppers as possible buy at least one of them."""
     inp = Inputs(spark, source_dir)
     return selections.covering_items(restrict_to_catalog(inp.tx, inp.catalog), inp.n, most)
+
+
+def substitute_items(spark: SparkSession, source_dir: str, least=0.2) -> DataFrame:
+    """Pairs of items that are bought in like company but seldom together, to replace each other."""
+    inp = Inputs(spark, source_dir)
+    return substitutes.substitute_items(inp.tx, inp.catalog, inp.n, least)

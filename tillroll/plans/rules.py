@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import reaches_share
-from tillroll.operators import mining, rules
+from tillroll.operators import chance, mining, rules
 from tillroll.operators.reports import itemset_report, rule_line, name_arrays
 from tillroll.operators.support import itemset_support
 from tillroll.plans.common import Inputs, well_formed_rules
@@ -108,6 +108,12 @@ def telling_rules(spark: SparkSession, source_dir: str, s=0.5, K=3, c=30, lift="
     )
 
 
+def chance_tested_rules(spark: SparkSession, source_dir: str, s=1, K=2, c=30, shuffles=99) -> DataFrame:
+    """Rules among catalogued items with the probability that chance alone gives one as strong."""
+    inp = Inputs(spark, source_dir)
+    return chance.chance_tested_rules(inp.tx, inp.catalog, inp.n, s, K, c, shuffles)
+
+
 def threshold_sweep(
     spark: SparkSession, source_dir: str, supports=(1, 2, 5, 10, 50, 101), confidences=(10, 30, 50, 70, 90)
 ) -> DataFrame:
