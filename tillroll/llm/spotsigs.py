@@ -5,6 +5,9 @@ lists. Each of them is an anchor, and so is the start of the text. An anchor and
 after it make one signature, and the set of a text's signatures is its fingerprint. A word that no
 anchor reaches starts a chain of its own, so texts in other languages, tables and code are covered to
 their end. An edit changes only the chains that it touches.
+
+Similar fingerprints are found without comparing all pairs: sets are partitioned by length, and two of
+them meet only if they share one of their rarest signatures.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.config import stage
+
 #: Words that start a chain: common ones of English, French, German and Spanish.
 ANCHORS = (
     "a an and are as at be by for from has in is it of on or that the this to was were with"
@@ -60,7 +65,9 @@ def fingerprint(signatures: Column) -> Column:
 
 def length_class(signatures: Column, least: float = 0.8) -> Column:
     """Partition by set size: sets with a likeness of ``least`` or more are in one or in neighbouring partitions."""
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / F.log(F.lit(1 / least))).cast("int")
+    if least >= 1:
+        return F.size(signatures)
+    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / F.log(F.lit(1 / least)) + 1e-9).cast("int")
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
@@ -82,3 +89,43 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     """(doc_id, signatures, fingerprint, length_class) of every whole text; null counts as empty."""
     found = docs.select("doc_id", signatures(F.coalesce("text", F.lit(""))).alias("signatures"))
     return found.select("doc_id", "signatures", fingerprint(F.col("signatures")).alias("fingerprint"), length_class(F.col("signatures")).alias("length_class"))
+
+
+def fingerprint_classes(prints: DataFrame) -> DataFrame:
+    """(class_id, signatures): the smallest doc_id of each set of signatures; rows without a doc_id are left out."""
+    return prints.where("doc_id is not null").groupBy("signatures").agg(F.min("doc_id").alias("class_id"))
+
+
+def similar_classes(classes: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs of different signature sets with a likeness of ``least`` or more, ``least`` being above 0.
+
+    classes: (class_id, signatures) from :func:`fingerprint_classes`. Returns class_a < class_b
+    and their likeness. Copies of a text are one class, so they add no pairs. Empty sets are like no other.
+
+    Of n signatures, two similar sets share at least ``least`` * n. So they also share one of the
+    n - ``least`` * n + 1 rarest of either, and only those are joined. Signatures that stand in
+    many documents are among the rarest of few.
+    """
+    classes = stage(classes.where(F.size("signatures") > 0), "fingerprint-classes")
+    listed = classes.select("class_id", F.explode("signatures").alias("signature"))
+    ranked = listed.join(listed.groupBy("signature").agg(F.count("*").alias("n")), "signature")
+    by_rarity = ranked.groupBy("class_id").agg(F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("held"))
+    n = F.size("held")
+    first = F.slice("held", F.lit(1), n - F.ceil(n * F.lit(least) - 1e-9).cast("int") + 1)
+    rare = stage(
+        by_rarity.select("class_id", n.alias("n_held"), length_class(F.col("held"), least).alias("length"), F.explode(first).alias("x"))
+        .select("class_id", "n_held", "length", F.col("x.signature").alias("signature")),
+        "rare-signatures",
+    )
+    # a set looks for partners among those of its own length class and of the next
+    seeking = rare.select(
+        "signature", F.col("class_id").alias("short"), F.col("n_held").alias("n_short"),
+        F.explode(F.array(F.col("length"), F.col("length") + 1)).alias("length"),
+    )
+    longer = (F.col("n_short") < F.col("n_held")) | ((F.col("n_short") == F.col("n_held")) & (F.col("short") < F.col("class_id")))
+    near = F.col("n_short") >= F.lit(least) * F.col("n_held") - 1e-9
+    met = seeking.join(rare, ["signature", "length"]).where(longer & near)
+    pairs = met.select(F.least("short", "class_id").alias("class_a"), F.greatest("short", "class_id").alias("class_b")).distinct()
+    a, b = (classes.select(F.col("class_id").alias(f"class_{x}"), F.col("signatures").alias(x)) for x in "ab")
+    compared = pairs.join(a, "class_a").join(b, "class_b").withColumn("likeness", likeness(F.col("a"), F.col("b"), least))
+    return compared.where(F.col("likeness") >= least).select("class_a", "class_b", "likeness")
