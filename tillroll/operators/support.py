@@ -1,74 +1,76 @@
 """Support of given item sets: relational division without a cross product.
 
-A transaction holds a set when it holds every member. Rather than joining
-every member of every set to the lines (whose size is the sum of member
-frequencies, dominated by hot items), each set is joined on its *rarest*
-member only, and the surviving (set, transaction) candidates are verified
-against the transaction's basket array. The candidate count is then the sum
-of the rarest members' frequencies, and the join key is never a hot item
-unless the set is that single item.
+A transaction holds a set when it holds every member. Each set is listed under
+the pair of its two rarest members. The list is small beside the sales lines, so
+it is sent to the baskets: every pair of items in a basket looks up the sets
+listed under it, and the basket is checked for their other members on the spot.
+Baskets are built by one shuffle and move no further, however many sets they
+hold; counts are summed up in each task before they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import stage
+from tillroll.config import broadcast_row_limit, stage
 from tillroll.functions.values import percent_1dp
-from tillroll.operators.baskets import basket_items, item_counts, transaction_baskets
+from tillroll.operators.baskets import transaction_baskets
 from tillroll.operators.measures import ITEMSET_COLUMNS, transaction_count
 
 
-def _anchors(sets: DataFrame, item_freq: DataFrame) -> DataFrame:
-    """Each set's rarest member (ties by id); sets with an unsold member drop out."""
-    members = sets.select("items", F.explode("items").alias("item_id"))
-    ranked = members.join(item_freq, "item_id", "left").select(
-        "items", "item_id", F.coalesce("freq", F.lit(0)).alias("freq")
-    )
-    return (
-        ranked.groupBy("items")
-        .agg(
-            F.min_by("item_id", F.struct("freq", "item_id")).alias("anchor"),
-            F.min("freq").alias("min_freq"),
-        )
-        .where(F.col("min_freq") > 0)
-        .select("items", "anchor")
-    )
+def _listed(tx: DataFrame, sets: DataFrame) -> DataFrame:
+    """(low, high, items): each set under its two rarest members; sets with an unsold member drop out.
 
+    A single item is listed under itself twice. Rarity goes by sales lines, which need no shuffle to count.
+    """
+    sold = tx.where("trans_id is not null and item_id is not null").groupBy("item_id").agg(F.count("*").alias("n_lines"))
+    members = sets.select("items").distinct().select("items", F.explode("items").alias("item_id"))
+    by_rarity = F.array_sort(F.collect_list(F.struct("n_lines", "item_id")))
+    ranked = members.join(sold, "item_id").groupBy("items").agg(by_rarity.alias("ranked")).where(F.size("ranked") == F.size("items"))
+    first = F.col("ranked")[0]["item_id"]
+    second = F.coalesce(F.get("ranked", F.lit(1))["item_id"], first)
+    return ranked.select(F.least(first, second).alias("low"), F.greatest(first, second).alias("high"), "items")
 
-def _matches(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """(items, trans_id) pairs of canonical sets and the baskets holding them."""
-    freq = item_counts(baskets).withColumnRenamed("n_transactions", "freq")
-    anchors = _anchors(sets.select("items").distinct(), freq)
-    candidates = (
-        basket_items(baskets)
-        .withColumnRenamed("item_id", "anchor")
-        .join(anchors, "anchor")
-        .select("items", "trans_id")
-    )
-    single = candidates.where(F.size("items") == 1)
-    verified = (
-        candidates.where(F.size("items") > 1)
-        .join(baskets, "trans_id")
-        .where(F.forall("items", lambda x: F.array_contains(F.col("basket"), x)))
-        .select("items", "trans_id")
+
+def _held(baskets: DataFrame, listed: DataFrame) -> DataFrame:
+    """(items, trans_id) pairs of the listed sets and the baskets holding them."""
+    pairs = baskets.select("trans_id", "basket", F.explode("basket").alias("low")).select(
+        "trans_id", "basket", "low", F.explode("basket").alias("high")
     )
-    return single.unionByName(verified)
+    whole = (F.size("items") <= 2) | F.forall("items", lambda x: F.array_contains(F.col("basket"), x))
+    return pairs.where("low <= high").join(listed, ["low", "high"]).where(whole).select("items", "trans_id")
+
+
+def _match(tx: DataFrame, sets: DataFrame, result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``result`` of the (items, trans_id) matches, which must treat each set by itself.
+
+    More sets than may be broadcast at once are matched in several passes over the stored baskets.
+    """
+    listed = stage(_listed(tx, sets), "listed-sets")
+    limit = broadcast_row_limit(tx.sparkSession)
+    n_sets = listed.count()
+    if not limit:
+        return result(_held(transaction_baskets(tx), listed))
+    if n_sets <= limit:
+        return result(_held(transaction_baskets(tx), F.broadcast(listed)))
+    passes = -(-n_sets * 5 // (limit * 4))  # a hash deals them out unevenly
+    baskets = stage(transaction_baskets(tx), "baskets")
+    of_pass = F.pmod(F.xxhash64("items"), F.lit(passes))
+    parts = [stage(result(_held(baskets, F.broadcast(listed.where(of_pass == k)))), "matches") for k in range(passes)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def matching_transactions(tx: DataFrame, sets: DataFrame) -> DataFrame:
     """(items, trans_id) for every transaction holding all members of a set.
 
     ``sets.items`` must be canonical (sorted, distinct, no nulls, non-empty);
-    repeated sets give one row per transaction. The baskets are built by one
-    shuffle and cached while the matches are written to the staging folder.
+    repeated sets give one row per transaction.
     """
-    baskets = transaction_baskets(tx).persist()
-    try:
-        return stage(_matches(baskets, sets), "matches")
-    finally:
-        baskets.unpersist()
+    return _match(tx, sets, lambda matches: matches)
 
 
 def itemset_support(
@@ -77,16 +79,8 @@ def itemset_support(
     """Count and percentage of each given set, zero for sets nobody bought."""
     n = transaction_count(tx) if n_transactions is None else n_transactions
     distinct_sets = sets.select("items").distinct()
-    baskets = transaction_baskets(tx).persist()
-    try:
-        counts = stage(
-            _matches(baskets, distinct_sets)
-            .groupBy("items")
-            .agg(F.count(F.lit(1)).alias("support_count")),
-            "set-counts",
-        )
-    finally:
-        baskets.unpersist()
+    counted = F.count(F.lit(1)).alias("support_count")
+    counts = stage(_match(tx, distinct_sets, lambda matches: matches.groupBy("items").agg(counted)), "set-counts")
     return (
         distinct_sets.join(counts, "items", "left")
         .select(
