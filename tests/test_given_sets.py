@@ -34,7 +34,7 @@ def test_matches_equal_brute_force_for_any_broadcast_limit(spark, threshold):
     assert counts == {x: sum(basket.issuperset(x) for basket in baskets.values()) for x in sets}
 
 
-@pytest.mark.parametrize("job", [rules.score_rules, rules.filter_rules, rules.rule_request_scoring, rules.bundle_scoring, search.itemset_support])
+@pytest.mark.parametrize("job", [rules.score_rules, rules.filter_rules, rules.rule_request_scoring, rules.bundle_scoring, search.itemset_support, search.extend_itemsets])
 def test_matches_are_counted_where_the_baskets_are(spark, sf0001, monkeypatch, job):
     """Baskets are shuffled once; what they hold is summed up before it moves."""
     plans = {}
