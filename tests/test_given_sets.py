@@ -46,3 +46,8 @@ def test_matches_are_counted_where_the_baskets_are(spark, sf0001, monkeypatch, j
     monkeypatch.setattr(support, "stage", staged)
     job(spark, sf0001).collect()
     assert plans["set-counts"].count("Exchange hashpartitioning") == 2
+
+
+def test_matching_transactions_shuffles_only_the_baskets(spark, sf0001):
+    plan = search.matching_transactions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
