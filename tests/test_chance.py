@@ -97,6 +97,21 @@ def test_only_planted_rules_beat_chance(spark, monkeypatch, in_block):
     assert all(a["p_value"] >= b["p_value"] for a, b in zip(ranked, ranked[1:]))
 
 
+@pytest.mark.parametrize("n_items", [6, 100_000])
+def test_alike_baskets_become_one_row(n_items):
+    keep = np.arange(n_items) * 10
+    draw = random.Random(4)
+    baskets = [sorted(draw.sample(range(6), draw.randint(0, 5))) for _ in range(300)]
+    owners = np.array([t for t, b in enumerate(baskets) for _ in b])
+    merged = chance._merged(owners, np.array([i for b in baskets for i in b]), keep)
+    found = Counter()
+    for rows, weights in merged:
+        for row, weight in zip(rows.to_pylist(), weights.tolist()):
+            found[tuple(row)] += weight
+    assert found == Counter(tuple(10 * i for i in b) for b in baskets if len(b) > 1)
+    assert n_items > 6 or sum(len(weights) for _, weights in merged) == len(found)
+
+
 def test_nothing_to_test(spark):
     catalog = spark.createDataFrame([(1,)], "item_id long")
     assert chance_tested_rules(spark.createDataFrame([], TX), catalog, 0, 1, 2, 30).count() == 0
