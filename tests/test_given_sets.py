@@ -51,3 +51,34 @@ def test_matches_are_counted_where_the_baskets_are(spark, sf0001, monkeypatch, j
 def test_matching_transactions_shuffles_only_the_baskets(spark, sf0001):
     plan = search.matching_transactions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("threshold", ["640b", "-1"])
+def test_a_low_broadcast_threshold_moves_no_more_than_baskets_and_sums(spark, sf0001, monkeypatch, threshold):
+    plans = []
+
+    def staged(df, label):
+        plans.append((label, df._jdf.queryExecution().executedPlan().toString()))
+        return config.stage(df, label)
+
+    monkeypatch.setattr(support, "stage", staged)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        search.itemset_support(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [label for label, _ in plans] == ["listed-sets", "set-counts"]
+    assert plans[1][1].count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("at_once", [2000, 300])
+def test_sets_sent_in_parts_equal_brute_force(spark, monkeypatch, at_once):
+    """At 300 bytes, the sets of one common item are more than one part."""
+    monkeypatch.setattr(support, "_BYTES_AT_ONCE", at_once)
+    draw = random.Random(5)
+    baskets, tx = _sales(spark, draw)
+    sets = {(0, x) for x in range(1, 12)} | {tuple(sorted(set(draw.choices(range(14), k=draw.randint(1, 5))))) for _ in range(20)}
+    given = spark.createDataFrame([(list(x),) for x in sets], "items array<long>")
+    found = sorted((tuple(x["items"]), x["trans_id"]) for x in support.matching_transactions(tx, given).collect())
+    assert found == sorted((x, t) for x in sets for t, basket in baskets.items() if basket.issuperset(x))

@@ -5,7 +5,9 @@ the pair of its two rarest members. The list is small beside the sales lines, so
 it is sent to the baskets: every pair of items in a basket looks up the sets
 listed under it, and the basket is checked for their other members on the spot.
 Baskets are built by one shuffle and move no further, however many sets they
-hold; counts are summed up in each task before they are shuffled.
+hold; counts are summed up in each task before they are shuffled. A very long list
+is sent in parts, and each part looks at its own pairs only, so that all parts
+together look at every pair once.
 """
 
 from __future__ import annotations
@@ -13,14 +15,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import broadcast_row_limit, stage
+from tillroll.config import stage
 from tillroll.functions.values import percent_1dp
 from tillroll.operators.baskets import transaction_baskets
 from tillroll.operators.measures import ITEMSET_COLUMNS, transaction_count
 
+_BYTES_AT_ONCE = 32 << 20  # of listed sets sent to the baskets; about 300,000 sets of three items
+
 
 def _listed(tx: DataFrame, sets: DataFrame) -> DataFrame:
     """(low, high, items): each set under its two rarest members; sets with an unsold member drop out.
@@ -36,32 +40,38 @@ def _listed(tx: DataFrame, sets: DataFrame) -> DataFrame:
     return ranked.select(F.least(first, second).alias("low"), F.greatest(first, second).alias("high"), "items")
 
 
-def _held(baskets: DataFrame, listed: DataFrame) -> DataFrame:
-    """(items, trans_id) pairs of the listed sets and the baskets holding them."""
-    pairs = baskets.select("trans_id", "basket", F.explode("basket").alias("low")).select(
-        "trans_id", "basket", "low", F.explode("basket").alias("high")
-    )
+def _held(baskets: DataFrame, listed: DataFrame, own: Column | None = None) -> DataFrame:
+    """(items, trans_id) pairs of the listed sets and the baskets holding them.
+
+    own: on ``low``, which pairs to look up; all of them by default.
+    """
+    firsts = baskets.select("trans_id", "basket", F.explode("basket").alias("low"))
+    if own is not None:
+        firsts = firsts.where(own)
+    pairs = firsts.select("trans_id", "basket", "low", F.explode("basket").alias("high"))
     whole = (F.size("items") <= 2) | F.forall("items", lambda x: F.array_contains(F.col("basket"), x))
-    return pairs.where("low <= high").join(listed, ["low", "high"]).where(whole).select("items", "trans_id")
+    return pairs.where("low <= high").join(F.broadcast(listed), ["low", "high"]).where(whole).select("items", "trans_id")
 
 
 def _match(tx: DataFrame, sets: DataFrame, result: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``result`` of the (items, trans_id) matches, which must treat each set by itself.
 
-    More sets than may be broadcast at once are matched in several passes over the stored baskets.
+    More sets than are sent at once are matched in several passes over the stored baskets.
     """
     listed = stage(_listed(tx, sets), "listed-sets")
-    limit = broadcast_row_limit(tx.sparkSession)
-    n_sets = listed.count()
-    if not limit:
+    n_bytes = F.coalesce(F.sum(F.size("items") * 8 + 64), F.lit(0)).alias("n_bytes")
+    total = listed.agg(n_bytes).first()["n_bytes"]
+    if total <= _BYTES_AT_ONCE:
         return result(_held(transaction_baskets(tx), listed))
-    if n_sets <= limit:
-        return result(_held(transaction_baskets(tx), F.broadcast(listed)))
-    passes = -(-n_sets * 5 // (limit * 4))  # a hash deals them out unevenly
     baskets = stage(transaction_baskets(tx), "baskets")
-    of_pass = F.pmod(F.xxhash64("items"), F.lit(passes))
-    parts = [stage(result(_held(baskets, F.broadcast(listed.where(of_pass == k)))), "matches") for k in range(passes)]
-    return reduce(DataFrame.unionByName, parts)
+    of_pass = F.pmod(F.xxhash64("low"), F.lit(-(-total * 5 // (_BYTES_AT_ONCE * 4))))  # a hash deals them out unevenly
+    found = []
+    for number, size in sorted(listed.groupBy(of_pass.alias("pass")).agg(n_bytes).collect()):
+        parts = -(-size // (2 * _BYTES_AT_ONCE))  # more than one if very many sets share an item
+        for part in range(parts):
+            own = listed.where((of_pass == number) & (F.pmod(F.xxhash64("items"), F.lit(parts)) == part))
+            found.append(stage(result(_held(baskets, own, of_pass == number)), "matches"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def matching_transactions(tx: DataFrame, sets: DataFrame) -> DataFrame:
