@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 
@@ -11,6 +12,7 @@ import pytest
 
 from tillroll.functions.values import square_order
 from tillroll.operators.rules import telling_rules
+from tillroll.plans import quality
 from tillroll.plans.approx import sample_transactions
 from tillroll.sinks.increments import Increments
 from tillroll.streaming import jobs as streaming
@@ -73,3 +75,17 @@ def test_day_counts_over_many_batches(spark, scratch):
         assert {(str(x["sale_date"]), x["item_id"]): (x["support_count"], x["n_lines"]) for x in found} == {
             key: (len(held), len(lines[key])) for key, held in pairs.items()
         }
+
+
+def test_basket_sizes_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "_LINES_IN_TASK", 10)
+    lines = [(t, x) for t in range(40) for x in range(t % 5)] * 2 + [(t, None) for t in range(40)] + [(None, 1)]
+    rows = spark.createDataFrame(lines, "trans_id long, item_id long").selectExpr(
+        "*", "1 store_id", "timestamp'2026-01-01' sold_at", "timestamp'2026-01-01' loaded_at"
+    )
+    rows.write.parquet(f"{tmp_path}/trans.parquet")
+    found = quality.basket_size_histogram(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(size, 8) for size in range(5)]
+    # 200 lines with a receipt; they are exchanged once
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning(trans_id") == 1 and re.search(r"hashpartitioning\(trans_id#\d+L, 20\)", plan)

@@ -14,6 +14,8 @@ from tillroll.functions.values import canonical_set, percent_1dp, utc_date
 from tillroll.plans.common import Inputs
 from tillroll.sources.tables import TRANS_SCHEMA
 
+_LINES_IN_TASK = 500_000
+
 
 def _catalog_ids(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("item_id").isNotNull()).select("item_id").distinct()
@@ -254,9 +256,10 @@ def hot_item_share(spark: SparkSession, source_dir: str, k=10) -> DataFrame:
 
 def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many transactions hold each number of distinct items."""
-    lines = Inputs(spark, source_dir).lines.where(F.col("trans_id").isNotNull())
-    sizes = lines.groupBy("trans_id").agg(F.count_distinct("item_id").alias("basket_size"))
+    lines = Inputs(spark, source_dir).tx.where(F.col("trans_id").isNotNull())
+    # one exchange serves both steps, and a task's memory doesn't grow with the table
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // _LINES_IN_TASK))
+    sizes = lines.repartition(tasks, "trans_id").groupBy("trans_id").agg(F.count_distinct("item_id").alias("basket_size"))
     return sizes.groupBy(F.col("basket_size").cast("long").alias("basket_size")).agg(
         F.count(F.lit(1)).alias("n_transactions")
     )
-
