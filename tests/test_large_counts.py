@@ -89,3 +89,13 @@ def test_basket_sizes_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     # 200 lines with a receipt; they are exchanged once
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange hashpartitioning(trans_id") == 1 and re.search(r"hashpartitioning\(trans_id#\d+L, 20\)", plan)
+
+
+def test_the_state_of_a_stream_is_not_counted_key_by_key(spark, tmp_path, monkeypatch):
+    key, seen, run = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", [], streaming._run
+    monkeypatch.setattr(streaming, "_run", lambda *args: (seen.append(spark.conf.get(key)), run(*args)))
+    before = spark.conf.get(key, None)
+    rows = spark.createDataFrame([(1, 5)], "trans_id long, item_id long").selectExpr("*", "1 store_id", "timestamp'2026-01-01' sold_at", "timestamp'2026-01-01' loaded_at")
+    rows.write.parquet(f"{tmp_path}/trans.parquet")
+    assert streaming.streaming_item_support(spark, str(tmp_path), store=f"{tmp_path}/store").count() == 1
+    assert seen == ["false"] and spark.conf.get(key, None) == before
