@@ -91,6 +91,26 @@ def test_basket_sizes_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     assert plan.count("Exchange hashpartitioning(trans_id") == 1 and re.search(r"hashpartitioning\(trans_id#\d+L, 20\)", plan)
 
 
+def test_a_stream_keeps_only_the_facts_it_counts(spark, tmp_path, monkeypatch):
+    """Lines are told apart where they are counted, not where only transactions are."""
+    rows = spark.createDataFrame([(1, 5, 1), (1, 5, 1), (1, 5, 2), (2, 5, 1)], "trans_id long, item_id long, hour int").selectExpr(
+        "trans_id", "item_id", "1 store_id", "timestamp'2026-01-01' sold_at", "timestamp'2026-01-01' + make_interval(0, 0, 0, 0, hour) loaded_at"
+    )
+    rows.write.parquet(f"{tmp_path}/trans.parquet")
+    kept, add = [], Increments.add
+
+    def added(self, batch, number):
+        kept.append(batch.count())
+        add(self, batch, number)
+
+    monkeypatch.setattr(Increments, "add", added)
+    windowed = streaming.streaming_windowed_item_support(spark, str(tmp_path), store=f"{tmp_path}/windowed")
+    assert [x["support_count"] for x in windowed.collect()] == [2] and sum(kept) == 2
+    kept.clear()
+    whole = streaming.streaming_item_support(spark, str(tmp_path), store=f"{tmp_path}/whole")
+    assert [(x["support_count"], x["n_lines"]) for x in whole.collect()] == [(2, 3)] and sum(kept) == 5
+
+
 def test_the_state_of_a_stream_is_not_counted_key_by_key(spark, tmp_path, monkeypatch):
     key, seen, run = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", [], streaming._run
     monkeypatch.setattr(streaming, "_run", lambda *args: (seen.append(spark.conf.get(key)), run(*args)))
