@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tillroll import config
 from tillroll.operators import chance, substitutes
 from tillroll.operators.chance import chance_tested_rules, trade_items
 from tillroll.operators.substitutes import substitute_items
@@ -97,6 +98,42 @@ def test_only_planted_rules_beat_chance(spark, monkeypatch, in_block):
     assert all(a["p_value"] >= b["p_value"] for a, b in zip(ranked, ranked[1:]))
 
 
+def test_common_triples_of_shuffles_are_counted(spark):
+    draw = random.Random(6)
+    baskets = [{i for i in range(6) if draw.random() < 0.8} for _ in range(300)]
+    rows = spark.createDataFrame([(t, sorted(b)) for t, b in enumerate(baskets) if b], "trans_id long, basket array<long>")
+    dealt = chance._shuffled(rows, 4, list(range(5)), True, 0)
+    found = {(r["shuffle"], *r["items"]): r["support_count"] for r in chance._sets_in_shuffles(dealt, 90, 4).collect()}
+    held = Counter()
+    for row in dealt.collect():
+        for pair, count in zip(row["pairs"], row["counts"]):
+            held[(row["shuffle"], *pair)] += count
+        for basket, weight in zip(row["baskets"], row["weights"]):
+            for x in (x for size in (3, 4) for x in itertools.combinations(basket, size)):
+                held[(row["shuffle"], *x)] += weight
+    assert found == {x: n for x, n in held.items() if n >= 90}
+    assert {len(x) for x in found} == {3, 4, 5}
+
+
+def test_shuffles_move_blocks_a_bounded_number_of_times(spark, monkeypatch):
+    """Baskets were once sent out anew for every shuffle and every deal."""
+    monkeypatch.setattr(chance, "_BASKETS_IN_BLOCK", 50)
+    monkeypatch.setattr(chance, "_TASKS", 8)
+    staged = {}
+
+    def stage(df, label):
+        rows = config.stage(df, label)
+        staged.setdefault(label, []).append(rows.count())
+        return rows
+
+    monkeypatch.setattr(chance, "stage", stage)
+    rows = spark.createDataFrame([(t, [t % 5, 5 + t % 7]) for t in range(200)], "trans_id long, basket array<long>")
+    dealt = chance._shuffled(rows, 30, list(range(12)), False, 0)
+    assert staged == {"dealt-baskets": [16, 16], "shuffled-baskets": [120]}  # 4 blocks
+    assert dealt.select("shuffle").distinct().count() == 30
+    assert dealt.selectExpr("aggregate(counts, 0L, (a, x) -> a + x) n").groupBy().sum("n").first()[0] == 30 * 200
+
+
 @pytest.mark.parametrize("n_items", [6, 100_000])
 def test_alike_baskets_become_one_row(n_items):
     keep = np.arange(n_items) * 10
