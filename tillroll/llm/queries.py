@@ -52,9 +52,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether to take each page, by the listed rules and by rules mined from unwanted hosts."""
+    """Whether to take each page, by the listed rules and by rules mined from what these and unwanted words block."""
     pages = read_table(spark, sf_dir, "pages")
-    return judge_urls(pages, mine_rules(label_urls(pages)), LISTED_URLS, UNWANTED_WORDS)
+    return judge_urls(pages, mine_rules(label_urls(pages, listed=LISTED_URLS)), LISTED_URLS, UNWANTED_WORDS)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
